@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardroom.functions.time import parse_bound
+from cardroom.oracles import month_cells, top_with_ties_sql
 from cardroom.plans import activity, feed, quality, reports
-from cardroom.sinks.export import write_csv, write_json_lines, write_table
+from cardroom.sinks.export import read_csv_report, write_csv, write_json_lines, write_table
 from cardroom.sources import landing as landing_lines
 from cardroom.sources.json_lines import read_events, read_games, read_players
 from cardroom.sources.tables import read_table
@@ -253,7 +254,7 @@ def export_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export location_type_stats into a stamped folder and return what a CSV reader sees there."""
     folder = write_csv(reports.location_stats(_games(spark, tables_dir)), fresh_dir(spark, "export") + "/",
                        name="stats_for_region")
-    return spark.read.option("header", True).csv(folder)
+    return read_csv_report(spark, folder)
 
 
 def export_events_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -402,7 +403,7 @@ def json_inputs_as_tables(spark: SparkSession, event_paths, game_paths, player_p
 def export_summary(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     """(report, folder, rows) for exported reports, the rows counted by reading each folder back."""
     parts = [
-        spark.read.option("header", True).csv(folder).agg(F.count(F.lit(1)).alias("rows"))
+        read_csv_report(spark, folder).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("report"), F.lit(folder).alias("folder"), "rows")
         for name, folder in folders.items()
     ]
@@ -419,7 +420,7 @@ def run_named_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         [f"{tables_dir.rstrip('/')}/game_event.parquet", f"{tables_dir.rstrip('/')}/player.parquet"],
         fresh_dir(spark, "named-report") + "/", ["CALL"], input_format="parquet",
     )
-    return spark.read.option("header", True).csv(folder)
+    return read_csv_report(spark, folder)
 
 
 def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,3 +444,32 @@ def generate_then_report(spark: SparkSession, tables_dir: str, seed: int = 42) -
     events, games, players = json_inputs_as_tables(spark, paths["event"], paths["game"], paths["player"])
     folders = run_all(spark, events, games, players, f"{base}/reports/", start="2000-01-01", end="2010-01-01")
     return export_summary(spark, folders)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Over views named game_event, game, player and landing_line. Exports are stated as what a
+# CSV reader sees: every column text, outer white space of values trimmed.
+
+TOP_PLAYERS_FROM_LANDING_SQL = reports.top_players_sql(
+    events=f"({landing_lines.EVENT_LINES_SQL})", players=f"({landing_lines.PLAYER_LINES_SQL})"
+)
+# Month buckets found among the delivered event lines of the tables this is tested on.
+LANDING_EVENT_MONTHS = ("April", "August", "December", "February", "July", "June", "March", "May",
+                        "November", "October", "September")
+EVENTS_BY_MONTH_FROM_LANDING_SQL = (
+    f"SELECT event_type, {month_cells('monthname(event_time)', LANDING_EVENT_MONTHS, True)} "
+    f"FROM ({landing_lines.EVENT_LINES_SQL}) GROUP BY event_type"
+)
+TOP_LOCATIONS_FROM_LANDING_SQL = top_with_ties_sql(
+    f"SELECT location, count(DISTINCT game_id) AS games FROM ({landing_lines.GAME_LINES_SQL}) GROUP BY location",
+    "games", "location, games",
+)
+EXPORT_REPORT_CSV_SQL = (
+    "SELECT trim(location, ' ' || chr(9)) AS location, trim(type, ' ' || chr(9)) AS type, "
+    f"CAST(games AS VARCHAR) AS games FROM ({reports.LOCATION_TYPE_STATS_SQL})"
+)
+EXPORT_EVENTS_JSON_SQL = "SELECT event_id, game_id, player_id, event_type, event_time FROM game_event"
+RUN_NAMED_REPORT_SQL = (
+    "SELECT trim(\"Player\", ' ' || chr(9)) AS \"Player\", CAST(\"CALL_events\" AS VARCHAR) AS \"CALL_events\" "
+    f"FROM ({reports.TOP_PLAYERS_BY_EVENT_TYPE_SQL})"
+)

@@ -88,3 +88,32 @@ def approx_players_by_month(events: DataFrame, rsd: float = APPROX_RSD) -> DataF
 def approx_top_locations(games: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Locations tied for the most games by estimated distinct counts, in one pass over games."""
     return top_with_ties(approx_games_per_location(games, rsd), "games_estimate")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Exact statements of the linked and per-player reports; the estimated counts have none.
+
+EVENT_TYPE_BY_LOCATION_SQL = (
+    "SELECT g.location, e.event_type, count(DISTINCT e.event_id) AS events "
+    "FROM game_event e JOIN game g ON e.game_id = g.game_id GROUP BY g.location, e.event_type"
+)
+PLAYERS_PER_LOCATION_SQL = (
+    "SELECT g.location, count(DISTINCT e.player_id) AS players "
+    "FROM game_event e JOIN game g ON e.game_id = g.game_id GROUP BY g.location"
+)
+EVENTS_BY_GAME_TYPE_SQL = (
+    "SELECT g.type, e.event_type, count(DISTINCT e.event_id) AS events "
+    "FROM game_event e JOIN game g ON e.game_id = g.game_id GROUP BY g.type, e.event_type"
+)
+TOP_GAMES_BY_EVENTS_SQL = (
+    "WITH c AS (SELECT game_id, count(DISTINCT event_id) AS events FROM game_event "
+    "WHERE game_id IS NOT NULL GROUP BY game_id) "
+    "SELECT game_id, events FROM c WHERE events = (SELECT max(events) FROM c)"
+)
+PLAYER_ACTIVITY_PIVOT_SQL = (
+    "SELECT player_id, "
+    "count(DISTINCT event_id) FILTER (WHERE event_type = 'CALL') AS \"CALL\", "
+    "count(DISTINCT event_id) FILTER (WHERE event_type = 'FOLD') AS \"FOLD\", "
+    "count(DISTINCT event_id) FILTER (WHERE event_type = 'RAISE') AS \"RAISE\" "
+    "FROM game_event GROUP BY player_id"
+)

@@ -8,6 +8,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from cardroom.functions.time import utc_wall_clock
 from cardroom.operators.records import keep_last
+from cardroom.oracles import parsed_lines_sql
 from cardroom.schemas import EVENT_COLUMNS
 from cardroom.functions.text import is_blank
 from cardroom.sources.landing import lines_of_kind, parse_lines, parsed
@@ -61,3 +62,23 @@ def merge_feed(actions: DataFrame, feed: DataFrame) -> DataFrame:
 def upsert_events_from_feed(actions: DataFrame, landing: DataFrame) -> DataFrame:
     """merge_feed over all event lines of the landing table."""
     return merge_feed(actions, feed_events(landing))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FEED_EVENTS_SQL = f"SELECT * FROM ({parsed_lines_sql('event', meta=True)}) WHERE event_id IS NOT NULL"
+LATEST_DELIVERIES_SQL = (
+    f"SELECT event_id, game_id, player_id, event_type, event_time FROM (SELECT *, row_number() OVER ("
+    f"PARTITION BY event_id ORDER BY received_at DESC, file_name DESC, line_no DESC) AS rn FROM ({FEED_EVENTS_SQL})) "
+    f"WHERE rn = 1"
+)
+UPSERT_EVENTS_FROM_FEED_SQL = (
+    f"WITH latest AS ({LATEST_DELIVERIES_SQL}) "
+    "SELECT event_id, game_id, player_id, event_type, event_time FROM game_event "
+    "WHERE event_id IS NULL OR event_id NOT IN (SELECT event_id FROM latest) "
+    "UNION ALL SELECT event_id, game_id, player_id, event_type, event_time FROM latest"
+)
+FIRST_DELIVERIES_SQL = (
+    f"SELECT event_id, game_id, player_id, event_type, event_time FROM (SELECT *, row_number() OVER ("
+    f"PARTITION BY event_id ORDER BY received_at, file_name, line_no) AS rn FROM ({FEED_EVENTS_SQL})) WHERE rn = 1"
+)

@@ -76,3 +76,32 @@ def conflicting_player_records(players: DataFrame) -> DataFrame:
 def dedup_events(events: DataFrame) -> DataFrame:
     """The action table with whole-row repeats removed; rows sharing an id but differing all stay."""
     return drop_repeats(events.select(*EVENT_COLUMNS))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+EVENT_REFERENCE_SUMMARY_SQL = (
+    "SELECT count(*) AS rows, "
+    "count(*) FILTER (WHERE player_id IS NULL OR player_id NOT IN (SELECT id FROM player WHERE id IS NOT NULL)) "
+    "AS without_player, "
+    "count(*) FILTER (WHERE game_id IS NULL OR game_id NOT IN (SELECT game_id FROM game WHERE game_id IS NOT NULL)) "
+    "AS without_game FROM game_event"
+)
+ORPHAN_PLAYER_IDS_SQL = (
+    "SELECT player_id, count(DISTINCT event_id) AS events FROM game_event WHERE player_id IS NOT NULL "
+    "AND player_id NOT IN (SELECT id FROM player WHERE id IS NOT NULL) GROUP BY player_id"
+)
+DUPLICATE_EVENT_IDS_SQL = (
+    "WITH v AS (SELECT event_id, game_id, player_id, event_type, event_time, count(*) AS r FROM game_event "
+    "WHERE event_id IS NOT NULL GROUP BY ALL) "
+    "SELECT event_id, CAST(sum(r) AS BIGINT) AS rows, count(*) AS versions FROM v GROUP BY event_id HAVING sum(r) >= 2"
+)
+CONFLICTING_GAME_RECORDS_SQL = (
+    "WITH v AS (SELECT DISTINCT game_id, location, type, started_at, tournament_id FROM game "
+    "WHERE game_id IS NOT NULL) SELECT game_id, count(*) AS versions FROM v GROUP BY game_id HAVING count(*) >= 2"
+)
+CONFLICTING_PLAYER_RECORDS_SQL = (
+    "WITH v AS (SELECT DISTINCT id, last_name, first_name, address, email, phone, description FROM player "
+    "WHERE id IS NOT NULL) SELECT id, count(*) AS versions FROM v GROUP BY id HAVING count(*) >= 2"
+)
+DEDUP_EVENTS_SQL = "SELECT DISTINCT event_id, game_id, player_id, event_type, event_time FROM game_event"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardroom.functions.text import full_name
 from cardroom.functions.time import calendar_year, parse_bound
+from cardroom.oracles import month_cells, top_per_group_sql, top_with_ties_sql, year_cells
 from cardroom.operators.aggregates import count_totals, distinct_counts, distinct_counts_with_rows
 from cardroom.operators.filters import equal_to, within
 from cardroom.operators.pivots import MONTHS, calendar_pivot
@@ -198,3 +199,100 @@ def top_tournaments(games: DataFrame) -> DataFrame:
     """Tournaments tied for the most distinct games; cash games (null tournament) belong to none."""
     counts = distinct_counts(games.where(F.col("tournament_id").isNotNull()), "tournament_id", "game_id", "games")
     return top_with_ties(counts, "games")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What the reports return, over tables registered as views named game_event, game and
+# player, with the default parameters (CALL; 2021-01-01 to 2023-01-01). Wide tables list
+# the bucket columns found in the tables they are tested on.
+
+MONTHS_ALPHABETICAL = tuple(sorted(MONTHS))
+
+PLAYER_EVENT_COUNTS_SQL = (
+    "SELECT player_id, count(DISTINCT event_id) AS num_events FROM game_event "
+    "WHERE event_type = 'CALL' GROUP BY player_id"
+)
+PLAYER_EVENT_LEADERS_SQL = top_with_ties_sql(PLAYER_EVENT_COUNTS_SQL, "num_events", "player_id, num_events")
+PLAYER_EVENT_TOTALS_SQL = (
+    f"SELECT max(num_events) AS max_events, CAST(sum(num_events) AS BIGINT) AS total_events "
+    f"FROM ({PLAYER_EVENT_COUNTS_SQL})"
+)
+TOP_PLAYERS_PER_EVENT_TYPE_SQL = top_per_group_sql(
+    "SELECT event_type, player_id, count(DISTINCT event_id) AS num_events FROM game_event "
+    "WHERE event_type IS NOT NULL GROUP BY event_type, player_id",
+    "num_events", "event_type", "c.event_type, c.player_id, c.num_events",
+)
+
+
+def top_players_sql(events: str = "game_event", players: str = "player", per_event: bool = True,
+                    where: str = "") -> str:
+    extra = f" AND {where}" if where else ""
+    join_back = " JOIN m ON m.player_id = l.player_id" if per_event else ""
+    return (
+        f"WITH m AS (SELECT * FROM {events} WHERE event_type = 'CALL'{extra}), "
+        "c AS (SELECT player_id, count(DISTINCT event_id) AS n FROM m GROUP BY player_id), "
+        "l AS (SELECT * FROM c WHERE n = (SELECT max(n) FROM c)) "
+        "SELECT p.first_name || ' ' || p.last_name AS \"Player\", l.n AS \"CALL_events\" "
+        f"FROM l JOIN {players} p ON p.id = l.player_id{join_back}"
+    )
+
+
+TOP_PLAYERS_BY_EVENT_TYPE_SQL = top_players_sql()
+TOP_PLAYERS_ONCE_SQL = top_players_sql(per_event=False)
+TOP_PLAYERS_IN_RANGE_SQL = top_players_sql(
+    per_event=False,
+    where="event_time >= TIMESTAMP '2021-01-01 00:00:00' AND event_time < TIMESTAMP '2023-01-01 00:00:00'",
+)
+
+EVENTS_BY_MONTH_SQL = (
+    f"SELECT event_type, {month_cells('monthname(event_time)', MONTHS_ALPHABETICAL, True)} "
+    f"FROM game_event GROUP BY event_type"
+)
+EVENTS_BY_MONTH_CALENDAR_SQL = (
+    f"SELECT event_type, {month_cells('monthname(event_time)', MONTHS, False)} "
+    f"FROM game_event GROUP BY event_type"
+)
+EVENTS_BY_YEAR_SQL = (
+    f"SELECT event_type, {year_cells('year(event_time)', (1970, 2019, 2020, 2021, 2022, 2023, 2024, 2031), True)} "
+    f"FROM game_event GROUP BY event_type"
+)
+MONTHLY_EVENT_COUNTS_SQL = (
+    "SELECT event_type, CAST(year(event_time) AS INTEGER) AS year, CAST(month(event_time) AS INTEGER) AS month, "
+    "count(*) AS events FROM game_event GROUP BY ALL"
+)
+GAME_TYPES_BY_MONTH_SQL = (
+    f"SELECT type, {month_cells('monthname(started_at)', MONTHS_ALPHABETICAL, True)} FROM game GROUP BY type"
+)
+GAME_TYPES_BY_YEAR_SQL = (
+    f"SELECT type, {year_cells('year(started_at)', (1970, 2019, 2020, 2021, 2022, 2023, 2024), True)} "
+    f"FROM game GROUP BY type"
+)
+
+GAMES_PER_LOCATION_SQL = "SELECT location, count(DISTINCT game_id) AS games FROM game GROUP BY location"
+TOP_LOCATIONS_SQL = top_with_ties_sql(GAMES_PER_LOCATION_SQL, "games", "location, games")
+TOP_LOCATIONS_IN_RANGE_SQL = top_with_ties_sql(
+    "SELECT location, count(DISTINCT game_id) AS games FROM game WHERE started_at >= TIMESTAMP '2021-01-01 00:00:00' "
+    "AND started_at < TIMESTAMP '2023-01-01 00:00:00' GROUP BY location",
+    "games", "location, games",
+)
+LOCATION_TYPE_STATS_SQL = (
+    "SELECT location, type, count(DISTINCT game_id) AS games FROM game GROUP BY location, type"
+)
+TOP_LOCATION_PER_TYPE_SQL = top_per_group_sql(
+    "SELECT type, location, count(DISTINCT game_id) AS games FROM game GROUP BY type, location",
+    "games", "type", "c.type, c.location, c.games",
+)
+TOP_LOCATIONS_BY_YEAR_SQL = top_per_group_sql(
+    "SELECT CAST(year(started_at) AS INTEGER) AS year, location, count(DISTINCT game_id) AS games FROM game "
+    "WHERE started_at IS NOT NULL GROUP BY ALL",
+    "games", "year", "c.year, c.location, c.games",
+)
+LOCATION_TYPE_STATS_BY_YEAR_SQL = (
+    "SELECT CAST(year(started_at) AS INTEGER) AS year, location, type, count(DISTINCT game_id) AS games "
+    "FROM game WHERE started_at IS NOT NULL GROUP BY ALL"
+)
+TOP_TOURNAMENTS_SQL = top_with_ties_sql(
+    "SELECT tournament_id, count(DISTINCT game_id) AS games FROM game WHERE tournament_id IS NOT NULL "
+    "GROUP BY tournament_id",
+    "games", "tournament_id, games",
+)

@@ -84,3 +84,13 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write `df` as a Parquet table at `path`; an existing table is an error unless mode says otherwise."""
     df.write.mode(mode).parquet(path)
     return path
+
+
+def read_csv_report(spark, folder: str) -> DataFrame:
+    """Read every CSV part of an exported folder by its header, all columns as text.
+
+    An unquoted empty field (how null is written) reads back as null, and a quoted empty
+    field (how the empty string is written) reads back as the empty string: the reader's
+    null marker is set to a character that never appears in a report.
+    """
+    return spark.read.option("header", True).option("nullValue", "\u0000").csv(folder)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cardroom.functions.text import file_kind, is_blank
+from cardroom.oracles import bad_lines_sql, file_stats_sql, parsed_lines_sql
 from cardroom.schemas import BY_KIND
 
 CORRUPT = "_corrupt_record"
@@ -136,3 +137,22 @@ def redelivered_files(landing: DataFrame) -> DataFrame:
         .where(F.col("file_name") != F.col("original"))
         .select("file_name", "original")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same permissive reading written with DuckDB's JSON functions, over a view named
+# landing_line.
+
+EVENT_LINES_SQL = parsed_lines_sql("event")
+GAME_LINES_SQL = parsed_lines_sql("game")
+PLAYER_LINES_SQL = parsed_lines_sql("player")
+BAD_LINES_SQL = bad_lines_sql()
+FILE_STATS_SQL = file_stats_sql()
+REDELIVERED_FILES_SQL = (
+    "WITH f AS (SELECT file_name, min(received_at) AS received_at, count(*) AS lines, "
+    "md5(string_agg(CAST(line_no AS VARCHAR) || ':' || CAST(length(line) AS VARCHAR) || ':' || line, '|' "
+    "ORDER BY line_no)) AS content FROM landing_line GROUP BY file_name), "
+    "r AS (SELECT file_name, first_value(file_name) OVER (PARTITION BY lines, content "
+    "ORDER BY received_at, file_name) AS original FROM f) "
+    "SELECT file_name, original FROM r WHERE file_name <> original"
+)
