@@ -1,0 +1,63 @@
+"""Every job with a reference SQL statement equals it over the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from cardroom import jobs
+from cardroom.plans import activity, feed, quality, reports
+from cardroom.sources import landing
+from tests.conftest import assert_same
+
+CASES = [
+    (jobs.top_players_by_event_type, reports.TOP_PLAYERS_BY_EVENT_TYPE_SQL),
+    (jobs.top_players_once, reports.TOP_PLAYERS_ONCE_SQL),
+    (jobs.top_players_in_range, reports.TOP_PLAYERS_IN_RANGE_SQL),
+    (jobs.player_event_leaders, reports.PLAYER_EVENT_LEADERS_SQL),
+    (jobs.player_event_counts, reports.PLAYER_EVENT_COUNTS_SQL),
+    (jobs.player_event_totals, reports.PLAYER_EVENT_TOTALS_SQL),
+    (jobs.top_players_per_event_type, reports.TOP_PLAYERS_PER_EVENT_TYPE_SQL),
+    (jobs.player_activity_pivot, activity.PLAYER_ACTIVITY_PIVOT_SQL),
+    (jobs.events_by_month, reports.EVENTS_BY_MONTH_SQL),
+    (jobs.events_by_month_calendar, reports.EVENTS_BY_MONTH_CALENDAR_SQL),
+    (jobs.events_by_year, reports.EVENTS_BY_YEAR_SQL),
+    (jobs.monthly_event_counts, reports.MONTHLY_EVENT_COUNTS_SQL),
+    (jobs.game_types_by_month, reports.GAME_TYPES_BY_MONTH_SQL),
+    (jobs.game_types_by_year, reports.GAME_TYPES_BY_YEAR_SQL),
+    (jobs.top_locations, reports.TOP_LOCATIONS_SQL),
+    (jobs.top_locations_in_range, reports.TOP_LOCATIONS_IN_RANGE_SQL),
+    (jobs.games_per_location, reports.GAMES_PER_LOCATION_SQL),
+    (jobs.location_type_stats, reports.LOCATION_TYPE_STATS_SQL),
+    (jobs.top_location_per_type, reports.TOP_LOCATION_PER_TYPE_SQL),
+    (jobs.top_locations_by_year, reports.TOP_LOCATIONS_BY_YEAR_SQL),
+    (jobs.location_type_stats_by_year, reports.LOCATION_TYPE_STATS_BY_YEAR_SQL),
+    (jobs.top_tournaments, reports.TOP_TOURNAMENTS_SQL),
+    (jobs.event_type_by_location, activity.EVENT_TYPE_BY_LOCATION_SQL),
+    (jobs.players_per_location, activity.PLAYERS_PER_LOCATION_SQL),
+    (jobs.events_by_game_type, activity.EVENTS_BY_GAME_TYPE_SQL),
+    (jobs.top_games_by_events, activity.TOP_GAMES_BY_EVENTS_SQL),
+    (jobs.event_reference_summary, quality.EVENT_REFERENCE_SUMMARY_SQL),
+    (jobs.orphan_player_ids, quality.ORPHAN_PLAYER_IDS_SQL),
+    (jobs.duplicate_event_ids, quality.DUPLICATE_EVENT_IDS_SQL),
+    (jobs.conflicting_game_records, quality.CONFLICTING_GAME_RECORDS_SQL),
+    (jobs.conflicting_player_records, quality.CONFLICTING_PLAYER_RECORDS_SQL),
+    (jobs.dedup_events, quality.DEDUP_EVENTS_SQL),
+    (jobs.ingest_event_lines, landing.EVENT_LINES_SQL),
+    (jobs.ingest_game_lines, landing.GAME_LINES_SQL),
+    (jobs.ingest_player_lines, landing.PLAYER_LINES_SQL),
+    (jobs.quarantine_bad_lines, landing.BAD_LINES_SQL),
+    (jobs.landing_file_stats, landing.FILE_STATS_SQL),
+    (jobs.redelivered_files, landing.REDELIVERED_FILES_SQL),
+    (jobs.upsert_events_from_feed, feed.UPSERT_EVENTS_FROM_FEED_SQL),
+    (jobs.top_players_from_landing, jobs.TOP_PLAYERS_FROM_LANDING_SQL),
+    (jobs.events_by_month_from_landing, jobs.EVENTS_BY_MONTH_FROM_LANDING_SQL),
+    (jobs.top_locations_from_landing, jobs.TOP_LOCATIONS_FROM_LANDING_SQL),
+    (jobs.export_report_csv, jobs.EXPORT_REPORT_CSV_SQL),
+    (jobs.export_events_json, jobs.EXPORT_EVENTS_JSON_SQL),
+    (jobs.run_named_report, jobs.RUN_NAMED_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_equals_reference_sql(spark, sf001, duck001, job, sql):
+    assert_same(job(spark, sf001), duck001, sql)
