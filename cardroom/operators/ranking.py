@@ -23,7 +23,13 @@ def top_with_ties(df: DataFrame, measure: str, within: str | Iterable[str] | Non
     """
     keys = as_list(within)
     if not keys:
-        return df.where(F.col(measure) == df.select(F.max(measure)).scalar())
+        # The maximum of (measure, every other column) as a struct has the largest measure
+        # first. Referencing every column keeps the subquery's copy of `df` identical to
+        # the filtered one (column pruning would otherwise drop aggregates only the outer
+        # plan needs), which is what lets adaptive execution reuse its shuffle.
+        first = temp_name(df.columns, "measure")
+        widest = F.struct(F.col(measure).alias(first), *[F.col(c) for c in df.columns if c != measure])
+        return df.where(F.col(measure) == df.select(F.max(widest).getField(first)).scalar())
     top = temp_name(df.columns, "top")
     renamed = {k: temp_name(df.columns + [top], f"key_{i}") for i, k in enumerate(keys)}
     maxima = df.groupBy(*keys).agg(F.max(measure).alias(top))

@@ -68,9 +68,12 @@ def _named_leaders(events: DataFrame, players: DataFrame, event_type: str) -> Da
     matching = equal_to(events, "event_type", event_type)
     counts = distinct_counts_with_rows(matching, "player_id", "event_id", "num_events", "action_rows")
     leaders = top_with_ties(counts, "num_events")
-    named = players.select("id", "first_name", "last_name").join(
-        leaders, F.col("id") == F.col("player_id"), "inner"
-    )
+    # Null-safe equality against non-null player ids matches exactly the equal non-null ids,
+    # but, unlike plain equality, lets the optimizer infer no not-null filter on player_id.
+    # Such a filter would be pushed below the count on this branch only, so the maximum's
+    # subquery could no longer reuse the counting shuffle and the actions would be read twice.
+    known = players.where(F.col("id").isNotNull()).select("id", "first_name", "last_name")
+    named = known.join(leaders, known["id"].eqNullSafe(leaders["player_id"]), "inner")
     return named.select(
         full_name("first_name", "last_name").alias("Player"),
         F.col("num_events").alias(f"{event_type}_events"),

@@ -53,8 +53,10 @@ def test_top_players_scans_actions_once(spark, sf001):
     df = jobs.top_players_by_event_type(spark, sf001)
     df.collect()
     plan = executed(df)
-    assert "ReusedExchange" in plan
-    assert plan.count("game_event.parquet") == 1
+    # The maximum's subquery runs on the counting shuffle of the main plan.
+    subqueries = plan.split("===== Subqueries =====")[1]
+    final = subqueries.split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final and "Scan parquet" not in final
 
 
 def test_repeat_rows_spreads_copies_over_tasks(spark):
