@@ -21,7 +21,7 @@ from cardroom.sinks.export import read_csv_report, write_csv, write_json_lines,
 from cardroom.sources import landing as landing_lines
 from cardroom.sources.json_lines import read_events, read_games, read_players
 from cardroom.sources.tables import read_table
-from cardroom.storage import fresh_dir, require_checkpoint_root
+from cardroom.storage import fresh_dir, materialize, require_checkpoint_root
 
 # Example parameters of the range reports.
 RANGE_START = "2021-01-01"
@@ -44,14 +44,34 @@ def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landing_line")
 
 
+def export_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """Export a report as one header CSV file into a new stamped folder and return its rows.
+
+    The report is checkpointed to shared storage first, so the export and the caller read
+    the same computed rows and the input is scanned once. Each call writes under a new
+    parent folder, so repeated runs within the same minute never collide.
+    """
+    require_checkpoint_root(spark)
+    rows = materialize(report)
+    write_csv(rows, fresh_dir(spark, "reports") + "/", name=name)
+    return rows
+
+
+def _write_new_table(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write rows as a new Parquet table under shared storage and return the table."""
+    return spark.read.parquet(write_table(df, fresh_dir(spark, label)))
+
+
 # ---------------------------------------------------------------- player reports
 
 def top_players_by_event_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_players(_events(spark, tables_dir), _players(spark, tables_dir), "CALL", per_event=True)
+    report = reports.top_players(_events(spark, tables_dir), _players(spark, tables_dir), "CALL", per_event=True)
+    return export_report(spark, report, "players_with_most_events")
 
 
 def top_players_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_players(_events(spark, tables_dir), _players(spark, tables_dir), "CALL", per_event=False)
+    report = reports.top_players(_events(spark, tables_dir), _players(spark, tables_dir), "CALL", per_event=False)
+    return export_report(spark, report, "players_with_most_events")
 
 
 def top_players_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +103,7 @@ def player_activity_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- calendar reports
 
 def events_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.events_by_month(_events(spark, tables_dir))
+    return export_report(spark, reports.events_by_month(_events(spark, tables_dir)), "pivoted_month")
 
 
 def events_by_month_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +111,7 @@ def events_by_month_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.events_by_year(_events(spark, tables_dir))
+    return export_report(spark, reports.events_by_year(_events(spark, tables_dir)), "pivoted_year")
 
 
 def monthly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,11 +129,12 @@ def game_types_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- location reports
 
 def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_locations(_games(spark, tables_dir))
+    return export_report(spark, reports.top_locations(_games(spark, tables_dir)), "region_with_most_games")
 
 
 def top_locations_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_locations(_games(spark, tables_dir), RANGE_START, RANGE_END)
+    report = reports.top_locations(_games(spark, tables_dir), RANGE_START, RANGE_END)
+    return export_report(spark, report, "region_with_most_games_dates")
 
 
 def games_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +142,7 @@ def games_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def location_type_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.location_stats(_games(spark, tables_dir))
+    return export_report(spark, reports.location_stats(_games(spark, tables_dir)), "stats_for_region")
 
 
 def top_location_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +220,8 @@ def conflicting_player_records(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.dedup_events(_events(spark, tables_dir))
+    """Write the action table without whole-row repeats as a new table and return it."""
+    return _write_new_table(spark, quality.dedup_events(_events(spark, tables_dir)), "dedup-events")
 
 
 # ---------------------------------------------------------------- landing lines
@@ -217,7 +239,8 @@ def ingest_player_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing_lines.bad_lines(_landing(spark, tables_dir))
+    """Write the lines that lose information to a quarantine folder and return them."""
+    return _write_new_table(spark, landing_lines.bad_lines(_landing(spark, tables_dir)), "quarantine")
 
 
 def landing_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,23 +252,33 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_events_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.upsert_events_from_feed(_events(spark, tables_dir), _landing(spark, tables_dir))
+    """Merge the delivered event lines into a new version of the action table and return it.
+
+    Lines that cannot be merged (no event id after parsing) are set aside in a folder beside it.
+    """
+    landing = _landing(spark, tables_dir)
+    merged = _write_new_table(spark, feed.upsert_events_from_feed(_events(spark, tables_dir), landing),
+                              "game-event-merged")
+    write_table(feed.unmergeable_lines(landing), fresh_dir(spark, "game-event-unmerged"))
+    return merged
 
 
 def top_players_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = _landing(spark, tables_dir)
     events = landing_lines.parse_lines(landing, "event")
     players = landing_lines.parse_lines(landing, "player")
-    return reports.top_players(events, players, "CALL", per_event=True)
+    return export_report(spark, reports.top_players(events, players, "CALL", per_event=True),
+                         "players_with_most_events")
 
 
 def events_by_month_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = feed.as_table_rows(landing_lines.parse_lines(_landing(spark, tables_dir), "event"))
-    return reports.events_by_month(events)
+    return export_report(spark, reports.events_by_month(events), "pivoted_month")
 
 
 def top_locations_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_locations(landing_lines.parse_lines(_landing(spark, tables_dir), "game"))
+    report = reports.top_locations(landing_lines.parse_lines(_landing(spark, tables_dir), "game"))
+    return export_report(spark, report, "region_with_most_games")
 
 
 # ---------------------------------------------------------------- exports

@@ -40,15 +40,19 @@ def distinct_counts_with_rows(
 
 
 def approx_distinct_counts(
-    df: DataFrame, by: str | Iterable[str], of: str, alias: str, rsd: float = 0.02
+    df: DataFrame, by: str | Iterable[str], of: str, alias: str, lg_nominal_entries: int = 12
 ) -> DataFrame:
-    """Estimated distinct non-null `of` per group with HyperLogLog++ (relative std. error `rsd`).
-
-    The set of groups is exact; only the count is estimated. A group of nulls gives 0 and a
-    single distinct id gives 1. One map-side partial aggregate and one shuffle of sketches,
-    with no shuffle of the ids themselves.
+    """Estimated distinct non-null `of` per group, from a theta sketch per group.
+
+    The set of groups is exact; only the count is estimated. A sketch keeps the smallest
+    2**lg_nominal_entries hashes of its group, so a group with up to that many distinct ids
+    (4,096 by default) is counted exactly (a group of nulls gives 0), and larger groups get
+    a relative standard error of about 1/sqrt(2**lg_nominal_entries), 1.6% by default. Each
+    task builds sketches map-side and only sketches are shuffled, never the ids themselves;
+    a small group's sketch is no larger than its ids.
     """
-    return df.groupBy(*as_list(by)).agg(F.approx_count_distinct(F.col(of), rsd).alias(alias))
+    sketch = F.theta_sketch_agg(F.col(of), lg_nominal_entries)
+    return df.groupBy(*as_list(by)).agg(F.theta_sketch_estimate(sketch).alias(alias))
 
 
 def count_totals(counts: DataFrame, measure: str, max_alias: str = "max", sum_alias: str = "sum") -> DataFrame:

@@ -13,9 +13,10 @@ from cardroom.operators.links import link_on_game
 from cardroom.operators.ranking import top_with_ties
 from cardroom.schemas import EVENT_TYPES
 
-# Relative standard error of the HyperLogLog++ sketches behind the estimated counts. 2%
-# keeps every estimate well inside a 15% band while a sketch stays a few kilobytes.
-APPROX_RSD = 0.02
+# Size of the theta sketches behind the estimated counts: 2**12 hashes per group, so groups
+# of up to 4,096 distinct ids are exact and larger ones have a relative standard error of
+# about 1.6%, keeping every estimate far inside a 15% band.
+SKETCH_LG_ENTRIES = 12
 
 
 def event_type_by_location(events: DataFrame, games: DataFrame) -> DataFrame:
@@ -67,27 +68,27 @@ def player_activity_pivot(events: DataFrame, event_types: Sequence[str] = EVENT_
     )
 
 
-def approx_games_per_location(games: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_games_per_location(games: DataFrame, lg_entries: int = SKETCH_LG_ENTRIES) -> DataFrame:
     """Estimated distinct games per location (exact set of locations). Columns: location, games_estimate."""
-    return approx_distinct_counts(games, "location", "game_id", "games_estimate", rsd)
+    return approx_distinct_counts(games, "location", "game_id", "games_estimate", lg_entries)
 
 
-def approx_player_event_counts(events: DataFrame, event_type: str = "CALL", rsd: float = APPROX_RSD) -> DataFrame:
+def approx_player_event_counts(events: DataFrame, event_type: str = "CALL", lg_entries: int = SKETCH_LG_ENTRIES) -> DataFrame:
     """Estimated distinct actions of one type per player_id. Columns: player_id, num_events_estimate."""
-    return approx_distinct_counts(equal_to(events, "event_type", event_type), "player_id", "event_id", "num_events_estimate", rsd)
+    return approx_distinct_counts(equal_to(events, "event_type", event_type), "player_id", "event_id", "num_events_estimate", lg_entries)
 
 
-def approx_players_by_month(events: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_players_by_month(events: DataFrame, lg_entries: int = SKETCH_LG_ENTRIES) -> DataFrame:
     """Estimated distinct acting players per calendar (year, month) of event_time."""
     dated = events.where(F.col("event_time").isNotNull()).select(
         F.year("event_time").alias("year"), F.month("event_time").alias("month"), "player_id"
     )
-    return approx_distinct_counts(dated, ["year", "month"], "player_id", "players_estimate", rsd)
+    return approx_distinct_counts(dated, ["year", "month"], "player_id", "players_estimate", lg_entries)
 
 
-def approx_top_locations(games: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_top_locations(games: DataFrame, lg_entries: int = SKETCH_LG_ENTRIES) -> DataFrame:
     """Locations tied for the most games by estimated distinct counts, in one pass over games."""
-    return top_with_ties(approx_games_per_location(games, rsd), "games_estimate")
+    return top_with_ties(approx_games_per_location(games, lg_entries), "games_estimate")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -47,3 +47,19 @@ def test_repeated_rows_do_not_change_estimates(spark, sf001):
     once = {r[0]: r[1] for r in activity.approx_games_per_location(games).collect()}
     twice = {r[0]: r[1] for r in activity.approx_games_per_location(games.unionByName(games)).collect()}
     assert once == twice
+
+
+def test_large_groups_are_estimated_within_bounds(spark):
+    import os
+
+    events = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "game_event")
+    exact = reports.player_event_counts(events)
+    estimate = activity.approx_player_event_counts(events)
+    assert exact.agg(F.max("num_events")).first()[0] > 4096
+    _compare(exact, estimate, ["player_id"], "num_events", "num_events_estimate")
+
+
+def test_smaller_sketches_estimate_mid_sized_groups(spark, sf001):
+    games = read_table(spark, sf001, "game")
+    _compare(reports.games_per_location(games), activity.approx_games_per_location(games, lg_entries=10),
+             ["location"], "games", "games_estimate")

@@ -9,6 +9,8 @@ import pytest
 
 from cardroom import jobs
 from cardroom.operators import repeat_rows
+from cardroom.plans import reports
+from cardroom.sources.tables import read_table
 from tests.test_reference_sql import CASES
 
 
@@ -34,7 +36,7 @@ def test_event_type_filter_and_columns_reach_the_scan(spark, sf001):
 
 
 def test_range_bounds_are_pushed_as_typed_literals(spark, sf001):
-    plan = executed(jobs.top_locations_in_range(spark, sf001))
+    plan = executed(reports.top_locations(read_table(spark, sf001, "game"), jobs.RANGE_START, jobs.RANGE_END))
     assert "GreaterThanOrEqual(started_at,2021-01-01T00:00)" in plan
     assert "LessThan(started_at,2023-01-01T00:00)" in plan
     assert "ReadSchema: struct<game_id:bigint,location:string,started_at:timestamp_ntz>" in plan
@@ -42,7 +44,7 @@ def test_range_bounds_are_pushed_as_typed_literals(spark, sf001):
 
 
 def test_ties_filter_on_a_subquery_that_reuses_the_shuffle(spark, sf001):
-    df = jobs.top_locations(spark, sf001)
+    df = reports.top_locations(read_table(spark, sf001, "game"))
     df.collect()
     plan = executed(df)
     assert "Window" not in plan
@@ -50,7 +52,7 @@ def test_ties_filter_on_a_subquery_that_reuses_the_shuffle(spark, sf001):
 
 
 def test_top_players_scans_actions_once(spark, sf001):
-    df = jobs.top_players_by_event_type(spark, sf001)
+    df = reports.top_players(read_table(spark, sf001, "game_event"), read_table(spark, sf001, "player"), "CALL")
     df.collect()
     plan = executed(df)
     # The maximum's subquery runs on the counting shuffle of the main plan.
