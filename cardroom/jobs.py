@@ -20,7 +20,8 @@ from cardroom.plans import activity, feed, quality, reports
 from cardroom.sinks.export import read_csv_report, write_csv, write_json_lines, write_table
 from cardroom.sources import landing as landing_lines
 from cardroom.sources.json_lines import read_events, read_games, read_players
-from cardroom.sources.tables import read_table
+from cardroom.schemas import EVENT, GAME, LANDING_LINE, PLAYER
+from cardroom.sources.tables import read_entity, read_table
 from cardroom.storage import fresh_dir, materialize, require_checkpoint_root
 
 # Example parameters of the range reports.
@@ -29,19 +30,19 @@ RANGE_END = "2023-01-01"
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "game_event")
+    return read_entity(spark, tables_dir, "game_event", EVENT)
 
 
 def _games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "game")
+    return read_entity(spark, tables_dir, "game", GAME)
 
 
 def _players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "player")
+    return read_entity(spark, tables_dir, "player", PLAYER)
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "landing_line")
+    return read_entity(spark, tables_dir, "landing_line", LANDING_LINE)
 
 
 def export_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
