@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardroom.functions.time import parse_bound
-from cardroom.oracles import month_cells, top_with_ties_sql
+from cardroom.oracles import month_cells, parsed_lines_sql, top_with_ties_sql
 from cardroom.plans import activity, feed, quality, reports
 from cardroom.sinks.export import read_csv_report, write_csv, write_json_lines, write_table
 from cardroom.sources import landing as landing_lines
@@ -196,6 +196,20 @@ def approx_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.approx_top_locations(_games(spark, tables_dir))
 
 
+def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.hourly_event_counts(_events(spark, tables_dir))
+
+
+def player_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.player_first_last_seen(_events(spark, tables_dir))
+
+
+def late_event_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay bands of the delivered event lines, times as wall clock."""
+    parsed = feed.as_table_rows(landing_lines.parse_lines(_landing(spark, tables_dir), "event", keep_meta=True))
+    return activity.late_event_arrivals(parsed)
+
+
 # ---------------------------------------------------------------- data quality
 
 def event_reference_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -507,3 +521,4 @@ RUN_NAMED_REPORT_SQL = (
     "SELECT trim(\"Player\", ' ' || chr(9)) AS \"Player\", CAST(\"CALL_events\" AS VARCHAR) AS \"CALL_events\" "
     f"FROM ({reports.TOP_PLAYERS_BY_EVENT_TYPE_SQL})"
 )
+LATE_EVENT_ARRIVALS_SQL = activity.late_event_arrivals_sql(parsed_lines_sql("event", meta=True))

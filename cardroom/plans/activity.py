@@ -91,6 +91,61 @@ def approx_top_locations(games: DataFrame, lg_entries: int = SKETCH_LG_ENTRIES)
     return top_with_ties(approx_games_per_location(games, lg_entries), "games_estimate")
 
 
+def hourly_event_counts(events: DataFrame) -> DataFrame:
+    """Action rows per hour of event_time and event_type, over every action with a time.
+
+    The exact batch form of the windowed stream: windows [window_start, window_end) of one
+    hour, no lateness limit. Columns: window_start, window_end, event_type, events.
+    """
+    start = F.date_trunc("hour", F.col("event_time"))
+    hourly = events.where(F.col("event_time").isNotNull()).groupBy(start.alias("window_start"), "event_type").agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    return hourly.select(
+        "window_start",
+        F.timestamp_add("HOUR", F.lit(1), F.col("window_start")).alias("window_end"),
+        "event_type",
+        "events",
+    )
+
+
+# Arrival delay bands of delivered event lines: upper bounds in seconds, in order.
+DELAY_BANDS = (("early", 0), ("under_1h", 3600), ("1h_to_1d", 86400), ("1d_to_7d", 604800))
+LATE_BAND = "7d_or_more"
+
+
+def late_event_arrivals(parsed_events: DataFrame) -> DataFrame:
+    """Delivered event lines per (event_type, delay band) of received_at minus event_time.
+
+    Bands: early (the action is timed after its delivery), under_1h, 1h_to_1d, 1d_to_7d,
+    7d_or_more, and unknown for lines without a time. Both times are wall clock; input rows
+    carry received_at and event_time as TIMESTAMP_NTZ. Columns: event_type, delay, lines,
+    events (distinct non-null event ids). Sizes the lateness limit of event-time streams.
+    """
+    delay = F.timestamp_diff("SECOND", F.col("event_time"), F.col("received_at"))
+    band = F.when(F.col("event_time").isNull(), F.lit("unknown"))
+    for name, upper in DELAY_BANDS:
+        band = band.when(delay < F.lit(upper), F.lit(name))
+    band = band.otherwise(F.lit(LATE_BAND))
+    return parsed_events.groupBy("event_type", band.alias("delay")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("event_id").alias("events")
+    )
+
+
+def player_first_last_seen(events: DataFrame) -> DataFrame:
+    """Per non-null player_id: first and last action time, distinct games and distinct actions.
+
+    One aggregate; the two distinct counts share Spark's expand-based plan. Columns:
+    player_id, first_seen, last_seen, games, events.
+    """
+    return events.where(F.col("player_id").isNotNull()).groupBy("player_id").agg(
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+        F.count_distinct("game_id").alias("games"),
+        F.count_distinct("event_id").alias("events"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Exact statements of the linked and per-player reports; the estimated counts have none.
 
@@ -118,3 +173,22 @@ PLAYER_ACTIVITY_PIVOT_SQL = (
     "count(DISTINCT event_id) FILTER (WHERE event_type = 'RAISE') AS \"RAISE\" "
     "FROM game_event GROUP BY player_id"
 )
+HOURLY_EVENT_COUNTS_SQL = (
+    "SELECT date_trunc('hour', event_time) AS window_start, "
+    "date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end, event_type, count(*) AS events "
+    "FROM game_event WHERE event_time IS NOT NULL GROUP BY ALL"
+)
+PLAYER_FIRST_LAST_SEEN_SQL = (
+    "SELECT player_id, min(event_time) AS first_seen, max(event_time) AS last_seen, "
+    "count(DISTINCT game_id) AS games, count(DISTINCT event_id) AS events FROM game_event "
+    "WHERE player_id IS NOT NULL GROUP BY player_id"
+)
+
+
+def late_event_arrivals_sql(parsed_events_sql: str) -> str:
+    delay = "date_diff('second', event_time, received_at)"
+    cases = " ".join(f"WHEN {delay} < {upper} THEN '{name}'" for name, upper in DELAY_BANDS)
+    return (
+        f"SELECT event_type, CASE WHEN event_time IS NULL THEN 'unknown' {cases} ELSE '{LATE_BAND}' END AS delay, "
+        f"count(*) AS lines, count(DISTINCT event_id) AS events FROM ({parsed_events_sql}) GROUP BY ALL"
+    )

@@ -1,6 +1,7 @@
 """Structured Streaming jobs over delivered landing lines."""
 
 from cardroom.streaming.feeds import (
+    compact_upserts,
     landing_stream,
     read_appended,
     read_latest_rows,
@@ -16,6 +17,7 @@ from cardroom.streaming.feeds import (
 )
 
 __all__ = [
+    "compact_upserts",
     "landing_stream",
     "read_appended",
     "read_latest_rows",

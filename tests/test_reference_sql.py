@@ -36,6 +36,9 @@ CASES = [
     (jobs.players_per_location, activity.PLAYERS_PER_LOCATION_SQL),
     (jobs.events_by_game_type, activity.EVENTS_BY_GAME_TYPE_SQL),
     (jobs.top_games_by_events, activity.TOP_GAMES_BY_EVENTS_SQL),
+    (jobs.hourly_event_counts, activity.HOURLY_EVENT_COUNTS_SQL),
+    (jobs.late_event_arrivals, jobs.LATE_EVENT_ARRIVALS_SQL),
+    (jobs.player_first_last_seen, activity.PLAYER_FIRST_LAST_SEEN_SQL),
     (jobs.event_reference_summary, quality.EVENT_REFERENCE_SUMMARY_SQL),
     (jobs.orphan_player_ids, quality.ORPHAN_PLAYER_IDS_SQL),
     (jobs.duplicate_event_ids, quality.DUPLICATE_EVENT_IDS_SQL),
