@@ -12,30 +12,23 @@ Spark's permissive JSON reader, in the JVM and in one pass:
   time, and a JSON integer counts seconds since 1970-01-01 00:00:00 UTC.
 
 A line "loses information" when it is not a JSON object, or when a field whose JSON value
-was present and not null comes out null; Spark flags both in the corrupt-record column.
+was present and not null comes out null; a second reading with every field as text shows
+which values were present.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from cardroom.functions.text import file_kind, is_blank
 from cardroom.oracles import bad_lines_sql, file_stats_sql, parsed_lines_sql
 from cardroom.schemas import BY_KIND
 
-CORRUPT = "_corrupt_record"
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "columnNameOfCorruptRecord": CORRUPT}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
 META = ("file_name", "line_no", "received_at")
 
-# A schema that accepts any JSON object, used to tell "not an object" from "mistyped field".
-_ANY_OBJECT = StructType([StructField("__any", StringType(), True), StructField(CORRUPT, StringType(), True)])
-
-
-def _with_corrupt(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
-
 
 def _kind_of(kind: str) -> StructType:
     if kind not in BY_KIND:
@@ -43,15 +36,81 @@ def _kind_of(kind: str) -> StructType:
     return BY_KIND[kind]
 
 
+def _as_text(schema: StructType) -> StructType:
+    return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+
+
+def _col(line: Column | str) -> Column:
+    return F.col(line) if isinstance(line, str) else line
+
+
+def _values(line: Column | str, schema: StructType) -> Column:
+    """The line read as the elements of a JSON array: '[' + line + ']' under array<schema>.
+
+    Spark's JSON reader stops after the first value of a text, so a line such as
+    '{"a": 1} xyz' or '{"a": 1}{"b": 2}' would pass for one object if read on its own.
+    Wrapped in brackets, such a line is an invalid array (null), a line holding one object
+    is an array of one struct, and mistyped fields inside it are null on their own.
+    """
+    return F.from_json(F.concat(F.lit("["), _col(line), F.lit("]")), ArrayType(schema), PARSE_OPTIONS)
+
+
+def _single(values: Column) -> Column:
+    """The parsed array holds exactly one object: the line was exactly one JSON object."""
+    return F.coalesce((F.size(values) == F.lit(1)) & F.get(values, 0).isNotNull(), F.lit(False))
+
+
+def _null_row(schema: StructType) -> Column:
+    return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _typed_row(values: Column, schema: StructType) -> Column:
+    return F.when(_single(values), F.get(values, 0)).otherwise(_null_row(schema))
+
+
+def _lost(typed: Column, raw: Column, schema: StructType) -> Column:
+    lost = F.lit(False)
+    for field in schema.fields:
+        lost = lost | (F.get(raw, 0).getField(field.name).isNotNull() & F.get(typed, 0).getField(field.name).isNull())
+    return ~_single(typed) | F.coalesce(lost, F.lit(False))
+
+
+def _both(line: Column | str, schema: StructType) -> Column:
+    """A one-element array holding the typed and the all-text reading of the line."""
+    return F.array(F.struct(_values(line, schema).alias("t"), _values(line, _as_text(schema)).alias("r")))
+
+
+# Each parse below appears once in its expression and is bound to a lambda variable, so
+# however often a result is used, and even when the optimizer moves a filter onto the
+# expression, the line is parsed once.
+
 def parsed(line: Column | str, kind: str) -> Column:
-    """The line parsed under the kind's schema plus a corrupt-record field, as a struct."""
-    return F.from_json(F.col(line) if isinstance(line, str) else line, _with_corrupt(_kind_of(kind)), PARSE_OPTIONS)
+    """The line parsed under the kind's schema, as a struct; all fields null when the line is
+    not exactly one JSON object."""
+    schema = _kind_of(kind)
+    return F.element_at(F.transform(F.array(_values(line, schema)), lambda v: _typed_row(v, schema)), 1)
+
+
+def is_object(line: Column | str) -> Column:
+    """True when the whole line is exactly one JSON object (outer white space allowed, any keys)."""
+    any_object = StructType([StructField("__any", StringType(), True)])
+    return F.exists(F.array(_values(line, any_object)), _single)
 
 
 def not_an_object(line: Column | str) -> Column:
-    """True when a (non-blank) line is not one complete JSON object; any keys are accepted."""
-    col = F.col(line) if isinstance(line, str) else line
-    return F.from_json(col, _ANY_OBJECT, PARSE_OPTIONS).getField(CORRUPT).isNotNull()
+    """True when a (non-blank) line is not one complete JSON object."""
+    return ~is_object(line)
+
+
+def lossy(line: Column | str, kind: str) -> Column:
+    """True when reading the line under the kind's schema loses information.
+
+    It does when the line is not one JSON object, or when a field whose JSON value is present
+    and not null comes out null (a wrong type, an unreadable time). The raw values come from
+    a second reading with every field as text, which keeps any present value's text.
+    """
+    schema = _kind_of(kind)
+    return F.exists(_both(line, schema), lambda p: _lost(p.getField("t"), p.getField("r"), schema))
 
 
 def lines_of_kind(landing: DataFrame, kind: str) -> DataFrame:
@@ -60,21 +119,30 @@ def lines_of_kind(landing: DataFrame, kind: str) -> DataFrame:
     return landing.where(file_kind("file_name") == F.lit(kind))
 
 
-def parse_lines(landing: DataFrame, kind: str, keep_meta: bool = False, keep_flag: bool = False) -> DataFrame:
+def parse_lines(landing: DataFrame, kind: str, keep_meta: bool = False, keep_flag: bool = False,
+                keep_line: bool = False) -> DataFrame:
     """Typed rows, one per non-blank line of the kind's files, repeats and re-deliveries included.
 
-    keep_meta adds file_name, line_no and received_at; keep_flag adds `lossy`, true when the
-    line lost information in parsing (see the module note).
+    keep_meta adds file_name, line_no and received_at; keep_line adds the line itself;
+    keep_flag adds `lossy`, true when the line lost information in parsing (see the module
+    note). The parsed fields are produced by a generator over a one-element array, so a
+    later filter on them stays above the parse instead of being copied into it.
     """
     schema = _kind_of(kind)
-    tmp = "__parsed"
     rows = lines_of_kind(landing, kind).where(~is_blank("line"))
     meta = [F.col(c) for c in META] if keep_meta else []
-    out = rows.select(*meta, parsed("line", kind).alias(tmp))
-    cols = [F.col(f"{tmp}.{f.name}").alias(f.name) for f in schema.fields]
+    if keep_line:
+        meta.append(F.col("line"))
     if keep_flag:
-        cols.append(F.col(f"{tmp}.{CORRUPT}").isNotNull().alias("lossy"))
-    return out.select(*[F.col(c) for c in META if keep_meta], *cols)
+        def row(p: Column) -> Column:
+            typed = _typed_row(p.getField("t"), schema)
+            return F.struct(*[typed.getField(f.name).alias(f.name) for f in schema.fields],
+                            _lost(p.getField("t"), p.getField("r"), schema).alias("lossy"))
+
+        values = F.transform(_both("line", schema), row)
+    else:
+        values = F.transform(F.array(_values("line", schema)), lambda v: _typed_row(v, schema))
+    return rows.select(*meta, F.inline(values))
 
 
 def bad_lines(landing: DataFrame) -> DataFrame:
@@ -84,12 +152,12 @@ def bad_lines(landing: DataFrame) -> DataFrame:
     Columns: file_name, line_no, line (unchanged).
     """
     kind = file_kind("file_name")
-    lossy = F.lit(False)
+    lost = F.lit(False)
     for name in BY_KIND:
-        lossy = F.when(kind == F.lit(name), parsed("line", name).getField(CORRUPT).isNotNull()).otherwise(lossy)
+        lost = F.when(kind == F.lit(name), lossy("line", name)).otherwise(lost)
     return (
         landing.where(kind.isin(*BY_KIND) & ~is_blank("line"))
-        .where(lossy)
+        .where(lost)
         .select("file_name", "line_no", "line")
     )
 

@@ -35,6 +35,8 @@ LINES_A = [
     "<html><body>not json</body></html>",
     '{"event_id": 5, "game_id": 12, "player_id": 103, "event_type": "RA',
     '{"event_id": 6, "game_id": null, "extra": {"x": 1}}',
+    '{"event_id": 9, "game_id": 1} trailing words',
+    '{"event_id": 10}{"event_id": 11}',
 ]
 LINES_C = [
     '{"event_id":1,"game_id":10,"player_id":100,"event_type":"RAISE","event_time":"2021-03-01 11:00:09"}',
@@ -70,7 +72,7 @@ def test_event_lines_parse_permissively(delivered):
     out = landing.parse_lines(delivered.where(F.col("file_name") == EVENT_A), "event")
     rows = [tuple(r) for r in out.collect()]
     # Blank lines give no row; everything else gives exactly one.
-    assert len(rows) == 7
+    assert len(rows) == 9
     by_id = {r[0]: r for r in rows if r[0] is not None}
     assert by_id[1][4] == dt.datetime(2021, 3, 1, 11, 0, 0)
     assert by_id[2][4] == dt.datetime(2021, 3, 1, 11, 5, 0)
@@ -78,7 +80,7 @@ def test_event_lines_parse_permissively(delivered):
     assert by_id[6][1:] == (None, None, None, None)
     mistyped = [r for r in rows if r[1] == 12 and r[2] == 102]
     assert mistyped == [(None, 12, 102, "7", dt.datetime(2021, 3, 1, 11, 10, 0))]
-    assert rows.count((None, None, None, None, None)) == 2
+    assert rows.count((None, None, None, None, None)) == 4
 
 
 def test_player_lines_decode_escapes_and_keep_line_breaks(delivered):
@@ -100,13 +102,13 @@ def test_game_lines_keep_number_text_and_null_mistyped_ids(delivered):
 def test_bad_lines_are_those_that_lose_information(delivered):
     bad = landing.bad_lines(delivered.where(F.col("file_name").isin(EVENT_A, GAME_A, PLAYER_A)))
     got = sorted((r["file_name"], r["line_no"]) for r in bad.collect())
-    assert got == [(EVENT_A, 4), (EVENT_A, 7), (EVENT_A, 8), (GAME_A, 2)]
+    assert got == [(EVENT_A, 4), (EVENT_A, 7), (EVENT_A, 8), (EVENT_A, 10), (EVENT_A, 11), (GAME_A, 2)]
 
 
 def test_file_stats(delivered):
     stats = {r["file_name"]: r for r in landing.file_stats(delivered).collect()}
     a = stats[EVENT_A]
-    assert (a["kind"], a["received_at"], a["lines"], a["blank"], a["malformed"]) == ("event", T1, 9, 2, 2)
+    assert (a["kind"], a["received_at"], a["lines"], a["blank"], a["malformed"]) == ("event", T1, 11, 2, 4)
     assert stats[GAME_A]["malformed"] == 0 and stats[PLAYER_A]["kind"] == "player"
 
 
@@ -147,4 +149,14 @@ def test_upsert_replaces_by_latest_delivery_and_is_idempotent(spark, delivered):
 
 def test_unmergeable_lines(delivered):
     out = feed.unmergeable_lines(delivered.where(F.col("file_name") == EVENT_A))
-    assert sorted(r["line_no"] for r in out.collect()) == [4, 7, 8]
+    assert sorted(r["line_no"] for r in out.collect()) == [4, 7, 8, 10, 11]
+
+
+def test_lines_that_are_not_one_object_never_fail_the_job(spark):
+    # Made-up broken lines: stray brackets, JSON values that are not objects.
+    odd = ["]", "[]", '[{"event_id": 1}]', "null", "123", '"text"', "{", "}{"]
+    df = spark.createDataFrame([(EVENT_A, i + 1, T1, line) for i, line in enumerate(odd)], LANDING_LINE)
+    rows = [tuple(r) for r in landing.parse_lines(df, "event").collect()]
+    assert rows == [(None, None, None, None, None)] * len(odd)
+    assert landing.bad_lines(df).count() == len(odd)
+    assert landing.file_stats(df).first()["malformed"] == len(odd)
