@@ -311,6 +311,18 @@ def export_events_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_events(spark, path, timeZone="UTC")
 
 
+def export_games_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the game table as JSON lines and return it read back under the game schema."""
+    path = write_json_lines(_games(spark, tables_dir), fresh_dir(spark, "games-json"))
+    return read_games(spark, path, timeZone="UTC")
+
+
+def export_players_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the player table as JSON lines and return it read back under the player schema."""
+    path = write_json_lines(_players(spark, tables_dir), fresh_dir(spark, "players-json"))
+    return read_players(spark, path)
+
+
 # ---------------------------------------------------------------- named reports
 
 # Report jobs by scope, under their command-line names, with the default folder name each
@@ -517,6 +529,8 @@ EXPORT_REPORT_CSV_SQL = (
     f"CAST(games AS VARCHAR) AS games FROM ({reports.LOCATION_TYPE_STATS_SQL})"
 )
 EXPORT_EVENTS_JSON_SQL = "SELECT event_id, game_id, player_id, event_type, event_time FROM game_event"
+EXPORT_GAMES_JSON_SQL = "SELECT game_id, location, type, started_at, tournament_id FROM game"
+EXPORT_PLAYERS_JSON_SQL = "SELECT id, last_name, first_name, address, email, phone, description FROM player"
 RUN_NAMED_REPORT_SQL = (
     "SELECT trim(\"Player\", ' ' || chr(9)) AS \"Player\", CAST(\"CALL_events\" AS VARCHAR) AS \"CALL_events\" "
     f"FROM ({reports.TOP_PLAYERS_BY_EVENT_TYPE_SQL})"

@@ -57,6 +57,8 @@ CASES = [
     (jobs.top_locations_from_landing, jobs.TOP_LOCATIONS_FROM_LANDING_SQL),
     (jobs.export_report_csv, jobs.EXPORT_REPORT_CSV_SQL),
     (jobs.export_events_json, jobs.EXPORT_EVENTS_JSON_SQL),
+    (jobs.export_games_json, jobs.EXPORT_GAMES_JSON_SQL),
+    (jobs.export_players_json, jobs.EXPORT_PLAYERS_JSON_SQL),
     (jobs.run_named_report, jobs.RUN_NAMED_REPORT_SQL),
 ]
 
