@@ -506,7 +506,7 @@ def generate_then_report(spark: SparkSession, tables_dir: str, seed: int = 42) -
     return export_summary(spark, folders)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 # Over views named game_event, game, player and landing_line. Exports are stated as what a
 # CSV reader sees: every column text, outer white space of values trimmed.
 

@@ -146,7 +146,7 @@ def player_first_last_seen(events: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 # Exact statements of the linked and per-player reports; the estimated counts have none.
 
 EVENT_TYPE_BY_LOCATION_SQL = (

@@ -64,7 +64,7 @@ def upsert_events_from_feed(actions: DataFrame, landing: DataFrame) -> DataFrame
     return merge_feed(actions, feed_events(landing))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 
 FEED_EVENTS_SQL = f"SELECT * FROM ({parsed_lines_sql('event', meta=True)}) WHERE event_id IS NOT NULL"
 LATEST_DELIVERIES_SQL = (

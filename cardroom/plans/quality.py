@@ -78,7 +78,7 @@ def dedup_events(events: DataFrame) -> DataFrame:
     return drop_repeats(events.select(*EVENT_COLUMNS))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 
 EVENT_REFERENCE_SUMMARY_SQL = (
     "SELECT count(*) AS rows, "

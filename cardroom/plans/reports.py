@@ -204,7 +204,7 @@ def top_tournaments(games: DataFrame) -> DataFrame:
     return top_with_ties(counts, "games")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 # What the reports return, over tables registered as views named game_event, game and
 # player, with the default parameters (CALL; 2021-01-01 to 2023-01-01). Wide tables list
 # the bucket columns found in the tables they are tested on.

@@ -207,7 +207,7 @@ def redelivered_files(landing: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- results stated in SQL (DuckDB)
 # The same permissive reading written with DuckDB's JSON functions, over a view named
 # landing_line.
 

@@ -11,7 +11,7 @@ from cardroom import jobs
 from cardroom.operators import repeat_rows
 from cardroom.plans import reports
 from cardroom.sources.tables import read_table
-from tests.test_reference_sql import CASES
+from tests.test_sql_statements import CASES
 
 
 def executed(df) -> str:

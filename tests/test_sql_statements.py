@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement equals it over the sf0.01 tables."""
+"""Every job with a SQL statement of its result equals it over the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -64,5 +64,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_equals_reference_sql(spark, sf001, duck001, job, sql):
+def test_job_equals_its_sql_statement(spark, sf001, duck001, job, sql):
     assert_same(job(spark, sf001), duck001, sql)
