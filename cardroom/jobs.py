@@ -66,141 +66,179 @@ def _write_new_table(spark: SparkSession, df: DataFrame, label: str) -> DataFram
 # ---------------------------------------------------------------- player reports
 
 def top_players_by_event_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named players tied for the most distinct CALL actions, once per action row and player row.
+
+    Exported as players_with_most_events.
+    """
     report = reports.top_players(_events(spark, tables_dir), _players(spark, tables_dir), "CALL", per_event=True)
     return export_report(spark, report, "players_with_most_events")
 
 
 def top_players_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named players tied for the most distinct CALL actions, once per player row; exported as players_with_most_events."""
     report = reports.top_players(_events(spark, tables_dir), _players(spark, tables_dir), "CALL", per_event=False)
     return export_report(spark, report, "players_with_most_events")
 
 
 def top_players_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named CALL leaders over actions timed in [2021-01-01, 2023-01-01), once per player row."""
     return reports.top_players_in_range(
         _events(spark, tables_dir), _players(spark, tables_dir), RANGE_START, RANGE_END, "CALL"
     )
 
 
 def player_event_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player ids tied for the most distinct CALL actions, before any name lookup."""
     return reports.player_event_leaders(_events(spark, tables_dir), "CALL")
 
 
 def player_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct CALL actions per player id (null a group of its own)."""
     return reports.player_event_counts(_events(spark, tables_dir), "CALL")
 
 
 def player_event_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the largest and the summed per-player distinct CALL counts."""
     return reports.player_event_totals(_events(spark, tables_dir), "CALL")
 
 
 def top_players_per_event_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every event type at once, the player ids tied for its most distinct actions."""
     return reports.top_players_per_event_type(_events(spark, tables_dir))
 
 
 def player_activity_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player id, distinct CALL, FOLD and RAISE actions side by side (0 when none)."""
     return activity.player_activity_pivot(_events(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- calendar reports
 
 def events_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Action rows per event type and month name, years merged, as a wide table; exported as pivoted_month."""
     return export_report(spark, reports.events_by_month(_events(spark, tables_dir)), "pivoted_month")
 
 
 def events_by_month_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Action rows per event type with the twelve months fixed, January to December."""
     return reports.events_by_month_calendar(_events(spark, tables_dir))
 
 
 def events_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Action rows per event type and calendar year, as a wide table; exported as pivoted_year."""
     return export_report(spark, reports.events_by_year(_events(spark, tables_dir)), "pivoted_year")
 
 
 def monthly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Action rows per event type, year and month, years kept apart, in long form."""
     return reports.monthly_event_counts(_events(spark, tables_dir))
 
 
 def game_types_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Game rows per game type and month name of the start, as a wide table."""
     return reports.game_types_by_calendar(_games(spark, tables_dir), "month")
 
 
 def game_types_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Game rows per game type and year of the start, as a wide table."""
     return reports.game_types_by_calendar(_games(spark, tables_dir), "year")
 
 
 # ---------------------------------------------------------------- location reports
 
 def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations tied for the most distinct games; exported as region_with_most_games."""
     return export_report(spark, reports.top_locations(_games(spark, tables_dir)), "region_with_most_games")
 
 
 def top_locations_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations tied for the most distinct games started in [2021-01-01, 2023-01-01).
+
+    Exported as region_with_most_games_dates.
+    """
     report = reports.top_locations(_games(spark, tables_dir), RANGE_START, RANGE_END)
     return export_report(spark, report, "region_with_most_games_dates")
 
 
 def games_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct games per location, for every location."""
     return reports.games_per_location(_games(spark, tables_dir))
 
 
 def location_type_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct games per location and game type that occur; exported as stats_for_region."""
     return export_report(spark, reports.location_stats(_games(spark, tables_dir)), "stats_for_region")
 
 
 def top_location_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each game type, the locations tied for its most distinct games."""
     return reports.top_location_per_type(_games(spark, tables_dir))
 
 
 def top_locations_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each calendar year of start, the locations tied for the most distinct games."""
     return reports.top_locations_by_year(_games(spark, tables_dir))
 
 
 def location_type_stats_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct games per start year, location and game type that occur."""
     return reports.location_type_stats_by_year(_games(spark, tables_dir))
 
 
 def top_tournaments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tournaments tied for the most distinct games; cash games belong to none."""
     return reports.top_tournaments(_games(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- linked and estimated
 
 def event_type_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct actions per game location and event type, actions linked to games by game id."""
     return activity.event_type_by_location(_events(spark, tables_dir), _games(spark, tables_dir))
 
 
 def players_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct acting players per game location."""
     return activity.players_per_location(_events(spark, tables_dir), _games(spark, tables_dir))
 
 
 def events_by_game_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct actions per game type and event type."""
     return activity.events_by_game_type(_events(spark, tables_dir), _games(spark, tables_dir))
 
 
 def top_games_by_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games tied for the most distinct actions."""
     return activity.top_games_by_events(_events(spark, tables_dir))
 
 
 def approx_games_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct games per location, from one pass of sketches."""
     return activity.approx_games_per_location(_games(spark, tables_dir))
 
 
 def approx_player_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct CALL actions per player id."""
     return activity.approx_player_event_counts(_events(spark, tables_dir), "CALL")
 
 
 def approx_players_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct acting players per calendar year and month."""
     return activity.approx_players_by_month(_events(spark, tables_dir))
 
 
 def approx_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations tied for the most games under estimated counts."""
     return activity.approx_top_locations(_games(spark, tables_dir))
 
 
 def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Action rows per hour of event time and event type."""
     return activity.hourly_event_counts(_events(spark, tables_dir))
 
 
 def player_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player id: first and last action time, distinct games and distinct actions."""
     return activity.player_first_last_seen(_events(spark, tables_dir))
 
 
@@ -213,24 +251,29 @@ def late_event_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 
 def event_reference_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: action rows, and those whose player or game cannot be found."""
     return quality.event_reference_summary(
         _events(spark, tables_dir), _players(spark, tables_dir), _games(spark, tables_dir)
     )
 
 
 def orphan_player_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player ids that act but have no player record, with their distinct actions."""
     return quality.orphan_player_ids(_events(spark, tables_dir), _players(spark, tables_dir))
 
 
 def duplicate_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Action ids on two or more rows, with row and version counts."""
     return quality.duplicate_event_ids(_events(spark, tables_dir))
 
 
 def conflicting_game_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Game ids recorded with two or more different sets of attributes."""
     return quality.conflicting_game_records(_games(spark, tables_dir))
 
 
 def conflicting_player_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player ids recorded with two or more different person records."""
     return quality.conflicting_player_records(_players(spark, tables_dir))
 
 
@@ -242,14 +285,17 @@ def dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- landing lines
 
 def ingest_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered event line read permissively under the fixed event schema."""
     return landing_lines.parse_lines(_landing(spark, tables_dir), "event")
 
 
 def ingest_game_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered game line read permissively under the fixed game schema."""
     return landing_lines.parse_lines(_landing(spark, tables_dir), "game")
 
 
 def ingest_player_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered player line read permissively under the fixed player schema."""
     return landing_lines.parse_lines(_landing(spark, tables_dir), "player")
 
 
@@ -259,10 +305,12 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: kind, arrival time, lines, blank lines and unparsable lines."""
     return landing_lines.file_stats(_landing(spark, tables_dir))
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files whose whole content repeats an earlier file, with that earlier file."""
     return landing_lines.redelivered_files(_landing(spark, tables_dir))
 
 
@@ -279,6 +327,7 @@ def upsert_events_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_players_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The named top-players report run from delivered event and player lines, then exported."""
     landing = _landing(spark, tables_dir)
     events = landing_lines.parse_lines(landing, "event")
     players = landing_lines.parse_lines(landing, "player")
@@ -287,11 +336,13 @@ def top_players_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_by_month_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month pivot of delivered event lines, every parsed line counted, then exported."""
     events = feed.as_table_rows(landing_lines.parse_lines(_landing(spark, tables_dir), "event"))
     return export_report(spark, reports.events_by_month(events), "pivoted_month")
 
 
 def top_locations_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest-location report run from delivered game lines, then exported."""
     report = reports.top_locations(landing_lines.parse_lines(_landing(spark, tables_dir), "game"))
     return export_report(spark, report, "region_with_most_games")
 
