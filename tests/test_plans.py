@@ -68,3 +68,25 @@ def test_repeat_rows_spreads_copies_over_tasks(spark):
     assert sum(per_task) == 10_003
     assert max(per_task) < 10_000
     assert sorted(r["k"] for r in out.groupBy("k").count().collect()) == ["a", "b"]
+
+
+def test_building_reports_starts_no_job(spark, sf001):
+    from cardroom.plans import activity, quality
+
+    events = read_table(spark, sf001, "game_event")
+    games = read_table(spark, sf001, "game")
+    players = read_table(spark, sf001, "player")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("build-only", "building plans")
+    try:
+        reports.top_players(events, players, "CALL")
+        reports.top_players_per_event_type(events)
+        reports.top_locations(games, "2021-01-01", "2022-01-01")
+        reports.top_location_per_type(games)
+        activity.event_type_by_location(events, games)
+        activity.approx_top_locations(games)
+        quality.event_reference_summary(events, players, games)
+        quality.duplicate_event_ids(events)
+        assert list(tracker.getJobIdsForGroup("build-only")) == []
+    finally:
+        spark.sparkContext.setJobGroup(None, None)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cardroom import jobs
 from cardroom.plans import activity, feed, quality, reports
 from cardroom.sources import landing
-from tests.conftest import assert_same
+from tests.conftest import assert_same, duck
 
 CASES = [
     (jobs.top_players_by_event_type, reports.TOP_PLAYERS_BY_EVENT_TYPE_SQL),
@@ -66,3 +68,14 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_equals_its_sql_statement(spark, sf001, duck001, job, sql):
     assert_same(job(spark, sf001), duck001, sql)
+
+
+ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+# Wide tables list the bucket columns of the sf0.01 tables, so they are left out here.
+ODD_CASES = [(job, sql) for job, sql in CASES if "month" not in job.__name__ and "year" not in job.__name__]
+
+
+@pytest.mark.skipif(not os.path.isdir(ODD), reason="no folder of tables with odd rows")
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[job.__name__ for job, _ in ODD_CASES])
+def test_job_equals_its_sql_statement_on_odd_rows(spark, job, sql):
+    assert_same(job(spark, ODD), duck(ODD), sql)
