@@ -57,8 +57,7 @@ def orphan_player_ids(events: DataFrame, players: DataFrame) -> DataFrame:
 def duplicate_event_ids(events: DataFrame) -> DataFrame:
     """Non-null event ids on two or more rows: rows, and versions (distinct whole rows, nulls equal)."""
     attrs = [c for c in EVENT_COLUMNS if c != "event_id"]
-    out = versions_by_key(events, "event_id", attrs, min_versions=1)
-    return out.where(F.col("rows") >= 2).select("event_id", "rows", "versions")
+    return versions_by_key(events, "event_id", attrs, min_versions=1, min_rows=2).select("event_id", "rows", "versions")
 
 
 def conflicting_game_records(games: DataFrame) -> DataFrame:
