@@ -7,5 +7,3 @@ data-quality checks on repeated or conflicting records, and their streaming form
 
 Every function takes and returns DataFrames; nothing collects rows to the driver.
 """
-
-__all__ = ["schemas"]

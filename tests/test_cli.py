@@ -46,3 +46,12 @@ def test_run_report_from_json_lines(spark, tmp_path):
     folder = jobs.run_report(spark, "game", "get_stats_for_each_region", [str(games)], str(tmp_path / "stats"),
                              run_time=run)
     assert folder.endswith("/2022-05-06_07-08_stats") and read_csv_report(spark, folder).count() == 3
+
+
+def test_command_line_lists_jobs(capsys):
+    from cardroom import cli
+
+    assert cli.main(["--scope", "event", "--listjobs"]) == 0
+    assert "get_pivoted_events_type_stats_by_month" in capsys.readouterr().out
+    with pytest.raises(ValueError):
+        cli.main(["--scope", "table", "--listjobs"])
