@@ -10,6 +10,7 @@ from cardroom.functions.time import utc_wall_clock
 from cardroom.operators.records import keep_last
 from cardroom.oracles import parsed_lines_sql
 from cardroom.schemas import EVENT_COLUMNS
+from cardroom.sinks.export import write_bucketed_table
 from cardroom.functions.text import is_blank
 from cardroom.sources.landing import lines_of_kind, parse_lines, parsed
 
@@ -64,6 +65,21 @@ def upsert_events_from_feed(actions: DataFrame, landing: DataFrame) -> DataFrame
     return merge_feed(actions, feed_events(landing))
 
 
+def upsert_into_table(spark, actions_table: str, landing: DataFrame, output_table: str, buckets: int) -> str:
+    """Merge the event lines into a catalog action table bucketed by event_id; write the new version.
+
+    With the action table bucketed by event_id, the merge reads it without a shuffle: only
+    the feed's ids and rows are redistributed to the table's buckets, so a merge costs a
+    scan of the table plus a shuffle of the feed, not a shuffle of the whole table. The new
+    version is written bucketed the same way, ready for the next merge. Returns its name.
+
+    Spark keeps the side with more partitions in place, so `buckets` should be at least
+    spark.sql.shuffle.partitions; with fewer, the table itself is redistributed.
+    """
+    merged = upsert_events_from_feed(spark.table(actions_table), landing)
+    return write_bucketed_table(merged, output_table, "event_id", buckets)
+
+
 # ---------------------------------------------------------------- results stated in SQL (DuckDB)
 
 FEED_EVENTS_SQL = f"SELECT * FROM ({parsed_lines_sql('event', meta=True)}) WHERE event_id IS NOT NULL"

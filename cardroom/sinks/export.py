@@ -94,3 +94,14 @@ def read_csv_report(spark, folder: str) -> DataFrame:
     null marker is set to a character that never appears in a report.
     """
     return spark.read.option("header", True).option("nullValue", "\u0000").csv(folder)
+
+
+def write_bucketed_table(df: DataFrame, table: str, key: str, buckets: int, mode: str = "errorifexists") -> str:
+    """Save `df` as a catalog table hash-bucketed and sorted by `key` into `buckets` files per write.
+
+    Joins and aggregates on `key` against such a table read it without a shuffle: only the
+    other side is redistributed to match the buckets, provided `buckets` is at least
+    spark.sql.shuffle.partitions (Spark keeps the side with more partitions in place).
+    """
+    df.write.mode(mode).bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+    return table

@@ -6,7 +6,9 @@ Every line below is made up for the test, including the deliberately broken ones
 from __future__ import annotations
 
 import collections
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,3 +162,35 @@ def test_lines_that_are_not_one_object_never_fail_the_job(spark):
     assert rows == [(None, None, None, None, None)] * len(odd)
     assert landing.bad_lines(df).count() == len(odd)
     assert landing.file_stats(df).first()["malformed"] == len(odd)
+
+
+def test_upsert_into_bucketed_table_reads_it_without_a_shuffle(spark, delivered):
+    import uuid
+
+    from cardroom.sinks import write_bucketed_table
+
+    name = f"actions_{uuid.uuid4().hex[:8]}"
+    actions = spark.createDataFrame(
+        [(1, 10, 100, "CALL", dt.datetime(2021, 3, 1, 11, 0, 0)), (None, 1, 1, "FOLD", None),
+         (99, 1, 1, "FOLD", dt.datetime(2020, 1, 1)), (99, 1, 1, "FOLD", dt.datetime(2020, 1, 1))],
+        "event_id long, game_id long, player_id long, event_type string, event_time timestamp_ntz",
+    )
+    write_bucketed_table(actions, name, "event_id", 16)
+    # A feed too large to broadcast: the merge must then shuffle the feed, not the table.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = feed.upsert_events_from_feed(spark.table(name), delivered)
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            merged.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    text = out.getvalue()
+    assert "SelectedBucketsCount: 16 out of 16" in text
+    tree = text.split("\n\n")[0].splitlines()
+    at = [i for i, line in enumerate(tree) if f"Scan parquet spark_catalog.default.{name}" in line]
+    assert at and all("Exchange" not in tree[i - 1] for i in at)
+    out = feed.upsert_into_table(spark, name, delivered, name + "_v2", 16)
+    assert collections.Counter(tuple(r) for r in spark.table(out).collect()) == collections.Counter(
+        tuple(r) for r in feed.upsert_events_from_feed(actions, delivered).collect())
