@@ -178,35 +178,46 @@ def file_stats(landing: DataFrame) -> DataFrame:
     )
 
 
-def redelivered_files(landing: DataFrame) -> DataFrame:
-    """Files whose whole content repeats an earlier file, with the earliest such file.
-
-    Contents are equal when the line counts and the text at every line_no are equal. Each
-    file gets an order-independent 128-bit fingerprint: the XOR over its lines of two 64-bit
-    hashes of (line_no, line), together with its line count, computed by one aggregate that
-    never gathers a file's lines in one place. Files with equal fingerprints are grouped;
-    the earliest by (received_at, file_name) is the original. Unequal contents collide with
-    probability about 2^-128 per pair.
+def file_fingerprints(landing: DataFrame) -> DataFrame:
+    """Per delivered file: received_at, line count and an order-independent content fingerprint.
 
-    Columns: file_name, original.
+    The fingerprint is the XOR over the file's lines of two 64-bit hashes of (line_no,
+    line), so it comes from one aggregate that never gathers a file's lines in one place
+    and can be kept as streaming state. Columns: file_name, received_at, lines, h1, h2.
     """
-    per_file = landing.groupBy("file_name").agg(
+    return landing.groupBy("file_name").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("lines"),
         F.bit_xor(F.xxhash64("line_no", "line")).alias("h1"),
         F.bit_xor(F.xxhash64("line", "line_no")).alias("h2"),
     )
+
+
+def copies_of_earlier_files(fingerprints: DataFrame) -> DataFrame:
+    """From per-file fingerprints: each file whose content equals an earlier file's, with the
+    earliest such file by (received_at, file_name). Columns: file_name, original."""
     content = ["lines", "h1", "h2"]
-    originals = per_file.groupBy(*content).agg(
+    originals = fingerprints.groupBy(*content).agg(
         F.min(F.struct("received_at", "file_name")).getField("file_name").alias("original")
     )
     return (
-        per_file.join(originals, content, "inner")
+        fingerprints.join(originals, content, "inner")
         .where(F.col("file_name") != F.col("original"))
         .select("file_name", "original")
     )
 
 
+def redelivered_files(landing: DataFrame) -> DataFrame:
+    """Files whose whole content repeats an earlier file, with the earliest such file.
+
+    Contents are equal when the line counts and the text at every line_no are equal. Files
+    with equal fingerprints (line count and 128 bits of hash, see file_fingerprints) are
+    grouped, and the earliest by (received_at, file_name) is the original. Unequal contents
+    collide with probability about 2^-128 per pair. Columns: file_name, original.
+    """
+    return copies_of_earlier_files(file_fingerprints(landing))
+
+
 # ---------------------------------------------------------------- results stated in SQL (DuckDB)
 # The same permissive reading written with DuckDB's JSON functions, over a view named
 # landing_line.

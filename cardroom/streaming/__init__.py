@@ -6,7 +6,9 @@ from cardroom.streaming.feeds import (
     read_appended,
     read_latest_rows,
     read_latest_snapshot,
+    redelivered_from_fingerprints,
     start_dedup_events,
+    start_file_fingerprints,
     start_ingest_events,
     start_location_type_stats,
     start_monthly_event_counts,
@@ -22,7 +24,9 @@ __all__ = [
     "read_appended",
     "read_latest_rows",
     "read_latest_snapshot",
+    "redelivered_from_fingerprints",
     "start_dedup_events",
+    "start_file_fingerprints",
     "start_ingest_events",
     "start_location_type_stats",
     "start_monthly_event_counts",
