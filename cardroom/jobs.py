@@ -21,7 +21,7 @@ from cardroom.sinks.export import read_csv_report, write_csv, write_json_lines,
 from cardroom.sources import landing as landing_lines
 from cardroom.sources.json_lines import read_events, read_games, read_players
 from cardroom.schemas import EVENT, GAME, LANDING_LINE, PLAYER
-from cardroom.sources.tables import read_entity, read_table
+from cardroom.sources.tables import conform, read_entity, read_table
 from cardroom.storage import fresh_dir, materialize, require_checkpoint_root
 
 # Example parameters of the range reports.
@@ -407,7 +407,8 @@ def _read(spark: SparkSession, kind: str, paths: str | Sequence[str], input_form
         reader = {"event": read_events, "game": read_games, "player": read_players}[kind]
         return reader(spark, paths)
     if input_format == "parquet":
-        return spark.read.parquet(*([paths] if isinstance(paths, str) else list(paths)))
+        schema = {"event": EVENT, "game": GAME, "player": PLAYER}[kind]
+        return conform(spark.read.parquet(*([paths] if isinstance(paths, str) else list(paths))), schema)
     raise ValueError(f"unknown input format {input_format!r}; use json or parquet")
 
 
