@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardroom.functions.time import parse_bound
-from cardroom.oracles import month_cells, parsed_lines_sql, top_with_ties_sql
+from cardroom.duckdb_sql import month_cells, parsed_lines_sql, top_with_ties_sql
 from cardroom.plans import activity, feed, quality, reports
 from cardroom.sinks.export import read_csv_report, write_csv, write_json_lines, write_table
 from cardroom.sources import landing as landing_lines

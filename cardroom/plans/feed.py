@@ -8,7 +8,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from cardroom.functions.time import utc_wall_clock
 from cardroom.operators.records import keep_last
-from cardroom.oracles import parsed_lines_sql
+from cardroom.duckdb_sql import parsed_lines_sql
 from cardroom.schemas import EVENT_COLUMNS
 from cardroom.sinks.export import write_bucketed_table
 from cardroom.functions.text import is_blank

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardroom.functions.text import full_name
 from cardroom.functions.time import calendar_year, parse_bound
-from cardroom.oracles import month_cells, top_per_group_sql, top_with_ties_sql, year_cells
+from cardroom.duckdb_sql import month_cells, top_per_group_sql, top_with_ties_sql, year_cells
 from cardroom.operators.aggregates import count_totals, distinct_counts, distinct_counts_with_rows
 from cardroom.operators.filters import equal_to, within
 from cardroom.operators.pivots import MONTHS, calendar_pivot

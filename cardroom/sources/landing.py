@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from cardroom.functions.text import file_kind, is_blank
-from cardroom.oracles import bad_lines_sql, file_stats_sql, parsed_lines_sql
+from cardroom.duckdb_sql import bad_lines_sql, file_stats_sql, parsed_lines_sql
 from cardroom.schemas import BY_KIND
 
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
