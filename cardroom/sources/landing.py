@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
 
 from cardroom.functions.text import file_kind, is_blank
 from cardroom.duckdb_sql import bad_lines_sql, file_stats_sql, parsed_lines_sql
@@ -60,18 +60,40 @@ def _single(values: Column) -> Column:
     return F.coalesce((F.size(values) == F.lit(1)) & F.get(values, 0).isNotNull(), F.lit(False))
 
 
+# Microseconds since the epoch of the first and last instants a time may hold:
+# 0001-01-01 00:00:00 and 9999-12-31 23:59:59.999999 UTC.
+FIRST_MICROS = -62135596800000000
+LAST_MICROS = 253402300799999999
+
+
+def _guarded(row: Column, schema: StructType) -> Column:
+    """The parsed row with times outside years 1 to 9999 set to null.
+
+    Spark turns a JSON integer time into microseconds without an overflow check, so a huge
+    number of seconds would otherwise come out as some unrelated time.
+    """
+    fields = []
+    for field in schema.fields:
+        value = row.getField(field.name)
+        if isinstance(field.dataType, TimestampType):
+            value = F.when(F.unix_micros(value).between(F.lit(FIRST_MICROS), F.lit(LAST_MICROS)), value)
+        fields.append(value.alias(field.name))
+    return F.struct(*fields)
+
+
 def _null_row(schema: StructType) -> Column:
     return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def _typed_row(values: Column, schema: StructType) -> Column:
-    return F.when(_single(values), F.get(values, 0)).otherwise(_null_row(schema))
+    return F.when(_single(values), _guarded(F.get(values, 0), schema)).otherwise(_null_row(schema))
 
 
 def _lost(typed: Column, raw: Column, schema: StructType) -> Column:
     lost = F.lit(False)
+    parsed_row = _guarded(F.get(typed, 0), schema)
     for field in schema.fields:
-        lost = lost | (F.get(raw, 0).getField(field.name).isNotNull() & F.get(typed, 0).getField(field.name).isNull())
+        lost = lost | (F.get(raw, 0).getField(field.name).isNotNull() & parsed_row.getField(field.name).isNull())
     return ~_single(typed) | F.coalesce(lost, F.lit(False))
 
 

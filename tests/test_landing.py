@@ -194,3 +194,14 @@ def test_upsert_into_bucketed_table_reads_it_without_a_shuffle(spark, delivered)
     out = feed.upsert_into_table(spark, name, delivered, name + "_v2", 16)
     assert collections.Counter(tuple(r) for r in spark.table(out).collect()) == collections.Counter(
         tuple(r) for r in feed.upsert_events_from_feed(actions, delivered).collect())
+
+
+def test_integer_times_out_of_range_read_as_null(spark):
+    # Made-up event lines with integer times far beyond year 9999.
+    lines = ['{"event_id": 1, "event_time": 99999999999999}', '{"event_id": 2, "event_time": -99999999999999}',
+             '{"event_id": 3, "event_time": 253402300799}', '{"event_id": 4, "event_time": 1.5e3}']
+    df = spark.createDataFrame([(EVENT_A, i + 1, T1, line) for i, line in enumerate(lines)], LANDING_LINE)
+    rows = landing.parse_lines(df, "event", keep_flag=True).select(
+        "event_id", F.col("event_time").cast("string").alias("t"), "lossy").collect()
+    assert [tuple(r) for r in rows] == [
+        (1, None, True), (2, None, True), (3, "9999-12-31 23:59:59", False), (4, None, True)]
