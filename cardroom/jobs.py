@@ -48,7 +48,7 @@ def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_report(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
     """Export a report as one header CSV file into a new stamped folder and return its rows.
 
-    The report is checkpointed to shared storage first, so the export and the caller read
+    The report is first written once to shared storage, so the export and the caller read
     the same computed rows and the input is scanned once. Each call writes under a new
     parent folder, so repeated runs within the same minute never collide.
     """

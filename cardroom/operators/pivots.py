@@ -36,7 +36,7 @@ def calendar_pivot(
     no cell; every key still gets its row.
 
     The input is read once: the long-form counts (a few rows per key) are aggregated and
-    checkpointed, and column discovery and the pivot run over that small table.
+    written to shared storage, and column discovery and the pivot run over that small table.
     """
     key = check_unit(unit)
     bucket = temp_name(df.columns, "bucket")

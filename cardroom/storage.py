@@ -38,32 +38,24 @@ def require_checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
-    """Make DataFrame.checkpoint() write under spark.checkpoint.dir when that is set."""
-    root = checkpoint_root(spark)
-    if root:
-        try:
-            current = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            current = None
-        if not current:
-            spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared checkpoint folder (not yet created)."""
     return f"{require_checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small intermediate by checkpointing it to shared storage.
+    """Cut the lineage of an intermediate by writing it as a Parquet table to shared storage.
 
-    Used where a later step needs the data twice (for instance to discover pivot columns)
-    and recomputing it would rescan the input. Without a configured checkpoint folder the
-    DataFrame is returned unchanged and Spark recomputes it.
+    Used where a later step needs the data twice (for instance to discover pivot columns,
+    or to export a report and also return it) and recomputing it would rescan the input.
+    A written table takes one job and is columnar; DataFrame.checkpoint() would run the
+    plan's last stage a second time to write its files. Without a configured checkpoint
+    folder the DataFrame is returned unchanged and Spark recomputes it.
     """
     spark = df.sparkSession
-    if ensure_checkpoint_dir(spark) is None:
+    root = checkpoint_root(spark)
+    if root is None:
         return df
-    return df.checkpoint(eager=True)
+    path = f"{root}/materialized-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
