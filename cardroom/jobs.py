@@ -242,6 +242,11 @@ def player_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.player_first_last_seen(_events(spark, tables_dir))
 
 
+def game_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game id: first and last action time, distinct players and distinct actions."""
+    return activity.game_activity_span(_events(spark, tables_dir))
+
+
 def late_event_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay bands of the delivered event lines, times as wall clock."""
     parsed = feed.as_table_rows(landing_lines.parse_lines(_landing(spark, tables_dir), "event", keep_meta=True))

@@ -146,6 +146,21 @@ def player_first_last_seen(events: DataFrame) -> DataFrame:
     )
 
 
+def game_activity_span(events: DataFrame) -> DataFrame:
+    """Per non-null game_id: first and last action time, distinct players and distinct actions.
+
+    How long games run and how busy they are, from one aggregate whose map-side partial
+    step reduces a busy game before the shuffle. Columns: game_id, first_action,
+    last_action, players, events.
+    """
+    return events.where(F.col("game_id").isNotNull()).groupBy("game_id").agg(
+        F.min("event_time").alias("first_action"),
+        F.max("event_time").alias("last_action"),
+        F.count_distinct("player_id").alias("players"),
+        F.count_distinct("event_id").alias("events"),
+    )
+
+
 # ---------------------------------------------------------------- results stated in SQL (DuckDB)
 # Exact statements of the linked and per-player reports; the estimated counts have none.
 
@@ -192,3 +207,8 @@ def late_event_arrivals_sql(parsed_events_sql: str) -> str:
         f"SELECT event_type, CASE WHEN event_time IS NULL THEN 'unknown' {cases} ELSE '{LATE_BAND}' END AS delay, "
         f"count(*) AS lines, count(DISTINCT event_id) AS events FROM ({parsed_events_sql}) GROUP BY ALL"
     )
+GAME_ACTIVITY_SPAN_SQL = (
+    "SELECT game_id, min(event_time) AS first_action, max(event_time) AS last_action, "
+    "count(DISTINCT player_id) AS players, count(DISTINCT event_id) AS events FROM game_event "
+    "WHERE game_id IS NOT NULL GROUP BY game_id"
+)

@@ -41,6 +41,7 @@ CASES = [
     (jobs.hourly_event_counts, activity.HOURLY_EVENT_COUNTS_SQL),
     (jobs.late_event_arrivals, jobs.LATE_EVENT_ARRIVALS_SQL),
     (jobs.player_first_last_seen, activity.PLAYER_FIRST_LAST_SEEN_SQL),
+    (jobs.game_activity_span, activity.GAME_ACTIVITY_SPAN_SQL),
     (jobs.event_reference_summary, quality.EVENT_REFERENCE_SUMMARY_SQL),
     (jobs.orphan_player_ids, quality.ORPHAN_PLAYER_IDS_SQL),
     (jobs.duplicate_event_ids, quality.DUPLICATE_EVENT_IDS_SQL),
