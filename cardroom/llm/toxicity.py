@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardroom.llm.regression import logistic
 from cardroom.sources.tables import read_table
 
 TRAIN_DOCUMENTS = 20_000
@@ -157,18 +158,6 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.dot(self.fit, self.evidence(text)))))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float, ...]:
-    """Coefficients of a logistic regression by Newton's method, held back slightly towards zero."""
-    beta = np.zeros(x.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + ridge * np.eye(len(beta)), x.T @ (y - p) - ridge * beta)
-        beta += step
-        if abs(step).max() < 1e-6:
-            break
-    return tuple(map(float, beta))
-
-
 def train(docs: DataFrame, labels: DataFrame, train_documents: int = TRAIN_DOCUMENTS) -> ToxicityModel:
     """Learn from at most train_documents labelled documents, taken by the hash of doc_id.
 
@@ -217,7 +206,7 @@ def train(docs: DataFrame, labels: DataFrame, train_documents: int = TRAIN_DOCUM
                                              ["one", "strongest", "marked", "toxic"])
 
     seen = np.array(labelled.mapInArrow(weighed, "one double, strongest double, marked double, toxic double").collect())
-    model.fit = _logistic(seen[:, :3], seen[:, 3])
+    model.fit = logistic(seen[:, :3], seen[:, 3])
     return model
 
 
