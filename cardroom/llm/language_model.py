@@ -29,7 +29,7 @@ from cardroom.storage import materialize
 
 MIN_SHARE = 2e-6  # of all tokens, for a word or a pair to be part of the automaton
 SPELLING_SHARE = 1e-5  # of the distinct words, for a run of letters
-SPELLED = 5  # letters of history and the letter they predict
+SPELLED = 4  # letters of history and the letter they predict
 DISCOUNT = 0.7
 PAIR_DISCOUNT = 1.5
 LEAST_PAIR = 4
@@ -182,10 +182,11 @@ def score_documents(docs: DataFrame, training: Column, min_share: float = MIN_SH
             rows = []
             for row, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 own = [*text.lower().split(), END]
-                scores = [base[w] for w in own if w in base]
+                looked_up = list(map(base.get, own))
+                scores = list(filter(None, looked_up))  # a log-probability is never 0
                 rows.append((row, doc_id, row, False, len(own), len(scores), sum(scores), model.score(own)))
                 if len(scores) < len(own):
-                    for word, n in Counter([w for w in own if w not in base]).items():
+                    for word, n in Counter([w for w, b in zip(own, looked_up) if b is None]).items():
                         hashed = xxh64_intdigest(word, 42)
                         rows.append((row, None, hashed - (hashed >> 63 << 64), True, n, None, None, model.spell(word)))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 8, kinds)],

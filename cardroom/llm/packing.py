@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -32,7 +33,8 @@ from cardroom.storage import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 RANK_GROUP = 100_000
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 1_000_000
+TEXTS_TOGETHER = 64
 
 # White space as the byte-level tokenizer's split pattern sees it. A cut in front of white space
 # that follows a visible character is always a cut between tokens, so a chunk (white space, then
@@ -52,16 +54,17 @@ class ChunkTokenizer:
         self._known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            chunks = _CHUNKS.findall(text)
-            new = list(set(chunks).difference(self._known))
+        for at in range(0, len(texts), TEXTS_TOGETHER):
+            chunked = [_CHUNKS.findall(text) for text in texts[at:at + TEXTS_TOGETHER]]
+            new = set().union(*chunked).difference(self._known)
             if len(self._known) + len(new) > CACHED_CHUNKS:
                 self._known.clear()
-                new = list(set(chunks))
+                new = set().union(*chunked)
             if new:
-                encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self._known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
-            yield b"".join(map(self._known.__getitem__, chunks))
+                encoded = self._tokenizer.encode_batch_fast(list(new), add_special_tokens=False)
+                self._known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
+            for chunks in chunked:
+                yield b"".join(map(self._known.__getitem__, chunks))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cardroom.llm.regression import logistic
 from cardroom.sources.tables import read_table
+from cardroom.storage import materialize
 
 TRAIN_DOCUMENTS = 20_000
 LOOK_ALIKES = {"0": "o", "1": "il", "!": "il", "|": "il", "3": "e", "4": "a", "@": "a", "5": "s", "$": "s",
@@ -122,7 +123,7 @@ def tokens(text: str) -> set[str]:
     """The distinct lower-case tokens of a text; letters set apart by spaces are also joined."""
     words = text.lower().split()
     found = set(words)
-    spaced = "".join(w if len(w) == 1 else " " for w in words) if any(len(w) == 1 for w in found) else ""
+    spaced = "".join([w if len(w) == 1 else " " for w in words])
     found.update(run for run in spaced.split() if len(run) > 3)
     return found
 
@@ -181,8 +182,8 @@ def train(docs: DataFrame, labels: DataFrame, train_documents: int = TRAIN_DOCUM
                 [pa.array([m for m, _ in found], pa.string()), pa.array([t for _, t in found], pa.int32()),
                  pa.array(found.values(), pa.int64())], ["mark", "toxic", "n"])
 
-    counts = labelled.mapInArrow(marked, "mark string, toxic int, n long").groupBy("mark").agg(
-        F.sum(F.col("n") * F.col("toxic")).alias("t"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("c"))
+    counts = materialize(labelled.mapInArrow(marked, "mark string, toxic int, n long").groupBy("mark").agg(
+        F.sum(F.col("n") * F.col("toxic")).alias("t"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("c")))
     totals = counts.where("mark = ''").first()  # every document has the empty mark
     if totals is None:
         return ToxicityModel(restorer, {})
