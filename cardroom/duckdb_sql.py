@@ -26,6 +26,10 @@ def _long(field: str) -> str:
 
 
 def _text(field: str) -> str:
+    return f"CASE WHEN json_type(j, '$.{field}') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY') THEN {_any_text(field)} END"
+
+
+def _any_text(field: str) -> str:
     return f"json_extract_string(j, '$.{field}')"
 
 
@@ -42,10 +46,10 @@ _FIELDS = {
               ("event_type", "text"), ("event_time", "time")],
     "game": [("game_id", "long"), ("location", "text"), ("type", "text"),
              ("started_at", "time"), ("tournament_id", "long")],
-    "player": [("id", "long"), ("last_name", "text"), ("first_name", "text"), ("address", "text"),
-               ("email", "text"), ("phone", "text"), ("description", "text")],
+    "player": [("id", "long"), ("last_name", "any"), ("first_name", "any"), ("address", "any"),
+               ("email", "any"), ("phone", "any"), ("description", "any")],
 }
-_CONVERT = {"long": _long, "text": _text, "time": _time}
+_CONVERT = {"long": _long, "text": _text, "any": _any_text, "time": _time}
 
 
 def parsed_lines_sql(kind: str, meta: bool = False) -> str:

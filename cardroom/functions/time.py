@@ -15,13 +15,13 @@ UNITS = ("month", "year")
 
 
 def parse_bound(value: object) -> dt.datetime:
-    """Turn a range bound into a naive datetime, or raise ValueError before any Spark work.
+    """Turn a range bound into a datetime, or raise ValueError before any Spark work.
 
     Accepts datetime and date objects and strings in yyyy-MM-dd, yyyy-MM-dd HH:mm:ss or
     yyyy-MM-ddTHH:mm:ss layout.
     """
     if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None)
+        return value
     if isinstance(value, dt.date):
         return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, str):
@@ -39,13 +39,16 @@ def bound_literal(value: object, dtype: DataType) -> Column:
 
     Casting the bound, never the column, keeps the comparison pushable into the scan.
     A TIMESTAMP_NTZ column gets a wall-clock literal; a TIMESTAMP column gets the same wall
-    clock read in the session time zone, as the column's own values are.
+    clock read in the session time zone, as the column's own values are. A bound with a zone
+    is that instant; against wall clocks it counts as its UTC time.
     """
     bound = parse_bound(value)
-    text = bound.strftime("%Y-%m-%d %H:%M:%S")
-    if isinstance(dtype, TimestampNTZType):
-        return F.lit(text).cast("timestamp_ntz")
-    return F.lit(text).cast("timestamp")
+    wall_clock = isinstance(dtype, TimestampNTZType)
+    if bound.tzinfo is not None:
+        bound = bound.astimezone(dt.timezone.utc)
+        if wall_clock:
+            bound = bound.replace(tzinfo=None)
+    return F.lit(bound.isoformat(" ")).cast("timestamp_ntz" if wall_clock else "timestamp")
 
 
 def month_name(ts: Column | str) -> Column:

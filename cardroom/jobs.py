@@ -324,10 +324,11 @@ def upsert_events_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Lines that cannot be merged (no event id after parsing) are set aside in a folder beside it.
     """
-    landing = _landing(spark, tables_dir)
-    merged = _write_new_table(spark, feed.upsert_events_from_feed(_events(spark, tables_dir), landing),
+    parsed = materialize(feed.parsed_feed(_landing(spark, tables_dir)))  # the lines are parsed once for both
+    merged = _write_new_table(spark, feed.merge_feed(_events(spark, tables_dir), parsed.where("event_id IS NOT NULL")),
                               "game-event-merged")
-    write_table(feed.unmergeable_lines(landing), fresh_dir(spark, "game-event-unmerged"))
+    unmerged = parsed.where("event_id IS NULL").select("file_name", "line_no", "received_at", "line")
+    write_table(unmerged, fresh_dir(spark, "game-event-unmerged"))
     return merged
 
 

@@ -32,6 +32,12 @@ def feed_events(landing: DataFrame) -> DataFrame:
     return as_table_rows(rows).where(F.col("event_id").isNotNull())
 
 
+def parsed_feed(landing: DataFrame) -> DataFrame:
+    """Every event line as a typed row with its delivery, and its text where it has no event id."""
+    rows = as_table_rows(parse_lines(landing, "event", keep_meta=True, keep_line=True))
+    return rows.withColumn("line", F.when(F.col("event_id").isNull(), F.col("line")))
+
+
 def unmergeable_lines(landing: DataFrame) -> DataFrame:
     """Non-blank event lines that cannot be merged: no event id after permissive parsing."""
     rows = lines_of_kind(landing, "event").where(~is_blank("line"))

@@ -59,7 +59,7 @@ def top_players_per_event_type(events: DataFrame) -> DataFrame:
     return top_with_ties(counts, "num_events", within="event_type")
 
 
-def _named_leaders(events: DataFrame, players: DataFrame, event_type: str, broadcast_leaders: bool = False) -> DataFrame:
+def _named_leaders(events: DataFrame, players: DataFrame, event_type: str) -> DataFrame:
     """Leaders with their action-row counts, joined to every player row with their id.
 
     The leaders are picked before the join, so a leader without a player row vanishes and
@@ -68,8 +68,6 @@ def _named_leaders(events: DataFrame, players: DataFrame, event_type: str, broad
     matching = equal_to(events, "event_type", event_type)
     counts = distinct_counts_with_rows(matching, "player_id", "event_id", "num_events", "action_rows")
     leaders = top_with_ties(counts, "num_events")
-    if broadcast_leaders:
-        leaders = F.broadcast(leaders)
     # Null-safe equality against non-null player ids matches exactly the equal non-null ids,
     # but, unlike plain equality, lets the optimizer infer no not-null filter on player_id.
     # Such a filter would be pushed below the count on this branch only, so the maximum's
@@ -88,7 +86,6 @@ def top_players(
     players: DataFrame,
     event_type: str = DEFAULT_EVENT_TYPE,
     per_event: bool = True,
-    broadcast_leaders: bool = False,
 ) -> DataFrame:
     """Names of the players tied for the most distinct actions of `event_type`.
 
@@ -103,10 +100,9 @@ def top_players(
     whose hot key would be the busiest player).
 
     The leaders meet the players in a join that adaptive execution broadcasts when the
-    leaders turn out small at run time; broadcast_leaders forces that, for callers who know
-    the leaders are few (ties can make them as many as the players).
+    leaders turn out small at run time (ties can make them as many as the players).
     """
-    named = _named_leaders(events, players, event_type, broadcast_leaders)
+    named = _named_leaders(events, players, event_type)
     if per_event:
         return repeat_rows(named, "action_rows")
     return named.drop("action_rows")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 STAMP = "%Y-%m-%d_%H-%M"
 # Second precision, no zone: the layout every JSON-lines input and output uses.
@@ -28,7 +29,7 @@ def stamped_path(path: str, name: str = "export", run_time: dt.datetime | None =
         return f"{path}{stamp}_{name}"
     head, _, last = path.rpartition("/")
     if not head:
-        return f"{stamp}_{last}"
+        return f"{path[:-len(last)]}{stamp}_{last}"
     if head.endswith(":/"):
         # A bare bucket such as s3a://bucket: the stamped folder goes inside it.
         return f"{path}/{stamp}_{name}"
@@ -86,14 +87,16 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def read_csv_report(spark, folder: str) -> DataFrame:
-    """Read every CSV part of an exported folder by its header, all columns as text.
+def read_csv_report(spark, folder: str, schema: StructType | None = None, **options) -> DataFrame:
+    """Read every CSV part of an exported folder by its header, all columns as text by default.
 
     An unquoted empty field (how null is written) reads back as null, and a quoted empty
     field (how the empty string is written) reads back as the empty string: the reader's
-    null marker is set to a character that never appears in a report.
+    null marker is set to a character that never appears in a report. Line breaks inside
+    quoted values are kept. `schema` types the columns; `options` pass to the reader.
     """
-    return spark.read.option("header", True).option("nullValue", "\u0000").csv(folder)
+    reader = spark.read.options(header=True, nullValue="\u0000", multiLine=True, **options)
+    return (reader.schema(schema) if schema else reader).csv(folder)
 
 
 def write_bucketed_table(df: DataFrame, table: str, key: str, buckets: int, mode: str = "errorifexists") -> str:

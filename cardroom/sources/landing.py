@@ -6,27 +6,31 @@ Spark's permissive JSON reader, in the JVM and in one pass:
 
 * a blank line (empty or white space only) gives no row;
 * a line that is not one JSON object gives a row of nulls;
-* a field of the wrong JSON type is null on its own, the rest of the row is kept, except
-  that a number given for a text field keeps its text;
-* times accept 'yyyy-MM-dd HH:mm:ss' and the ISO form with 'T', read as UTC wall-clock
-  time, and a JSON integer counts seconds since 1970-01-01 00:00:00 UTC.
+* a field of the wrong JSON type is null on its own and the rest of the row is kept; a number
+  given for a text field keeps its text, and in player lines so does any other JSON value;
+* times accept a date (midnight) and 'yyyy-MM-dd HH:mm:ss', also with 'T' and with fractions of a
+  second, as UTC; after the 'T' form a zone offset is applied. A JSON integer counts seconds
+  since 1970-01-01 00:00:00 UTC.
 
 A line "loses information" when it is not a JSON object, or when a field whose JSON value
-was present and not null comes out null; a second reading with every field as text shows
-which values were present.
+was present and not null comes out null. Fields are read as variants, which keep the type of
+their JSON value, so one reading of a line serves both.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType, TimestampType, VariantType
+from pyspark.sql.window import Window
 
 from cardroom.functions.text import file_kind, is_blank
 from cardroom.duckdb_sql import bad_lines_sql, file_stats_sql, parsed_lines_sql
 from cardroom.schemas import BY_KIND
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END = "__end"
+NUMBERS = r"^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
 META = ("file_name", "line_no", "received_at")
 
 
@@ -36,70 +40,73 @@ def _kind_of(kind: str) -> StructType:
     return BY_KIND[kind]
 
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-
-
 def _col(line: Column | str) -> Column:
     return F.col(line) if isinstance(line, str) else line
 
 
 def _values(line: Column | str, schema: StructType) -> Column:
-    """The line read as the elements of a JSON array: '[' + line + ']' under array<schema>.
+    """The line and an end mark read as a JSON array: '[' + line + ',{"__end":1}]'.
 
     Spark's JSON reader stops after the first value of a text, so a line such as
-    '{"a": 1} xyz' or '{"a": 1}{"b": 2}' would pass for one object if read on its own.
-    Wrapped in brackets, such a line is an invalid array (null), a line holding one object
-    is an array of one struct, and mistyped fields inside it are null on their own.
+    '{"a": 1} xyz' or '{"a": 1}] xyz' would pass for one object if read on its own. Here only a
+    line that holds exactly one object gives an array of two with the mark in the second.
     """
-    return F.from_json(F.concat(F.lit("["), _col(line), F.lit("]")), ArrayType(schema), PARSE_OPTIONS)
+    fields = [StructField(f.name, VariantType()) for f in schema.fields]
+    marked = F.concat(F.lit("["), _col(line), F.lit(f',{{"{END}":1}}]'))
+    return F.from_json(marked, ArrayType(StructType([*fields, StructField(END, IntegerType())])), PARSE_OPTIONS)
 
 
 def _single(values: Column) -> Column:
-    """The parsed array holds exactly one object: the line was exactly one JSON object."""
-    return F.coalesce((F.size(values) == F.lit(1)) & F.get(values, 0).isNotNull(), F.lit(False))
-
-
-# Microseconds since the epoch of the first and last instants a time may hold:
-# 0001-01-01 00:00:00 and 9999-12-31 23:59:59.999999 UTC.
-FIRST_MICROS = -62135596800000000
-LAST_MICROS = 253402300799999999
-
-
-def _guarded(row: Column, schema: StructType) -> Column:
-    """The parsed row with times outside years 1 to 9999 set to null.
-
-    Spark turns a JSON integer time into microseconds without an overflow check, so a huge
-    number of seconds would otherwise come out as some unrelated time.
-    """
-    fields = []
-    for field in schema.fields:
-        value = row.getField(field.name)
-        if isinstance(field.dataType, TimestampType):
-            value = F.when(F.unix_micros(value).between(F.lit(FIRST_MICROS), F.lit(LAST_MICROS)), value)
-        fields.append(value.alias(field.name))
-    return F.struct(*fields)
-
-
-def _null_row(schema: StructType) -> Column:
-    return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def _typed_row(values: Column, schema: StructType) -> Column:
-    return F.when(_single(values), _guarded(F.get(values, 0), schema)).otherwise(_null_row(schema))
-
-
-def _lost(typed: Column, raw: Column, schema: StructType) -> Column:
-    lost = F.lit(False)
-    parsed_row = _guarded(F.get(typed, 0), schema)
-    for field in schema.fields:
-        lost = lost | (F.get(raw, 0).getField(field.name).isNotNull() & parsed_row.getField(field.name).isNull())
-    return ~_single(typed) | F.coalesce(lost, F.lit(False))
-
-
-def _both(line: Column | str, schema: StructType) -> Column:
-    """A one-element array holding the typed and the all-text reading of the line."""
-    return F.array(F.struct(_values(line, schema).alias("t"), _values(line, _as_text(schema)).alias("r")))
+    """The line was exactly one JSON object."""
+    first, second = F.get(values, 0), F.get(values, 1)
+    return F.coalesce((F.size(values) == 2) & first.isNotNull() & first[END].isNull() & (second[END] == 1), F.lit(False))
+
+
+# Seconds since the epoch of the first and last instants a time may hold, in years 1 to 9999.
+FIRST_SECOND = -62135596800
+LAST_SECOND = 253402300799
+_DATE = r"\d{4}-\d\d-\d\d"
+_CLOCK = r"\d\d:\d\d:\d\d(\.\d{1,9})?"
+
+
+def _time(text: Column, seconds: Column) -> Column:
+    """A time from its text or from whole seconds; null for any other layout or an impossible date."""
+    zoned = F.when(text.rlike(f"^{_DATE}$"), F.concat(text, F.lit("T00:00:00Z"))).when(
+        text.rlike(f"^{_DATE}[ T]{_CLOCK}$"), F.concat(text, F.lit("Z"))).when(
+        text.rlike(f"^{_DATE}T{_CLOCK}(Z|[+-]\\d\\d:\\d\\d)$"), text)
+    return F.coalesce(zoned.try_cast("timestamp"),
+                      F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds)))
+
+
+def _field(value: Column, field: StructField, line: Column, any_text: bool) -> Column:
+    """A field's value under the schema, from the variant it was read as."""
+    kind = F.schema_of_variant(value)
+    text = F.try_variant_get(value, "$", "string")
+    whole = F.when(kind == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    if isinstance(field.dataType, LongType):
+        return whole
+    if isinstance(field.dataType, TimestampType):
+        return _time(F.when(kind == "STRING", text), whole)
+    # The variant drops trailing zeros of a fraction, so its text is taken from the line.
+    written = F.regexp_extract(line, rf'"{field.name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    number = F.when(kind == "BIGINT", text).otherwise(F.when(written != "", written).otherwise(text))
+    other = F.when(kind != "VOID", text) if any_text else F.lit(None).cast("string")
+    return F.when(kind == "STRING", text).when(kind.rlike(NUMBERS), number).otherwise(other)
+
+
+def _typed_row(values: Column, schema: StructType, line: Column | str) -> Column:
+    """The schema's fields; all null when the line is not one JSON object."""
+    whole, row = _single(values), F.get(values, 0)
+    any_text = schema == BY_KIND["player"]
+    return F.struct(*[F.when(whole, _field(row[f.name], f, _col(line), any_text)).alias(f.name) for f in schema.fields])
+
+
+def _lost(values: Column, typed: Column, schema: StructType) -> Column:
+    row, lost = F.get(values, 0), ~_single(values)
+    for f in schema.fields:
+        present = F.coalesce(F.schema_of_variant(row[f.name]) != "VOID", F.lit(False))
+        lost = lost | (present & typed[f.name].isNull())
+    return lost
 
 
 # Each parse below appears once in its expression and is bound to a lambda variable, so
@@ -110,13 +117,12 @@ def parsed(line: Column | str, kind: str) -> Column:
     """The line parsed under the kind's schema, as a struct; all fields null when the line is
     not exactly one JSON object."""
     schema = _kind_of(kind)
-    return F.element_at(F.transform(F.array(_values(line, schema)), lambda v: _typed_row(v, schema)), 1)
+    return F.element_at(F.transform(F.array(_values(line, schema)), lambda v: _typed_row(v, schema, line)), 1)
 
 
 def is_object(line: Column | str) -> Column:
     """True when the whole line is exactly one JSON object (outer white space allowed, any keys)."""
-    any_object = StructType([StructField("__any", StringType(), True)])
-    return F.exists(F.array(_values(line, any_object)), _single)
+    return F.exists(F.array(_values(line, StructType())), _single)
 
 
 def not_an_object(line: Column | str) -> Column:
@@ -128,11 +134,10 @@ def lossy(line: Column | str, kind: str) -> Column:
     """True when reading the line under the kind's schema loses information.
 
     It does when the line is not one JSON object, or when a field whose JSON value is present
-    and not null comes out null (a wrong type, an unreadable time). The raw values come from
-    a second reading with every field as text, which keeps any present value's text.
+    and not null comes out null (a wrong type, an unreadable time).
     """
     schema = _kind_of(kind)
-    return F.exists(_both(line, schema), lambda p: _lost(p.getField("t"), p.getField("r"), schema))
+    return F.exists(F.array(_values(line, schema)), lambda v: _lost(v, _typed_row(v, schema, line), schema))
 
 
 def lines_of_kind(landing: DataFrame, kind: str) -> DataFrame:
@@ -155,15 +160,14 @@ def parse_lines(landing: DataFrame, kind: str, keep_meta: bool = False, keep_fla
     meta = [F.col(c) for c in META] if keep_meta else []
     if keep_line:
         meta.append(F.col("line"))
-    if keep_flag:
-        def row(p: Column) -> Column:
-            typed = _typed_row(p.getField("t"), schema)
-            return F.struct(*[typed.getField(f.name).alias(f.name) for f in schema.fields],
-                            _lost(p.getField("t"), p.getField("r"), schema).alias("lossy"))
-
-        values = F.transform(_both("line", schema), row)
-    else:
-        values = F.transform(F.array(_values("line", schema)), lambda v: _typed_row(v, schema))
+    def row(v: Column) -> Column:
+        typed = _typed_row(v, schema, "line")
+        if not keep_flag:
+            return typed
+        fields = [typed[f.name].alias(f.name) for f in schema.fields]
+        return F.struct(*fields, _lost(v, typed, schema).alias("lossy"))
+
+    values = F.transform(F.array(_values("line", schema)), row)
     return rows.select(*meta, F.inline(values))
 
 
@@ -219,11 +223,9 @@ def copies_of_earlier_files(fingerprints: DataFrame) -> DataFrame:
     """From per-file fingerprints: each file whose content equals an earlier file's, with the
     earliest such file by (received_at, file_name). Columns: file_name, original."""
     content = ["lines", "h1", "h2"]
-    originals = fingerprints.groupBy(*content).agg(
-        F.min(F.struct("received_at", "file_name")).getField("file_name").alias("original")
-    )
+    first = F.min(F.struct("received_at", "file_name")).over(Window.partitionBy(*content))
     return (
-        fingerprints.join(originals, content, "inner")
+        fingerprints.withColumn("original", first.getField("file_name"))
         .where(F.col("file_name") != F.col("original"))
         .select("file_name", "original")
     )

@@ -25,16 +25,13 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate data.
+    """The shared folder for intermediate data; an error when the session names none.
 
-    When the session names none, the checkpoint folder is set to ``checkpoints`` under the
-    session's warehouse folder, the place the session already keeps managed tables.
+    There is no fallback, since a folder that the library picked could lie on one machine.
     """
     root = checkpoint_root(spark)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     return root
 
 
@@ -49,13 +46,9 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where a later step needs the data twice (for instance to discover pivot columns,
     or to export a report and also return it) and recomputing it would rescan the input.
     A written table takes one job and is columnar; DataFrame.checkpoint() would run the
-    plan's last stage a second time to write its files. Without a configured checkpoint
-    folder the DataFrame is returned unchanged and Spark recomputes it.
+    plan's last stage a second time to write its files.
     """
     spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if root is None:
-        return df
-    path = f"{root}/materialized-{uuid.uuid4().hex}"
+    path = fresh_dir(spark, "materialized")
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -5,7 +5,6 @@ from cardroom.streaming.feeds import (
     landing_stream,
     read_appended,
     read_latest_rows,
-    read_latest_snapshot,
     redelivered_from_fingerprints,
     start_dedup_events,
     start_file_fingerprints,
@@ -23,7 +22,6 @@ __all__ = [
     "landing_stream",
     "read_appended",
     "read_latest_rows",
-    "read_latest_snapshot",
     "redelivered_from_fingerprints",
     "start_dedup_events",
     "start_file_fingerprints",

@@ -1,16 +1,13 @@
-"""Stream runs over the landing table.
+"""Stream jobs over a folder of tables: the landing table is read as a stream until it is drained.
 
-The landing table is one Parquet file, while a file stream needs files arriving in a
-folder. Each run therefore first lays the table out as arrivals: one file per calendar year
-of received_at, written in received_at order under a new folder. The library's stream job
-then reads that folder one file per micro-batch until it is drained, and the result is read
-back from the job's output.
+Each job starts one of the streams in `feeds` on the files of the landing table, writes its
+output and checkpoint under a new folder on shared storage, and returns what readers of the
+output see.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardroom.duckdb_sql import top_with_ties_sql
 from cardroom.sources import landing as landing_lines
@@ -21,20 +18,9 @@ from cardroom.streaming import feeds
 DRAIN = {"availableNow": True}
 
 
-def stage_arrivals(spark: SparkSession, tables_dir: str) -> str:
-    """Write the landing lines as one file per received year, oldest first; returns a glob."""
-    landing = read_table(spark, tables_dir, "landing_line")
-    years = sorted(r[0] for r in landing.select(F.year("received_at")).distinct().collect())
-    base = fresh_dir(spark, "landing-arrivals")
-    for i, year in enumerate(years):
-        landing.where(F.year("received_at") == F.lit(year)).coalesce(1).write.parquet(f"{base}/{i:04d}")
-    return f"{base}/*"
-
-
-def _run(spark: SparkSession, tables_dir: str, label: str):
-    source = stage_arrivals(spark, tables_dir)
-    out = fresh_dir(spark, label)
-    return feeds.landing_stream(spark, source, max_files_per_trigger=1), out
+def _run(spark: SparkSession, tables_dir: str, label: str) -> tuple[DataFrame, str]:
+    source = f"{tables_dir.rstrip('/')}/landing_line*.parquet"
+    return feeds.landing_stream(spark, source), fresh_dir(spark, label)
 
 
 def stream_ingest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +38,8 @@ def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_upsert_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream, out = _run(spark, tables_dir, "stream-upsert")
     feeds.start_upsert_events(stream, f"{out}/changes", f"{out}/checkpoint", DRAIN).awaitTermination()
-    return feeds.upserted_actions(spark, read_table(spark, tables_dir, "game_event"), f"{out}/changes")
+    actions = read_table(spark, tables_dir, "game_event")
+    return spark.read.parquet(feeds.compact_upserts(spark, actions, f"{out}/changes", f"{out}/merged"))
 
 
 def stream_monthly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,6 +68,7 @@ def stream_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_windowed_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream, out = _run(spark, tables_dir, "stream-windows")
+    feeds.start_future_actions(stream, f"{out}/future", f"{out}/future-checkpoint", trigger=DRAIN).awaitTermination()
     feeds.start_windowed_event_counts(stream, f"{out}/windows", f"{out}/checkpoint", "2 hours", "1 hour",
                                       DRAIN).awaitTermination()
     return spark.read.parquet(f"{out}/windows")

@@ -205,3 +205,30 @@ def test_integer_times_out_of_range_read_as_null(spark):
         "event_id", F.col("event_time").cast("string").alias("t"), "lossy").collect()
     assert [tuple(r) for r in rows] == [
         (1, None, True), (2, None, True), (3, "9999-12-31 23:59:59", False), (4, None, True)]
+
+
+@pytest.mark.parametrize("line, expected, lossy", [  # made-up lines, each with one thing odd
+    ('{"event_type": true}', (None, None, None), True),
+    ('{"event_type": {"a": 1}}', (None, None, None), True),
+    ('{"event_type": 1.50}', (None, "1.50", None), False),
+    ('{"event_time": "10:00:00"}', (None, None, None), True),
+    ('{"event_time": "2021"}', (None, None, None), True),
+    ('{"event_time": "2021-02-30"}', (None, None, None), True),
+    ('{"event_time": "2021-03-01"}', (None, None, "2021-03-01 00:00:00"), False),
+    ('{"event_time": "2021-03-01T10:00:00+02:00"}', (None, None, "2021-03-01 08:00:00"), False),
+    ('{"event_time": 1623283200000000}', (None, None, None), True),
+    ("{'event_id': 3}", (None, None, None), True),
+    ('{"event_id": NaN}', (None, None, None), True),
+    ('{"event_id": 5}] junk', (None, None, None), True),
+    ('{"event_id": 5}{"event_id": 6}', (None, None, None), True),
+    (' {"event_id": 5, "event_type": null} ', (5, None, None), False),
+])
+def test_odd_event_lines(spark, line, expected, lossy):
+    rows = spark.createDataFrame([("landing/2021-03-02/event_a.json", 1, line)], "file_name string, line_no long, line string")
+    rows = rows.withColumn("received_at", F.lit("2021-03-02").cast("timestamp_ntz"))
+    row = landing.parse_lines(rows, "event", keep_flag=True).select(
+        "event_id", "event_type", F.col("event_time").cast("string"), "lossy").first()
+    assert tuple(row) == (*expected, lossy)
+    assert landing.bad_lines(rows).count() == lossy
+    whole = line.startswith("{\"") and not line.endswith(("junk", "6}", "NaN}")) or line.startswith(" ")
+    assert landing.file_stats(rows).first()["malformed"] == (not whole)

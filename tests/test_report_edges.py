@@ -182,10 +182,3 @@ def test_players_per_event_type(tables):
     assert bag(reports.top_players_per_event_type(events)) == collections.Counter(
         {("CALL", 1, 2): 1, ("CALL", 2, 2): 1, ("FOLD", 9, 2): 1, ("RAISE", 3, 0): 1}
     )
-
-
-def test_forced_broadcast_of_leaders_gives_the_same_rows(tables):
-    events, _, players = tables
-    forced = reports.top_players(events, players, "CALL", per_event=False, broadcast_leaders=True)
-    assert bag(forced) == bag(reports.top_players(events, players, "CALL", per_event=False))
-    assert "BroadcastHashJoin" in forced._jdf.queryExecution().executedPlan().toString()

@@ -94,3 +94,10 @@ def test_json_lines_round_trip(spark, tmp_path):
         write_json_lines(df, path)
     write_json_lines(df.limit(1), path, mode="overwrite")
     assert read_events(spark, path).count() == 1
+
+
+def test_csv_keeps_line_breaks_and_the_root_slash(spark, tmp_path):
+    rows = [("a\nb",), ("c\r\nd",)]
+    folder = write_csv(spark.createDataFrame(rows, "x string"), f"{tmp_path}/r")
+    assert sorted(map(tuple, read_csv_report(spark, folder).collect())) == rows
+    assert stamped_path("/x").startswith("/") and stamped_path("/x").endswith("_x")

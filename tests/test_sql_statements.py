@@ -73,7 +73,9 @@ def test_job_equals_its_sql_statement(spark, sf001, duck001, job, sql):
 
 ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 # Wide tables list the bucket columns of the sf0.01 tables, so they are left out here.
-ODD_CASES = [(job, sql) for job, sql in CASES if "month" not in job.__name__ and "year" not in job.__name__]
+LONG = {"monthly_event_counts", "top_locations_by_year", "location_type_stats_by_year"}
+ODD_CASES = [(job, sql) for job, sql in CASES
+             if job.__name__ in LONG or ("month" not in job.__name__ and "year" not in job.__name__)]
 
 
 @pytest.mark.skipif(not os.path.isdir(ODD), reason="no folder of tables with odd rows")
