@@ -17,9 +17,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import repeat
 from math import log10
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +37,9 @@ PAIR_DISCOUNT = 1.5
 LEAST_PAIR = 4
 SMOOTHING = 0.1
 FLUSH_ENTRIES = 1_000_000
-CACHED_WORDS = 400_000
+SPELLED_TOGETHER = 500_000
 END = b"\n"  # no word holds white space
+LENGTH_AT = 8 * (SPELLED + 1)  # the bit of a run of letters from which its length stands
 
 
 def _counted(docs: DataFrame, name: str, count) -> DataFrame:
@@ -59,19 +62,97 @@ def _counted(docs: DataFrame, name: str, count) -> DataFrame:
     return partial.groupBy(name).agg(F.sum("n").alias("n"))
 
 
+def _letter_runs(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each letter of the words, their ends included, together with 0 to SPELLED letters before it.
+
+    A run is a number: its bytes, and above these its length. With the runs comes which of them
+    lie within one word, whose start counts as a letter.
+    """
+    text = np.frombuffer(b"\0" * SPELLED + END + END.join(words) + END, "u1").astype("i8")
+    position = np.arange(len(text))
+    start = np.maximum.accumulate(np.where(text == END[0], position, 0))
+    before = position[SPELLED + 1:] - start[SPELLED:-1]
+    runs = np.zeros(len(before), "i8")
+    for history in range(SPELLED + 1):
+        first = SPELLED + 1 - history
+        runs = runs | text[first:first + len(before)] << 8 * history
+        yield runs + (history + 1 << LENGTH_AT), before >= history
+
+
 def _spellings(words: DataFrame, common: int) -> DataFrame:
-    """gram, n: runs of up to SPELLED + 1 bytes in the distinct words too rare for the automaton."""
+    """run, n: how often each run of letters occurs in the distinct words too rare for the automaton."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: Counter[bytes] = Counter()
-            for word in batch.column(0).to_pylist():
-                spelled = END + word + END
-                for end in range(2, len(spelled) + 1):
-                    for start in range(max(0, end - SPELLED - 1), end):
-                        found[spelled[start:end]] += 1
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["gram", "n"])
+            if batch.num_rows:
+                found = [np.unique(runs[whole], return_counts=True) for runs, whole in _letter_runs(batch.column(0).to_pylist())]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], ["run", "n"])
+
+    return words.where(F.col("n") < common).select("word").mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+
+
+def _history(runs: np.ndarray) -> np.ndarray:
+    """The runs without their last letter."""
+    length = runs >> LENGTH_AT
+    return (runs & (1 << LENGTH_AT) - 1) >> 8 | length - 1 << LENGTH_AT
+
+
+def _shorter(runs: np.ndarray) -> np.ndarray:
+    """The runs without their first letter."""
+    length = (runs >> LENGTH_AT) - 1
+    return runs & (1 << 8 * length) - 1 | length << LENGTH_AT
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: float) -> np.ndarray:
+    if not len(keys):
+        return np.full(len(wanted), otherwise)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], otherwise)
+
+
+class Speller:
+    """An automaton over letters whose states are the last letters read, up to SPELLED of them.
 
-    return words.where(F.col("n") < common).select("word").mapInArrow(run, "gram binary, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    Counts are discounted; what that sets aside is the weight of a state's failure arc to the one
+    with a letter less, and without any letter all bytes have even odds.
+    """
+
+    def __init__(self, counts: dict[int, int]):
+        self._runs = np.array(sorted(counts), "i8")
+        n = np.array([counts[run] for run in self._runs.tolist()], "f8")
+        self._states, at = np.unique(_history(self._runs), return_inverse=True)
+        total = np.bincount(at, n, len(self._states))
+        left = DISCOUNT * np.bincount(at, minlength=len(self._states)) / total
+        share, length = (n - DISCOUNT) / total[at], self._runs >> LENGTH_AT
+        for letters in range(1, SPELLED + 2):  # sorted by length, so shorter runs are done first
+            own = length == letters
+            below = _look_up(self._runs, share, _shorter(self._runs[own]), 1 / 256) if letters > 1 else 1 / 256
+            share[own] += left[at[own]] * below
+        self._arcs, self._failure = np.log10(share), np.log10(left)
+
+    def _letters(self, runs: np.ndarray) -> np.ndarray:
+        """log10 probability of the last letter of each run after the others."""
+        total, open_runs = np.zeros(len(runs)), np.arange(len(runs))
+        while len(open_runs):
+            arc = _look_up(self._runs, self._arcs, runs, np.nan)
+            failed = np.isnan(arc)
+            total[open_runs[~failed]] += arc[~failed]
+            open_runs, runs = open_runs[failed], runs[failed]
+            total[open_runs] += _look_up(self._states, self._failure, _history(runs), 0.0)
+            single = runs >> LENGTH_AT == 1
+            total[open_runs[single]] -= log10(256)
+            open_runs, runs = open_runs[~single], _shorter(runs[~single])
+        return total
+
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        """log10 probability of each word, its end included."""
+        if not words:
+            return np.zeros(0)
+        longest = np.zeros(0, "i8")
+        for runs, whole in _letter_runs(words):
+            longest = np.where(whole, runs, longest) if len(longest) else runs
+        distinct, at = np.unique(longest, return_inverse=True)
+        ends = np.cumsum([len(word) + 1 for word in words])
+        return np.add.reduceat(self._letters(distinct)[at], np.concatenate(([0], ends[:-1])))
 
 
 @dataclass
@@ -81,27 +162,7 @@ class Automaton:
     words: dict[bytes, float]
     arcs: dict[tuple[bytes, bytes], float]
     failure: dict[bytes, float]
-    letters: dict[bytes, float]
-    letter_failure: dict[bytes, float]
-    _spelled: dict[bytes, float] = field(default_factory=dict)
-
-    def spell(self, word: bytes) -> float:
-        """log10 probability of a word letter by letter, its end included."""
-        total = self._spelled.get(word)
-        if total is not None:
-            return total
-        total, state = 0.0, END
-        for at in range(len(word) + 1):
-            letter = word[at:at + 1] or END
-            while (arc := self.letters.get(state + letter)) is None and state:
-                total += self.letter_failure.get(state, 0.0)
-                state = state[1:]
-            total += self.letter_failure.get(state, 0.0) - log10(256) if arc is None else arc
-            state = (state + letter)[-SPELLED:]
-        if len(self._spelled) >= CACHED_WORDS:
-            self._spelled.clear()
-        self._spelled[word] = total
-        return total
+    spell: Speller
 
     def score(self, words: list[bytes]) -> float:
         """log10 probability of a text, but for what its words outside the automaton are worth alone."""
@@ -113,21 +174,6 @@ class Automaton:
         return total
 
 
-def _letter_arcs(counts: dict[bytes, int]) -> tuple[dict[bytes, float], dict[bytes, float]]:
-    """Absolute discounting, interpolated with the next shorter history, down to even odds."""
-    totals: Counter[bytes] = Counter()
-    kinds: Counter[bytes] = Counter()
-    for gram, n in counts.items():
-        totals[gram[:-1]] += n
-        kinds[gram[:-1]] += 1
-    left = {state: DISCOUNT * kinds[state] / totals[state] for state in totals}
-    probability: dict[bytes, float] = {}
-    for gram in sorted(counts, key=len):
-        shorter = probability.get(gram[1:], 1 / 256) if len(gram) > 1 else 1 / 256
-        probability[gram] = (counts[gram] - DISCOUNT) / totals[gram[:-1]] + left[gram[:-1]] * shorter
-    return {g: log10(p) for g, p in probability.items()}, {s: log10(w) for s, w in left.items()}
-
-
 def train(counts: DataFrame, docs: DataFrame, total: int, distinct: int,
           min_share: float = MIN_SHARE) -> tuple[Automaton, dict[bytes, int]]:
     """The automaton of a corpus of `total` tokens, and the counts of its words.
@@ -142,7 +188,7 @@ def train(counts: DataFrame, docs: DataFrame, total: int, distinct: int,
         found.update([a + b" " + b for a, b in zip([END, *text], text) if a in words and b in words])
 
     seen = {bytes(r["pair"]): r["n"] for r in _counted(docs, "pair", pairs).where(F.col("n") >= max(LEAST_PAIR, common)).collect()}
-    spelled = {bytes(r["gram"]): r["n"] for r in _spellings(counts, common).where(
+    spelled = {r["run"]: r["n"] for r in _spellings(counts, common).where(
         F.col("n") >= max(1, int(distinct * SPELLING_SHARE))).collect()}
 
     alone = {w: (n - DISCOUNT) / (total + DISCOUNT) for w, n in words.items()}
@@ -155,7 +201,7 @@ def train(counts: DataFrame, docs: DataFrame, total: int, distinct: int,
     failure = {state: 1 - share for state, share in kept.items()}
     arcs = {(s, w): log10(p + failure[s] * alone[w]) for (s, w), p in followed.items()}
     return Automaton({w: log10(p) for w, p in alone.items()}, arcs, {s: log10(p) for s, p in failure.items()},
-                     *_letter_arcs(spelled)), words
+                     Speller(spelled)), words
 
 
 def score_documents(docs: DataFrame, training: Column, min_share: float = MIN_SHARE) -> DataFrame:
@@ -173,24 +219,44 @@ def score_documents(docs: DataFrame, training: Column, min_share: float = MIN_SH
     below = log10(total + SMOOTHING * (distinct + 1)) if total else log10(SMOOTHING)
     base = {w: log10(n + SMOOTHING) - below for w, n in words.items()}
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each document its own sums, then how often it has each word outside the automaton."""
+    def looked_up_words(rows: list[int], rare: list[dict[bytes, int]]) -> pa.RecordBatch:
+        """A row for each word of a document outside the automaton; every distinct word is spelled once."""
         from xxhash import xxh64_intdigest
 
+        words = list(set().union(*rare))
+        number = dict(zip(words, range(len(words))))
+        at = np.fromiter((number[word] for own in rare for word in own), "i8")
+        hashes = np.fromiter(map(xxh64_intdigest, words, repeat(42)), "u8", len(words)).view("i8")
+        n = np.fromiter((n for own in rare for n in own.values()), "i8")
+        return batch_of(np.repeat(np.array(rows, "i8"), [len(own) for own in rare]), None, hashes[at],
+                        np.ones(len(at), "?"), n, None, None, model.spell(words)[at])
+
+    def batch_of(*columns) -> pa.RecordBatch:
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        size = len(columns[0])
+        return pa.RecordBatch.from_arrays([pa.nulls(size, k) if c is None else pa.array(c, k) for c, k in zip(columns, kinds)],
+                                          ["row", "doc_id", "word", "rare", "n", "known", "base", "score"])
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each document its own sums, then how often it has each word outside the automaton."""
         for batch in batches:
-            rows = []
+            sums, rows, rare, waiting = [], [], [], 0
             for row, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 own = [*text.lower().split(), END]
                 looked_up = list(map(base.get, own))
                 scores = list(filter(None, looked_up))  # a log-probability is never 0
-                rows.append((row, doc_id, row, False, len(own), len(scores), sum(scores), model.score(own)))
+                sums.append((row, doc_id, row, False, len(own), len(scores), sum(scores), model.score(own)))
                 if len(scores) < len(own):
-                    for word, n in Counter([w for w, b in zip(own, looked_up) if b is None]).items():
-                        hashed = xxh64_intdigest(word, 42)
-                        rows.append((row, None, hashed - (hashed >> 63 << 64), True, n, None, None, model.spell(word)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 8, kinds)],
-                                             ["row", "doc_id", "word", "rare", "n", "known", "base", "score"])
+                    rows.append(row)
+                    rare.append(Counter([w for w, b in zip(own, looked_up) if b is None]))
+                    waiting += len(rare[-1])
+                    if waiting > SPELLED_TOGETHER:
+                        yield looked_up_words(rows, rare)
+                        rows, rare, waiting = [], [], 0
+            if rare:
+                yield looked_up_words(rows, rare)
+            if sums:
+                yield batch_of(*zip(*sums))
 
     texts = docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary"))
     parts = texts.mapInArrow(
