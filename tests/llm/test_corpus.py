@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from cardroom.llm import (contamination, language_model, licenses, minhash, packing, quality, sharding, simhash,
@@ -167,6 +168,22 @@ def test_language_model_beats_unigrams_on_held_out_text(spark):
     assert len(rows) == 201 and sum(r["score"] for r in held) > 0.5 * sum(r["base_score"] for r in held)
 
 
+def test_spelling_shares_out_all_probability():
+    """After any letters, those of all bytes that may follow add up to one."""
+    words = [b"banana", b"bandana", b"cabana", "naïve".encode(), b"a"]
+    counts = {}
+    for runs, whole in language_model._letter_runs(words):
+        for run in runs[whole].tolist():
+            counts[run] = counts.get(run, 0) + 1
+    speller = language_model.Speller(counts)
+    for before in (b"", b"b", b"bana", b"xyz", b"\xc3"):
+        runs = [int.from_bytes(before + bytes([b]), "big") + (len(before) + 1 << language_model.LENGTH_AT) for b in range(256)]
+        assert sum(10 ** speller._letters(np.array(runs))) == pytest.approx(1)
+    together = speller(words)
+    assert together == pytest.approx([speller([word])[0] for word in words])
+    assert speller([b"banana"])[0] > speller([b"nbaaan"])[0]
+
+
 def test_quality_keeps_prose_and_drops_symbols(spark):
     rng = random.Random(7)
     rows = [(i, prose(rng, 40) if i % 3 else " ".join(f"{w}$$$" for w in prose(rng, 40).split()), None if i % 5 == 0 else f"s{i % 4}") for i in range(150)]
