@@ -10,9 +10,10 @@ from cardroom.operators.components import connected_components
 from cardroom.schemas import EVENT, PLAYER
 from cardroom.sinks.export import read_csv_report, write_csv
 from cardroom.sources.tables import read_entity
-from cardroom.storage import fresh_dir
+from cardroom.storage import fresh_dir, materialize
 
 IDLE_SECONDS = 30 * 60
+SHARED_GAMES = 10
 
 
 def sessions(actions: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
@@ -67,6 +68,35 @@ def accounts_sharing_email(players: DataFrame) -> DataFrame:
     return groups.join(sizes, "component").select(F.col("node").alias("player_id"), F.col("component").alias("group_id"), "accounts")
 
 
+def players_meeting_often(actions: DataFrame, min_games: int = SHARED_GAMES) -> DataFrame:
+    """Pairs of players who take part in at least min_games of the same games.
+
+    Games are ordered by how many players they have. Two players with enough games in common
+    also share one that is not among the min_games - 1 busiest of either, so only players who
+    meet in such a game are compared; games that nearly everyone plays pair nobody. The shared
+    games of a pair are then counted from the side that has fewer games.
+    """
+    taking = actions.where("player_id IS NOT NULL AND game_id IS NOT NULL").select("player_id", "game_id").distinct()
+    games = taking.groupBy("player_id").agg(F.count("game_id").alias("games")).where(F.col("games") >= min_games)
+    taking = materialize(taking.join(games, "player_id"))
+    sizes = taking.groupBy("game_id").agg(F.count("player_id").alias("players")).where("players > 1")
+    shared = materialize(taking.join(sizes, "game_id"))
+
+    busiest = F.row_number().over(Window.partitionBy("player_id").orderBy(F.desc("players"), F.desc("game_id")))
+    left_out = shared.withColumn("nth", busiest).where(F.col("nth") < min_games).select("player_id", "game_id")
+    telling = shared.join(left_out, ["player_id", "game_id"], "left_anti")
+    one, other = (telling.select("game_id", F.col("player_id").alias(f"player_{x}"), F.col("games").alias(f"games_{x}")) for x in "ab")
+    pairs = one.join(other, "game_id").where("player_a < player_b").drop("game_id").distinct()
+
+    fewer = F.col("games_a") <= F.col("games_b")
+    sides = pairs.withColumn("few", F.when(fewer, F.col("player_a")).otherwise(F.col("player_b"))).withColumn(
+        "many", F.when(fewer, F.col("player_b")).otherwise(F.col("player_a")))
+    few, many = (shared.select("game_id", F.col("player_id").alias(side)) for side in ("few", "many"))
+    met = sides.join(few, "few").join(many, ["many", "game_id"]).groupBy("player_a", "player_b", "games_a", "games_b").agg(
+        F.count("game_id").alias("shared_games"))
+    return met.where(F.col("shared_games") >= min_games).select("player_a", "player_b", "shared_games", "games_a", "games_b")
+
+
 def player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Playing sessions, split after 30 idle minutes."""
     return sessions(read_entity(spark, tables_dir, "game_event", EVENT))
@@ -82,6 +112,11 @@ def linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts_sharing_email(read_entity(spark, tables_dir, "player", PLAYER))
 
 
+def frequent_co_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of players with ten or more games in common."""
+    return players_meeting_often(read_entity(spark, tables_dir, "game_event", EVENT))
+
+
 def export_players_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the players as CSV, one part file per partition, and read the folder back."""
     quotes = {"escape": '"'}  # doubled quotes leave backslashes as they are
@@ -108,3 +143,11 @@ n AS (SELECT cohort_month, datediff('month', cohort_month, month)::INT AS months
 SELECT cohort_month, months_later, players, players / first(players) OVER (PARTITION BY cohort_month ORDER BY months_later) AS share
 FROM n
 """
+FREQUENT_CO_PLAYERS_SQL = """
+WITH t AS (SELECT DISTINCT player_id, game_id FROM game_event WHERE player_id IS NOT NULL AND game_id IS NOT NULL),
+n AS (SELECT player_id, count(*) AS games FROM t GROUP BY player_id),
+p AS (SELECT a.player_id AS player_a, b.player_id AS player_b, count(*) AS shared_games
+      FROM t a JOIN t b ON a.game_id = b.game_id AND a.player_id < b.player_id GROUP BY ALL HAVING count(*) >= 10)
+SELECT player_a, player_b, shared_games, a.games AS games_a, b.games AS games_b
+FROM p JOIN n a ON a.player_id = player_a JOIN n b ON b.player_id = player_b
+"""
