@@ -1,10 +1,11 @@
 """Shuffle a table uniformly into shards of exactly equal size.
 
-How many rows go from each input split to each shard is drawn first, as a **communication
-matrix**: a row of it is a multivariate hypergeometric draw from what the shards still take, so
-sizes come out exact and every assignment of rows to shards is equally likely. The rows of a
-split are then permuted by dealing out its draws in random order, exchanged, and permuted again
-inside each shard.
+The rows are written once in numbered blocks. How many go from each block to each shard is drawn
+first, as a **communication matrix**: a row of it is a multivariate hypergeometric draw from what
+the shards still take, so sizes come out exact and every assignment of rows to shards is equally
+likely. The rows of a block are then permuted by dealing out its draws in random order, exchanged,
+and permuted again inside each shard. A row's shard follows from its written number alone, so it
+does not matter how later jobs split the written table.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from cardroom.sources.tables import read_table
 from cardroom.storage import materialize
 
 SHARDS = 16
+BLOCK_BITS = 16  # a block has up to 2**16 rows
 SLOT_GROUP = 50_000  # rows of a shard that are put in order together
 
 
@@ -55,42 +57,39 @@ def _hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -
 
 
 def _deal(seed: int) -> Column:
-    """The shard of each row, from its split and the numbers of rows that the split sends out."""
+    """The shard of each row, from its number and the numbers of rows that its block sends out."""
     def dealt(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        left: dict[int, tuple[np.random.Generator, np.ndarray]] = {}
-        for sources, sends in batches:
-            source, out = sources.to_numpy(), np.empty(len(sources), "i4")
-            for own in np.unique(source):
-                at = np.flatnonzero(source == own)
-                if own not in left:
-                    left[own] = np.random.default_rng([seed, int(own) & (2**63 - 1)]), np.array(sends[int(at[0])].as_py())
-                rng, counts = left[own]
-                taken = rng.multivariate_hypergeometric(counts, len(at))
-                counts -= taken
-                out[at] = rng.permutation(np.repeat(np.arange(len(counts)), taken))
+        last, order = None, np.zeros(0, "i4")  # rows of a block lie together
+        for numbers, sends in batches:
+            number = numbers.to_numpy()
+            block, out = number >> BLOCK_BITS, np.empty(len(number), "i4")
+            for own in np.unique(block):
+                at = np.flatnonzero(block == own)
+                if own != last:
+                    counts = sends[int(at[0])].as_py()
+                    last, order = own, np.random.default_rng([seed, int(own)]).permutation(np.repeat(np.arange(len(counts)), counts))
+                out[at] = order[number[at] & (1 << BLOCK_BITS) - 1]
             yield pa.array(out)
 
     dealt.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
     return F.arrow_udf(dealt, "int")
 
 
-def shuffle_into_shards(stored: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFrame:
-    """All rows and columns of a stored table with `shard` and `slot`, in uniformly random order.
+def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+    """All rows and columns of docs with `shard` and `slot`, in uniformly random order.
 
-    `stored` must be read straight from files, whose splits are the sources of the exchange
-    (write any other DataFrame first). Shards count from 0 and their sizes differ by one at most;
-    slots run from 0 without gaps in each. Equal rows are rows of their own. Input columns named
-    shard or slot are replaced. The drawn matrix has one short row per input split.
+    Shards count from 0 and their sizes differ by one at most; slots run from 0 without gaps in
+    each. Equal rows are rows of their own. Input columns named shard or slot are replaced. The
+    drawn matrix has one short row per block.
     """
-    spark = stored.sparkSession
-    source, sends, tie, grp = (temp_name(stored.columns, n) for n in ("source", "sends", "tie", "grp"))
-    split = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))
-    rows = stored.drop("shard", "slot").withColumn(source, split)
-    counts = sorted((r[source], r["count"]) for r in rows.groupBy(source).count().collect())
+    spark = docs.sparkSession
+    number, block, sends, tie, grp = (temp_name(docs.columns, n) for n in ("number", "block", "sends", "tie", "grp"))
+    rows = materialize(docs.drop("shard", "slot").withColumn(number, F.monotonically_increasing_id()).withColumn(tie, F.rand(seed)))
+    rows = rows.withColumn(block, F.shiftright(number, BLOCK_BITS))
+    counts = sorted((r[block], r["count"]) for r in rows.groupBy(block).count().collect())
     matrix = communication_matrix([n for _, n in counts], shards, seed)
-    table = spark.createDataFrame([(s, row.tolist()) for (s, _), row in zip(counts, matrix)], f"{source} long, {sends} array<long>")
-    sent = materialize(rows.join(F.broadcast(table), source).withColumn("shard", _deal(seed)(source, sends))
-                       .withColumn(tie, F.rand(seed)).drop(source, sends))
+    table = spark.createDataFrame([(b, row.tolist()) for (b, _), row in zip(counts, matrix)], f"{block} long, {sends} array<long>")
+    sent = rows.join(F.broadcast(table), block).withColumn("shard", _deal(seed)(number, sends)).drop(number, block, sends)
 
     groups = 1 + sum(n for _, n in counts) // shards // SLOT_GROUP
     sent = sent.withColumn(grp, F.floor(F.col(tie) * groups).cast("int"))

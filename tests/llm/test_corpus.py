@@ -124,6 +124,24 @@ def test_shards_are_even_and_slots_gapless(spark, docs, tmp_path):
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
+def test_no_row_is_lost_when_written_tables_are_split_anew(spark, tmp_path, monkeypatch):
+    spark.range(3000).repartition(3).write.parquet(f"{tmp_path}/rows")
+    rows, key = spark.read.parquet(f"{tmp_path}/rows"), "spark.sql.files.maxPartitionBytes"
+    before, drawn = spark.conf.get(key), sharding.communication_matrix
+
+    def split_anew(*args):
+        spark.conf.set(key, "2000")  # as when the cluster changes between two jobs
+        return drawn(*args)
+
+    monkeypatch.setattr(sharding, "communication_matrix", split_anew)
+    try:
+        got = sharding.shuffle_into_shards(rows, shards=7).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted(r["id"] for r in got) == list(range(3000))
+    assert sorted(Counter(r["shard"] for r in got).values()) == [428] * 3 + [429] * 4
+
+
 def test_likeness_estimates_common_shingles(spark):
     rng = random.Random(3)
     pairs = []
