@@ -37,8 +37,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens."""
-    return packing.pack_documents(docs, packing.default_tokenizer_file())
+    """Pack the documents into sequences of 2048 tokens; the pieces hold their token ids."""
+    return packing.pack_documents(docs, packing.default_tokenizer_file(), keep_ids=True)
 
 
 STAGES = [

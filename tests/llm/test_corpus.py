@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cardroom.llm import (contamination, language_model, licenses, minhash, packing, quality, sharding, simhash,
                           substrings, toxicity)
 
@@ -66,6 +67,15 @@ def test_packed_pieces_hold_all_tokens(docs, texts):
         assert found[doc_id] == b"".join(i.to_bytes(4, "little") for i in ids)
 
 
+def test_pipeline_returns_the_tokens_of_its_texts(spark):
+    from tokenizers import Tokenizer
+
+    docs = spark.createDataFrame([(1, "ban dura kist"), (2, "lovo")], "doc_id long, text string")
+    ids = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in corpus_pipeline.pack(spark, docs, "").collect()}
+    tokenizer = Tokenizer.from_file(packing.default_tokenizer_file())
+    assert {d: tokenizer.decode(own[:-1]) for d, own in ids.items()} == {1: "ban dura kist", 2: "lovo"}
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts):
     got = {r["doc_id"]: r for r in simhash.near_duplicates(docs).collect()}
     prints = {d: int(r["fingerprint"], 16) for d, r in got.items() if d is not None}
