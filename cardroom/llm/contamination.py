@@ -79,9 +79,14 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = SHIN
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = SHINGLE_WORDS,
                         min_share: float = MIN_SHARE) -> DataFrame:
-    """The documents that contain none of the items."""
-    found = contained_items(docs, items, shingle_words, min_share).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The rows of docs whose text contains none of the items, whatever their doc_id.
+
+    Rows are told apart by a number written with them.
+    """
+    key = temp_name(docs.columns, "row")
+    rows = materialize(docs.withColumn(key, F.monotonically_increasing_id()))
+    found = contained_items(rows.select(F.col(key).alias("doc_id"), "text"), items, shingle_words, min_share)
+    return rows.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def benchmark_items_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardroom.operators._names import temp_name
 from cardroom.operators.components import connected_components
 from cardroom.sources.tables import read_table
 from cardroom.storage import materialize
@@ -50,15 +51,22 @@ def fingerprint(text: bytes, width: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row (doc_id, fingerprint) per row of docs; the fingerprint is a signed 64-bit number."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, *keys: str) -> DataFrame:
+    """One row (doc_id, fingerprint) per row of docs; the fingerprint is a signed 64-bit number.
+
+    `keys` names further columns of whole numbers to keep.
+    """
+    names = ["doc_id", *keys, "fingerprint"]
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(text, shingle_words) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            *kept, texts = batch.columns
+            prints = [fingerprint(text, shingle_words) for text in texts.to_pylist()]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(prints, pa.int64())], names)
 
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
-    return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(hashed, "doc_id long, fingerprint long")
+    numbers = [F.col(name).cast("long").alias(name) for name in names[:-1]]
+    return docs.select(*numbers, text).mapInArrow(hashed, ", ".join(f"`{name}` long" for name in names))
 
 
 def _tries(prints: DataFrame, max_bits: int) -> tuple[DataFrame, int]:
@@ -160,6 +168,16 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return out.distinct()
 
 
+def _first_of_groups(prints: DataFrame, order: Column, max_bits: int) -> DataFrame:
+    """Each distinct fingerprint with `first`, the lowest `order` among the rows of its group."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(order).alias("own")))
+    groups = connected_components(near_links(distinct.select("fingerprint"), max_bits), "x", "y")
+    joined = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+    lowest = joined.groupBy("component").agg(F.min("own").alias("first"))
+    return joined.join(lowest, "component").select("fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked at max_bits or fewer differing bits.
 
@@ -168,20 +186,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     reachable over links, the own one included. A repeated row is a copy of itself.
     """
     prints = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    groups = connected_components(near_links(distinct.select("fingerprint"), max_bits), "x", "y")
-    joined = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    lowest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = joined.join(lowest, "component").select("fingerprint", "component_id")
+    named = _first_of_groups(prints, F.col("doc_id"), max_bits)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
-    return prints.join(named, "fingerprint").select("doc_id", digits, "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", digits, F.col("first").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without those that are near duplicates of one with a smaller doc_id."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: that with the smallest doc_id, null ids last.
+
+    Rows are told apart by a number written with them, so of a repeated row one stays, and texts
+    that share a doc_id, or have none, are judged each by itself.
+    """
+    key = temp_name(docs.columns, "row")
+    rows = materialize(docs.withColumn(key, F.monotonically_increasing_id()))
+    prints = materialize(fingerprints(rows, shingle_words, key))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("row"))
+    copies = prints.join(_first_of_groups(prints, order, max_bits), "fingerprint").where(F.col(key) != F.col("first.row"))
+    return rows.join(copies.select(key), key, "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

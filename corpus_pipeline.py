@@ -21,7 +21,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    """Keep one row of each group of near duplicates, that with the smallest doc_id."""
     return simhash.keep_one_of_each(docs)
 
 

@@ -88,6 +88,18 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert got[62]["fingerprint"] == got[63]["fingerprint"] == "0" * 16
 
 
+def test_rows_are_dropped_by_text_and_not_by_id(spark):
+    rng = random.Random(8)
+    a, b, c, item = (prose(rng, 60) for _ in range(4))
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    kept = lambda df: sorted(((r["doc_id"], r["text"]) for r in df.collect()), key=str)
+    docs = frame([(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, b)])
+    assert kept(simhash.keep_one_of_each(docs)) == sorted([(1, a), (2, b), (None, c)], key=str)
+    docs = frame([(1, a), (1, f"{a} {item}"), (None, f"{item} {b}"), (None, c)])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert kept(contamination.remove_contaminated(docs, items)) == sorted([(1, a), (None, c)], key=str)
+
+
 def test_large_groups_are_split_down_the_trie(spark, monkeypatch):
     monkeypatch.setattr(simhash, "LEAF", 3)
     rng = random.Random(2)
