@@ -1,16 +1,16 @@
 """Score documents with a language model learned from the corpus itself.
 
 The model is a **weighted backoff automaton** over words. A state is the last word read. Its arcs
-are the pairs that are common enough; a word without an arc takes the failure arc to the state
-without history, at the weight that discounting has set aside, and is read there. A word that is
-rare in itself fails once more: what was set aside for unseen words goes to an automaton of the
-same make over letters, which spells it, and its own count is looked up with a join. One pass over
-a text carries the state along and adds up the log-probabilities.
-
-Arcs are kept by their share of the corpus, so a state can have no more arcs than the share allows
-and the automaton fits in memory at every corpus size, while counts, and the words that the
-spelling part learns from, come from all training documents. Per document the unigram score with
-additive smoothing is given as a baseline.
+are all pairs seen LEAST_PAIR times or more; a word without an arc takes the failure arc to the
+state without history, at the weight that discounting has set aside, and is read there. A word
+that is rare in itself fails once more: what was set aside for unseen words goes to an automaton
+of the same make over letters, which spells it.
+
+The arcs grow with the corpus, so they stand in a written table, each with what it gains over the
+failure arc. A text's score is then a sum over its words and its pairs: those that make up a
+larger share of the corpus are kept in memory, and the others are looked up with a join. A filter
+of fixed size spares most pairs without an arc the join; it never changes a score. Per document
+the unigram score with additive smoothing is given as a baseline.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 from math import log10
 
 import numpy as np
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from cardroom.sources.tables import read_table
 from cardroom.storage import materialize
 
-MIN_SHARE = 2e-6  # of all tokens, for a word or a pair to be part of the automaton
+MIN_SHARE = 2e-6  # of all tokens, for a word or a pair to be kept in memory
 SPELLING_SHARE = 1e-5  # of the distinct words, for a run of letters
 SPELLED = 4  # letters of history and the letter they predict
 DISCOUNT = 0.7
@@ -37,7 +36,9 @@ PAIR_DISCOUNT = 1.5
 LEAST_PAIR = 4
 SMOOTHING = 0.1
 FLUSH_ENTRIES = 1_000_000
-SPELLED_TOGETHER = 500_000
+TOKENS_TOGETHER = 500_000
+PAIRED_TOGETHER = 4_000_000
+FILTER_BITS = 27  # the filter has 2**27 bits
 END = b"\n"  # no word holds white space
 LENGTH_AT = 8 * (SPELLED + 1)  # the bit of a run of letters from which its length stands
 
@@ -155,53 +156,133 @@ class Speller:
         return np.add.reduceat(self._letters(distinct)[at], np.concatenate(([0], ends[:-1])))
 
 
+class _Hashes(dict[bytes, int]):
+    """The hash of each word as Spark's xxhash64 gives it."""
+
+    def __missing__(self, word: bytes) -> int:
+        from xxhash import xxh64_intdigest
+
+        found = xxh64_intdigest(word, 42)
+        self[word] = found = found - (found >> 63 << 64)
+        return found
+
+
+class _Numbers(dict[bytes, int]):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = len(self)
+        return found
+
+
+def _pair_keys(states: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One number for each pair of hashes; _pair_key is the same as a column."""
+    turned = states.view("u8")
+    return (turned << np.uint64(23) | turned >> np.uint64(41)).view("i8") ^ words
+
+
+def _pair_key(state: str, word: str) -> Column:
+    return F.shiftleft(state, 23).bitwiseOR(F.shiftrightunsigned(state, 41)).bitwiseXOR(F.col(word))
+
+
+def _pairs(docs: DataFrame) -> DataFrame:
+    """state, word, n: how often each word follows another, both as hashes; END precedes every text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, texts, waiting = _Hashes(), [], 0
+
+        def out() -> pa.RecordBatch:
+            words = np.concatenate([np.array([hashes[END]], "i8"), *texts])  # the end of a text precedes the next
+            _, at, n = np.unique(_pair_keys(words[:-1], words[1:]), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(words[at]), pa.array(words[at + 1]), pa.array(n)], ["state", "word", "n"])
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                own = [*text.lower().split(), END]
+                texts.append(np.fromiter(map(hashes.__getitem__, own), "i8", len(own)))
+                waiting += len(own)
+                if waiting > PAIRED_TOGETHER:
+                    yield out()
+                    texts, waiting = [], 0
+                if len(hashes) > FLUSH_ENTRIES:
+                    hashes.clear()
+        yield out()
+
+    partial = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(run, "state long, word long, n long")
+    return partial.groupBy("state", "word").agg(F.sum("n").alias("n"))
+
+
+def _columns(rows: DataFrame) -> list[np.ndarray]:
+    """The columns of a small table, in the order of the first."""
+    table = rows.toArrow()
+    columns = [column.to_numpy() for column in table.columns]
+    order = np.argsort(columns[0])
+    return [column[order] for column in columns]
+
+
 @dataclass
 class Automaton:
-    """Arcs by state and symbol as log10 probabilities, and the failure weight of each state."""
+    """What is kept in memory: the common words and arcs, by sorted hashes, as log10 probabilities.
 
-    words: dict[bytes, float]
-    arcs: dict[tuple[bytes, bytes], float]
-    failure: dict[bytes, float]
-    spell: Speller
+    `alone` is a word's probability without history times its state's failure weight, `gains` is
+    what an arc adds to that. `others` has a bit for each arc that is looked up in the written table.
+    """
 
-    def score(self, words: list[bytes]) -> float:
-        """log10 probability of a text, but for what its words outside the automaton are worth alone."""
-        total, state, arcs, failure, alone = 0.0, END, self.arcs, self.failure, self.words
-        for word in words:
-            arc = arcs.get((state, word))
-            total += failure.get(state, 0.0) + alone.get(word, 0.0) if arc is None else arc
-            state = word
-        return total
+    words: np.ndarray
+    alone: np.ndarray
+    base: np.ndarray
+    arcs: np.ndarray
+    gains: np.ndarray
+    others: np.ndarray
+    spell: Speller
 
 
 def train(counts: DataFrame, docs: DataFrame, total: int, distinct: int,
-          min_share: float = MIN_SHARE) -> tuple[Automaton, dict[bytes, int]]:
-    """The automaton of a corpus of `total` tokens, and the counts of its words.
+          min_share: float = MIN_SHARE) -> tuple[Automaton, DataFrame]:
+    """The automaton of a corpus of `total` tokens, and the table of its other words and arcs.
 
-    Words and pairs with less than min_share of the tokens are left to the failure arcs, so at
-    most 1 / min_share of each reach the driver.
+    The table has key, kind (1 for words, 2 for arcs), c (a word's count) and value (a word's
+    failure weight or an arc's gain, as log10). Words and arcs with at least min_share of the
+    tokens are kept in memory, at most 1 / min_share of each.
     """
     common = max(2, int(total * min_share))
-    words = {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") >= common).collect()}
-
-    def pairs(found: Counter[bytes], text: list[bytes]) -> None:
-        found.update([a + b" " + b for a, b in zip([END, *text], text) if a in words and b in words])
+    spell = Speller({r["run"]: r["n"] for r in _spellings(counts, common).where(
+        F.col("n") >= max(1, int(distinct * SPELLING_SHARE))).collect()})
 
-    seen = {bytes(r["pair"]): r["n"] for r in _counted(docs, "pair", pairs).where(F.col("n") >= max(LEAST_PAIR, common)).collect()}
-    spelled = {r["run"]: r["n"] for r in _spellings(counts, common).where(
-        F.col("n") >= max(1, int(distinct * SPELLING_SHARE))).collect()}
-
-    alone = {w: (n - DISCOUNT) / (total + DISCOUNT) for w, n in words.items()}
-    kept: dict[bytes, float] = {}
-    followed = {}
-    for pair, n in seen.items():
-        state, word = pair.split(b" ")
-        followed[state, word] = (n - PAIR_DISCOUNT) / words[state]
-        kept[state] = kept.get(state, 0.0) + followed[state, word]
-    failure = {state: 1 - share for state, share in kept.items()}
-    arcs = {(s, w): log10(p + failure[s] * alone[w]) for (s, w), p in followed.items()}
-    return Automaton({w: log10(p) for w, p in alone.items()}, arcs, {s: log10(p) for s, p in failure.items()},
-                     Speller(spelled)), words
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.column("n").to_numpy()
+            rare, spelled = n < common, np.zeros(len(n))
+            words = batch.column("bytes").filter(pa.array(rare)).to_pylist()
+            spelled[rare] = 10 ** np.maximum(spell(words), -300) * DISCOUNT * (distinct + 1)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array((n - DISCOUNT + spelled) / (total + DISCOUNT))],
+                                             ["word", "n", "alone"])
+
+    least = min(LEAST_PAIR, common)
+    hashed = counts.select(F.xxhash64("word").alias("word"), "n", F.col("word").alias("bytes"))
+    pairs = materialize(_pairs(docs).where(F.col("n") >= LEAST_PAIR))
+    followed = pairs.groupBy(F.col("state").alias("word")).agg(F.sum(F.col("n") - PAIR_DISCOUNT).alias("followed"))
+    words = materialize(hashed.where(F.col("n") >= least).mapInArrow(weighed, "word long, n long, alone double").join(
+        followed, "word", "left").withColumn("failure", 1 - F.coalesce("followed", F.lit(0.0)) / F.col("n")).drop("followed"))
+    states = words.select(F.col("word").alias("state"), F.col("n").alias("c"), "failure")
+    share = (F.col("n") - PAIR_DISCOUNT) / F.col("c")
+    arcs = materialize(pairs.join(states, "state").join(words.select("word", "alone"), "word").select(
+        _pair_key("state", "word").alias("key"), "n", F.log10(1 + share / (F.col("failure") * F.col("alone"))).alias("gain")))
+
+    is_common = F.col("n") >= common
+    known, n, alone = _columns(words.where(is_common).select("word", "n", F.log10(F.col("alone") * F.col("failure"))))
+    kept, gains = _columns(arcs.where(is_common).select("key", "gain"))
+    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    at, bits = _columns(arcs.where(~is_common).groupBy(F.shiftright(bit, 5).alias("at")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 31 AS int))")).alias("bits")))
+    others = np.zeros(1 << FILTER_BITS - 5, "u4")
+    others[at] = bits
+    below = log10(total + SMOOTHING * (distinct + 1)) if total else log10(SMOOTHING)
+    rest = words.where(~is_common).select(F.col("word").alias("key"), F.lit(1).alias("kind"), F.col("n").alias("c"), F.log10("failure").alias("value"))
+    rest = rest.unionByName(hashed.where(F.col("n") < least).select(
+        F.col("word").alias("key"), F.lit(1).alias("kind"), F.col("n").alias("c"), F.lit(0.0).alias("value")))
+    rest = rest.unionByName(arcs.where(~is_common).select(
+        "key", F.lit(2).alias("kind"), F.lit(None).cast("long").alias("c"), F.col("gain").alias("value")))
+    return Automaton(known, alone, np.log10(n + SMOOTHING) - below, kept, gains, others, spell), rest
 
 
 def score_documents(docs: DataFrame, training: Column, min_share: float = MIN_SHARE) -> DataFrame:
@@ -215,65 +296,70 @@ def score_documents(docs: DataFrame, training: Column, min_share: float = MIN_SH
     learned = docs.where(training)
     counts = materialize(_counted(learned, "word", lambda found, words: found.update(words)))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    model, words = train(counts, learned, total, distinct, min_share)
+    model, rest = train(counts, learned, total, distinct, min_share)
     below = log10(total + SMOOTHING * (distinct + 1)) if total else log10(SMOOTHING)
-    base = {w: log10(n + SMOOTHING) - below for w, n in words.items()}
-
-    def looked_up_words(rows: list[int], rare: list[dict[bytes, int]]) -> pa.RecordBatch:
-        """A row for each word of a document outside the automaton; every distinct word is spelled once."""
-        from xxhash import xxh64_intdigest
-
-        words = list(set().union(*rare))
-        number = dict(zip(words, range(len(words))))
-        at = np.fromiter((number[word] for own in rare for word in own), "i8")
-        hashes = np.fromiter(map(xxh64_intdigest, words, repeat(42)), "u8", len(words)).view("i8")
-        n = np.fromiter((n for own in rare for n in own.values()), "i8")
-        return batch_of(np.repeat(np.array(rows, "i8"), [len(own) for own in rare]), None, hashes[at],
-                        np.ones(len(at), "?"), n, None, None, model.spell(words)[at])
 
     def batch_of(*columns) -> pa.RecordBatch:
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         size = len(columns[0])
         return pa.RecordBatch.from_arrays([pa.nulls(size, k) if c is None else pa.array(c, k) for c, k in zip(columns, kinds)],
-                                          ["row", "doc_id", "word", "rare", "n", "known", "base", "score"])
+                                          ["row", "doc_id", "key", "kind", "n", "known", "base", "score"])
+
+    def sums(rows: list[int], doc_ids: list[int | None], texts: list[np.ndarray], words: list[bytes]) -> Iterator[pa.RecordBatch]:
+        """For each document its own sums, then each of its words and pairs that is to be looked up."""
+        hashes = np.fromiter(map(_Hashes().__getitem__, words), "i8", len(words))
+        alone, base = (_look_up(model.words, values, hashes, np.nan) for values in (model.alone, model.base))
+        row, lengths = np.array(rows, "i8"), np.array([len(text) for text in texts])
+        at, doc = np.concatenate(texts), np.repeat(np.arange(len(texts)), lengths)
+        pairs = _pair_keys(hashes[np.roll(at, 1)], hashes[at])  # every text ends as the one before it
+        gains = _look_up(model.arcs, model.gains, pairs, np.nan)
+        added = lambda values: np.bincount(doc, values, len(texts))
+        known = ~np.isnan(base)
+        yield batch_of(row, doc_ids, row, np.zeros(len(row), "i4"), lengths, added(known[at]).astype("i8"), added(np.nan_to_num(base)[at]),
+                       added(np.nan_to_num(alone)[at] + np.nan_to_num(gains)))
+
+        rare = np.flatnonzero(~known)
+        spelled = np.zeros(len(words))
+        spelled[rare] = model.spell([words[i] for i in rare])
+        own, n = np.unique((doc * len(words) + at)[~known[at]], return_counts=True)
+        of, word = np.divmod(own, len(words))
+        yield batch_of(row[of], None, hashes[word], np.ones(len(own), "i4"), n, None, None, spelled[word])
+
+        bit = pairs.view("u8") >> np.uint64(64 - FILTER_BITS)
+        asked = np.isnan(gains) & (model.others[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype("u4") & 1 == 1)
+        yield batch_of(row[doc[asked]], None, pairs[asked], np.full(asked.sum(), 2, "i4"), np.ones(asked.sum(), "i8"), None, None, None)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each document its own sums, then how often it has each word outside the automaton."""
         for batch in batches:
-            sums, rows, rare, waiting = [], [], [], 0
+            rows, doc_ids, texts, numbers, waiting = [], [], [], _Numbers(), 0
             for row, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 own = [*text.lower().split(), END]
-                looked_up = list(map(base.get, own))
-                scores = list(filter(None, looked_up))  # a log-probability is never 0
-                sums.append((row, doc_id, row, False, len(own), len(scores), sum(scores), model.score(own)))
-                if len(scores) < len(own):
-                    rows.append(row)
-                    rare.append(Counter([w for w, b in zip(own, looked_up) if b is None]))
-                    waiting += len(rare[-1])
-                    if waiting > SPELLED_TOGETHER:
-                        yield looked_up_words(rows, rare)
-                        rows, rare, waiting = [], [], 0
-            if rare:
-                yield looked_up_words(rows, rare)
-            if sums:
-                yield batch_of(*zip(*sums))
+                rows.append(row)
+                doc_ids.append(doc_id)
+                texts.append(np.fromiter(map(numbers.__getitem__, own), "i8", len(own)))
+                waiting += len(own)
+                if waiting > TOKENS_TOGETHER:
+                    yield from sums(rows, doc_ids, texts, list(numbers))
+                    rows, doc_ids, texts, numbers, waiting = [], [], [], _Numbers(), 0
+            if rows:
+                yield from sums(rows, doc_ids, texts, list(numbers))
 
     texts = docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary"))
     parts = texts.mapInArrow(
-        scored, "row long, doc_id long, word long, rare boolean, n long, known long, base double, score double")
-    rarely = counts.select(F.xxhash64("word").alias("word"), F.lit(True).alias("rare"), F.col("n").alias("c"))
-    looked_up = parts.join(rarely, ["word", "rare"], "left")
+        scored, "row long, doc_id long, key long, kind int, n long, known long, base double, score double")
+    looked_up = parts.join(rest, ["key", "kind"], "left")
     count = F.coalesce("c", F.lit(0))
     one = F.log10(count + SMOOTHING) - below
     unseen = F.pow(F.lit(10.0), F.greatest("score", F.lit(-300.0))) * (DISCOUNT * (distinct + 1))
     alone = F.log10((F.greatest(count - DISCOUNT, F.lit(0.0)) + unseen) / (total + DISCOUNT))
+    value, is_sum, is_word = F.coalesce("value", F.lit(0.0)), F.col("kind") == 0, F.col("kind") == 1
     return looked_up.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
-        F.max(F.when(~F.col("rare"), F.col("n"))).alias("n_tokens"),
-        F.sum(F.when(F.col("rare"), F.when(F.col("c") > 0, F.col("n")).otherwise(0)).otherwise(F.col("known"))).alias("n_known"),
+        F.max(F.when(is_sum, F.col("n"))).alias("n_tokens"),
+        F.sum(F.when(is_sum, F.col("known")).when(is_word & (F.col("c") > 0), F.col("n")).otherwise(0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.when(F.col("rare"), F.col("n") * one).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(F.col("rare"), F.col("n") * alone).otherwise(F.col("score"))).alias("score")).drop("row")
+        F.sum(F.when(is_sum, F.col("base")).when(is_word, F.col("n") * one)).alias("base_score"),
+        F.sum(F.when(is_sum, F.col("score")).when(is_word, F.col("n") * (alone + value)).otherwise(F.col("n") * value)).alias("score")).drop("row")
 
 
 def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:

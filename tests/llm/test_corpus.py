@@ -208,6 +208,17 @@ def test_language_model_beats_unigrams_on_held_out_text(spark):
     assert len(rows) == 201 and sum(r["score"] for r in held) > 0.5 * sum(r["base_score"] for r in held)
 
 
+def test_rare_pairs_count_when_few_words_fit_in_memory(spark):
+    """Every pair seen often enough has its arc, however small its share of the corpus is."""
+    rng = random.Random(9)
+    rows = [(i, prose(rng, 60) + " zum beispiel") for i in range(1, 80)] + [(100, "zum beispiel"), (110, "beispiel zum")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs, docs["doc_id"] < 100, min_share=0.05).collect()}
+    counts = Counter(w for d, t in rows if d < 100 for w in [*t.split(), "END"])
+    assert counts["zum"] == 79 < 0.05 * sum(counts.values())
+    assert scores[100] > -4 and scores[100] > scores[110] + 3
+
+
 def test_spelling_shares_out_all_probability():
     """After any letters, those of all bytes that may follow add up to one."""
     words = [b"banana", b"bandana", b"cabana", "naïve".encode(), b"a"]
