@@ -34,10 +34,11 @@ LOOK_ALIKES = {"0": "o", "1": "il", "!": "il", "|": "il", "3": "e", "4": "a", "@
 SWAP_COST = 1.0
 DROP_COST = 1.5
 READINGS = 4  # kept for each pair of last letters, and for each word
-LONGEST = 40
+LONGEST = 40  # characters decoded together; longer tokens are read in pieces that overlap by half
 CACHED_WORDS = 400_000
 _EDGE = re.compile(r"^[^\w@$!|€£(+]+|\W+$")
-_REPEATED = re.compile(r"(.)\1\1")
+_REPEATED = re.compile(r"(.)\1\1+")
+_BETWEEN = re.compile(r"[^\w@$!|€£(+]+|_+"), re.compile(r"[\W_]+")  # with and without look-alikes in words
 _LETTER = re.compile(r"[a-z]")
 
 
@@ -78,8 +79,11 @@ class Restorer:
             contexts[gram[:2]] += n
         return cls({g: -log((n + 0.1) / (contexts[g[:2]] + 3)) for g, n in counts.items()}, 8.0)
 
-    def readings(self, word: str) -> list[str]:
-        """The likeliest undisguised forms of a lower-case word, best first."""
+    def readings(self, word: str, breaks: bool = False) -> list[str]:
+        """The likeliest undisguised forms of a lower-case word, best first.
+
+        With `breaks` a new word may begin after every character; the forms then hold spaces.
+        """
         states = {"^^": [(0.0, "")]}
         for char, run in groupby(word):
             length = len(list(run))
@@ -89,42 +93,70 @@ class Restorer:
                 options.append(("", DROP_COST * (char in LOOK_ALIKES)))
             if not options:
                 return []
+            if breaks:
+                options += [(f"{c} {c}", 2 * SWAP_COST * (c != char)) for c in letters if length > 1]
+                options += [(f"{added} ", cost) for added, cost in options]
             reached: dict[str, list[tuple[float, str]]] = {}
             for last, best in states.items():
                 for added, cost in options:
                     state = last
                     for c in added:
+                        if c == " ":
+                            cost += self.costs.get(state + "$", self.unseen) if state != "^^" else 0.0
+                            state = "^^"
+                            continue
                         known = c if "a" <= c <= "z" else "~"
                         cost += self.costs.get(state + known, self.unseen)
                         state = state[1] + known
                     reached.setdefault(state, []).extend((total + cost, so_far + added) for total, so_far in best)
             states = {state: sorted(found)[:READINGS] for state, found in reached.items()}
-        ends = [(total + self.costs.get(state + "$", self.unseen), out) for state, best in states.items() for total, out in best]
+        ends = [(total + (self.costs.get(state + "$", self.unseen) if state != "^^" else 0.0), out) for state, best in states.items() for total, out in best]
         return [out for _, out in sorted(ends)[:READINGS]]
 
-    def forms(self, word: str) -> list[str]:
-        """What a token may say: itself when it is plain letters, else its restored readings.
+    def forms(self, word: str) -> tuple[list[str], list[str]]:
+        """The words that a token most likely says, and those of all its readings.
 
-        A token of over LONGEST characters, or without a letter from a to z, says nothing.
+        Plain letters say themselves. Other tokens are restored as a whole, and so is each part
+        between punctuation; what has no letter from a to z says nothing. In a token of letters
+        set apart by spaces, words may begin and end anywhere.
         """
         bare = word if word.isalpha() else _EDGE.sub("", word)
         if bare.isalpha() and not _REPEATED.search(bare):
-            return [bare]
+            return [bare], [bare]
         found = self._known.get(bare)
         if found is None:
             if len(self._known) >= CACHED_WORDS:
                 self._known.clear()
-            found = self.readings(bare) if _LETTER.search(bare) and len(bare) <= LONGEST else []
-            self._known[bare] = found
+            best, others = {}, {}
+            short = _REPEATED.sub(r"\1\1", bare.replace(" ", ""))
+            parts = [part for between in _BETWEEN for part in between.split(short)]
+            for part in dict.fromkeys([short, *(part for part in parts if len(part) > 1)]):
+                if part.isalpha() and part != short:
+                    best[part] = None
+                if not _LETTER.search(part) or part.isalpha() and not _REPEATED.search(bare) and " " not in bare:
+                    continue
+                for at in range(0, max(1, len(part) - LONGEST // 2), LONGEST // 2):
+                    piece = part[at:at + LONGEST]
+                    for breaks in (False, True) if " " in bare else (False,):
+                        read = self.readings(piece, breaks)
+                        best.update(dict.fromkeys(" ".join(read[:1]).split()))
+                        others.update(dict.fromkeys(" ".join(read).split()))
+            found = self._known[bare] = [*best], [*(best | others)]
         return found
 
 
+def _single(word: str) -> str:
+    """The one character that a short token holds between punctuation, else a space."""
+    bare = _EDGE.sub("", word)
+    return bare if len(bare) == 1 else " "
+
+
 def tokens(text: str) -> set[str]:
-    """The distinct lower-case tokens of a text; letters set apart by spaces are also joined."""
+    """The distinct lower-case tokens of a text, and each run of single letters as one token with spaces."""
     words = text.lower().split()
     found = set(words)
-    spaced = "".join([w if len(w) == 1 else " " for w in words])
-    found.update(run for run in spaced.split() if len(run) > 3)
+    spaced = "".join([w if len(w) == 1 else " " if len(w) > 3 or w.isalpha() else _single(w) for w in words])
+    found.update(" ".join(run) for run in spaced.split() if len(run) > 2)
     return found
 
 
@@ -147,7 +179,7 @@ class ToxicityModel:
         if found is None:
             if len(self._known) >= CACHED_WORDS:
                 self._known.clear()
-            found = max((self.weights.get(m, 0.0) for form in self.restorer.forms(token) for m in marks(form)), default=0.0)
+            found = max((self.weights.get(m, 0.0) for form in self.restorer.forms(token)[1] for m in marks(form)), default=0.0)
             self._known[token] = found
         return found
 
@@ -176,7 +208,7 @@ def train(docs: DataFrame, labels: DataFrame, train_documents: int = TRAIN_DOCUM
         for batch in batches:
             found: Counter[tuple[str, int]] = Counter()
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
-                forms: Iterable[str] = {f for token in tokens(text or "") for f in restorer.forms(token)[:1]}
+                forms: Iterable[str] = {f for token in tokens(text or "") for f in restorer.forms(token)[0]}
                 found.update((m, toxic) for m in {m for form in forms for m in marks(form)} | {""})
             yield pa.RecordBatch.from_arrays(
                 [pa.array([m for m, _ in found], pa.string()), pa.array([t for _, t in found], pa.int32()),

@@ -187,6 +187,8 @@ def test_disguised_insults_are_restored(spark):
     model = toxicity.train(docs, labels)
     base = prose(rng, 20)
     assert model.score(base) < 0.5 < min(model.score(f"{base} {w} fl3g3l") for w in ("gr0bi4n", "g.r.o.b.i.a.n", "g r o b i a n", "grooobian"))
+    hidden = ("a g r o b i a n", "g r o b i a n.", "ban,grobian", "grobian/dura", "gr0bi" + "a" * 50 + "n", "/".join(["dura"] * 12 + ["grobian"]))
+    assert all(model.evidence(f"{base} {w}")[1] > 0 for w in hidden) and not model.evidence(f"{base} b a n. dura/kist")[1]
     scored = toxicity.with_toxicity(docs, model).collect()
     assert len(scored) == len(rows) and all(0 <= r["score"] <= 1 for r in scored)
     assert toxicity.train(docs, labels.limit(0)).score("anything") == 0.5
