@@ -37,6 +37,12 @@ NOTICES = {
     "public-domain": ["This work is released into the public domain.", "Dedicated to the public domain under CC0 1.0 Universal."],
     "proprietary": ["All rights reserved.", "Copyright, all rights reserved. No part may be reproduced without permission."],
 }
+# Statements of other licences, or in other words than the notices above.
+OTHER_STATEMENTS = [
+    "CC BY-SA 4.0", "CC-BY-SA 3.0", "Creative Commons Attribution-ShareAlike 4.0 International", "GPLv3 or later", "GPLv2", "LGPL-2.1", "AGPLv3",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "MIT-Lizenz", "Lizenziert unter der Apache-Lizenz", "Alle Rechte vorbehalten", "Licencia Creative Commons", "Todos los derechos reservados",
+    "Licence Creative Commons", "Tous droits réservés", "Licenza Creative Commons", "CC0 1.0 Universal"]
 ORDINARY, UNKNOWN = "none", "unknown"
 PARAGRAPH_SAMPLE = 2_000
 VARIANTS = 40
@@ -58,7 +64,9 @@ class LicenseModel:
     bias: np.ndarray
 
     def probabilities(self, text: str) -> np.ndarray:
-        found = [self.weights[r] for r in word_runs(text) if r in self.weights]
+        words = [w if w in self.weights else "" for w in _WORD.findall(text.lower())]  # a run weighs only if its words do
+        runs = {" ".join(words[i:i + n]) for i, w in enumerate(words) if w for n in (1, 2, 3) if i + n <= len(words)}
+        found = [self.weights[r] for r in runs if r in self.weights]
         logits = self.bias + (np.sum(found, axis=0) if found else 0)
         e = np.exp(logits - logits.max())
         return e / e.sum()
@@ -78,14 +86,20 @@ class LicenseModel:
 
 
 def statements(text: str) -> Iterator[tuple[int, str]]:
-    """The paragraphs (number, text) that could state a licence; of a long one, what is near each cue."""
-    if _CUE.search(text):
-        for number, paragraph in enumerate(text.split("\n")):
-            done = -1
-            for cue in _CUE.finditer(paragraph):
-                if cue.start() > done:
-                    done = cue.start() + NEAR_CHARS
-                    yield number, paragraph[max(0, cue.start() - NEAR_CHARS // 4):done]
+    """All paragraphs (number, text) that hold a word; a long one in pieces that overlap by half.
+
+    What is near a common phrase of licences is also given by itself, so that it is seen whole.
+    """
+    cued = _CUE.search(text)
+    for number, paragraph in enumerate(text.split("\n")):
+        done = -1
+        for cue in _CUE.finditer(paragraph) if cued else ():
+            if cue.start() > done:
+                done = cue.start() + NEAR_CHARS
+                yield number, paragraph[max(0, cue.start() - NEAR_CHARS // 4):done]
+        if paragraph and not paragraph.isspace():
+            for at in range(0, max(1, len(paragraph) - NEAR_CHARS // 2), NEAR_CHARS // 2):
+                yield number, paragraph[at:at + NEAR_CHARS]
 
 
 def train(docs: DataFrame, seed: int = 0) -> LicenseModel:
@@ -102,6 +116,7 @@ def train(docs: DataFrame, seed: int = 0) -> LicenseModel:
     for name in made_up:
         for form in ("Licensed under the {} License, version {}.", "This work is licensed under the terms of the {} licence {}.", "Released under the {} License {}."):
             rows += [(word_runs(form.format(name, v)), UNKNOWN) for v in range(1, 6)]
+    rows += [(word_runs(statement), UNKNOWN) for statement in OTHER_STATEMENTS for _ in range(VARIANTS // 4)]
     sample = docs.where("text IS NOT NULL").select("doc_id", F.substring("text", 1, 2000).alias("text")).orderBy(F.xxhash64("doc_id")).limit(PARAGRAPH_SAMPLE)
     plain = [p for r in sample.collect() for p in r["text"].split("\n") if p and not _CUE.search(p)]
     rows += [(word_runs(p[:400]), ORDINARY) for p in plain[:PARAGRAPH_SAMPLE]] + [(set(), ORDINARY)]

@@ -253,6 +253,14 @@ def test_licence_statements_are_named(docs, spark):
     assert {(r["doc_id"], r["paragraph"], r["license"]) for r in found} == {(1, 1, "mit"), (2, 0, "unknown")}
 
 
+def test_licences_are_found_without_common_phrases(docs, spark):
+    stated = ["CC-BY-SA 4.0", "CC0 1.0 Universal", "GPLv3 or later", "MIT-Lizenz", "Licencia Creative Commons",
+              "Permission to use, copy, modify, and/or distribute this software for any purpose is hereby granted"]
+    rows = [(i, f"ban dura\n{line}\nkist") for i, line in enumerate(stated)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licenses.train(docs)).collect()
+    assert {(r["doc_id"], r["paragraph"]) for r in found} == {(i, 1) for i in range(len(stated))}
+
+
 def test_empty_tables_give_empty_results(docs, spark, tmp_path):
     none = docs.limit(0)
     none.write.parquet(f"{tmp_path}/none")
