@@ -3,7 +3,7 @@
 The rows are written once in numbered blocks. How many go from each block to each shard is drawn
 first, as a **communication matrix**: a row of it is a multivariate hypergeometric draw from what
 the shards still take, so sizes come out exact and every assignment of rows to shards is equally
-likely. The rows of a block are then permuted by dealing out its draws in random order, exchanged,
+likely (from 10**9 rows on, only nearly so). The rows of a block are then permuted by dealing out its draws in random order, exchanged,
 and permuted again inside each shard. A row's shard follows from its written number alone, so it
 does not matter how later jobs split the written table.
 """
@@ -43,7 +43,10 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
 
 
 def _hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
-    """numpy draws from up to 10**9 items; larger pools are drawn from half by half."""
+    """numpy draws from up to 10**9 items; larger pools are drawn from half by half.
+
+    How the draws divide between the halves is then approximate, a rounded normal variate.
+    """
     if not draws or not good:
         return 0
     if good + bad < 10**9:
