@@ -13,15 +13,14 @@ Spark's permissive JSON reader, in the JVM and in one pass:
   since 1970-01-01 00:00:00 UTC.
 
 A line "loses information" when it is not a JSON object, or when a field whose JSON value
-was present and not null comes out null. Fields are read as variants, which keep the type of
-their JSON value, so one reading of a line serves both.
+was present and not null comes out null.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType, TimestampType, VariantType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 from pyspark.sql.window import Window
 
 from cardroom.functions.text import file_kind, is_blank
@@ -30,9 +29,13 @@ from cardroom.schemas import BY_KIND
 
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END = "__end"
-NUMBERS = r"^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
 META = ("file_name", "line_no", "received_at")
 
+# Numbers and truth values outside JSON strings. MARK before a text says that it stood there as one.
+_LITERALS = (r'\G((?:[^"0-9tf-]++|"(?:[^"\\]++|\\.)*+")*+)'
+             r'((?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false)(?![0-9.eE+-]|\s*:))')
+MARK = r"\u0001"
+
 
 def _kind_of(kind: str) -> StructType:
     if kind not in BY_KIND:
@@ -40,26 +43,23 @@ def _kind_of(kind: str) -> StructType:
     return BY_KIND[kind]
 
 
-def _col(line: Column | str) -> Column:
-    return F.col(line) if isinstance(line, str) else line
-
+# The expressions of this module are written as SQL text, in which `line` is the name of a column.
 
-def _values(line: Column | str, schema: StructType) -> Column:
-    """The line and an end mark read as a JSON array: '[' + line + ',{"__end":1}]'.
+def _values(line: str, fields: str) -> str:
+    """The line and an end mark read as a JSON array: '[' + line + ',{"__end":"<hash of the line>"}]'.
 
     Spark's JSON reader stops after the first value of a text, so a line such as
     '{"a": 1} xyz' or '{"a": 1}] xyz' would pass for one object if read on its own. Here only a
     line that holds exactly one object gives an array of two with the mark in the second.
     """
-    fields = [StructField(f.name, VariantType()) for f in schema.fields]
-    marked = F.concat(F.lit("["), _col(line), F.lit(f',{{"{END}":1}}]'))
-    return F.from_json(marked, ArrayType(StructType([*fields, StructField(END, IntegerType())])), PARSE_OPTIONS)
+    return (f"""from_json(concat('[', {line}, ',{{"{END}":"', xxhash64({line}), '"}}]'), 'array<struct<{fields}{END}: string>>', """
+            f"map({', '.join(repr(text) for option in PARSE_OPTIONS.items() for text in option)}))")
 
 
-def _single(values: Column) -> Column:
+def _single(values: str, line: str) -> str:
     """The line was exactly one JSON object."""
-    first, second = F.get(values, 0), F.get(values, 1)
-    return F.coalesce((F.size(values) == 2) & first.isNotNull() & first[END].isNull() & (second[END] == 1), F.lit(False))
+    return (f"coalesce(size({values}) = 2 AND get({values}, 0) IS NOT NULL "
+            f"AND get({values}, 1).{END} = string(xxhash64({line})), false)")
 
 
 # Seconds since the epoch of the first and last instants a time may hold, in years 1 to 9999.
@@ -69,75 +69,115 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d(\.\d{1,9})?"
 
 
-def _time(text: Column, seconds: Column) -> Column:
+def _time(text: str, seconds: str = "bigint(NULL)") -> str:
     """A time from its text or from whole seconds; null for any other layout or an impossible date."""
-    zoned = F.when(text.rlike(f"^{_DATE}$"), F.concat(text, F.lit("T00:00:00Z"))).when(
-        text.rlike(f"^{_DATE}[ T]{_CLOCK}$"), F.concat(text, F.lit("Z"))).when(
-        text.rlike(f"^{_DATE}T{_CLOCK}(Z|[+-]\\d\\d:\\d\\d)$"), text)
-    return F.coalesce(zoned.try_cast("timestamp"),
-                      F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds)))
-
-
-def _field(value: Column, field: StructField, line: Column, any_text: bool) -> Column:
-    """A field's value under the schema, from the variant it was read as."""
-    kind = F.schema_of_variant(value)
-    text = F.try_variant_get(value, "$", "string")
-    whole = F.when(kind == "BIGINT", F.try_variant_get(value, "$", "bigint"))
-    if isinstance(field.dataType, LongType):
-        return whole
-    if isinstance(field.dataType, TimestampType):
-        return _time(F.when(kind == "STRING", text), whole)
-    # The variant drops trailing zeros of a fraction, so its text is taken from the line.
-    written = F.regexp_extract(line, rf'"{field.name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    number = F.when(kind == "BIGINT", text).otherwise(F.when(written != "", written).otherwise(text))
-    other = F.when(kind != "VOID", text) if any_text else F.lit(None).cast("string")
-    return F.when(kind == "STRING", text).when(kind.rlike(NUMBERS), number).otherwise(other)
-
-
-def _typed_row(values: Column, schema: StructType, line: Column | str) -> Column:
-    """The schema's fields; all null when the line is not one JSON object."""
-    whole, row = _single(values), F.get(values, 0)
-    any_text = schema == BY_KIND["player"]
-    return F.struct(*[F.when(whole, _field(row[f.name], f, _col(line), any_text)).alias(f.name) for f in schema.fields])
+    return f"""coalesce(try_cast(CASE
+        WHEN {text} RLIKE r'^{_DATE}[ T]{_CLOCK}$' THEN {text} || 'Z'
+        WHEN {text} RLIKE r'^{_DATE}$' THEN {text} || 'T00:00:00Z'
+        WHEN {text} RLIKE r'^{_DATE}T{_CLOCK}(Z|[+-][0-9][0-9]:[0-9][0-9])$' THEN {text} END AS timestamp),
+        CASE WHEN {seconds} BETWEEN {FIRST_SECOND} AND {LAST_SECOND} THEN timestamp_seconds({seconds}) END)"""
+
 
+def _struct(fields: dict[str, str], lossy: str) -> str:
+    return f"named_struct({''.join(f'{name!r}, {value}, ' for name, value in fields.items())}'lossy', {lossy})"
 
-def _lost(values: Column, typed: Column, schema: StructType) -> Column:
-    row, lost = F.get(values, 0), ~_single(values)
+
+def _exact_row(line: str, schema: StructType) -> str:
+    """The fields of a line and `lossy`, by the exact text and type of each value.
+
+    Numbers and truth values are put in quotes behind a mark first, since the reader would write
+    1.50 as 1.5. Only player fields keep objects and arrays; they are read as text, in which keys
+    stay in order.
+    """
+    any_text = schema == BY_KIND["player"]
+    texts, fields, lost = {}, {}, []
+    for f in schema.fields:
+        value, text = f"get(v, 0).{f.name}", f"t.{f.name}"
+        texts[f.name] = value if any_text else f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN try_variant_get({value}, '$', 'string') END"
+        present = f"{value} IS NOT NULL" if any_text else f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
+        literal = f"CASE WHEN startswith({text}, '{MARK}') THEN substring({text}, 2) END"
+        whole = f"CASE WHEN {text} RLIKE '^{MARK}-?[0-9]+$' THEN try_cast(substring({text}, 2) AS bigint) END"
+        if isinstance(f.dataType, LongType):
+            fields[f.name] = whole
+        elif isinstance(f.dataType, TimestampType):
+            fields[f.name] = _time(text, whole)
+        elif any_text:
+            fields[f.name] = f"""coalesce({literal}, regexp_replace({text}, r'"\\\\u0001([^"]*)"', '$1'))"""
+        else:
+            fields[f.name] = f"CASE WHEN NOT startswith({text}, '{MARK}') THEN {text} WHEN {literal} NOT IN ('true', 'false') THEN {literal} END"
+        lost.append(f"{present} AND {fields[f.name]} IS NULL")
+    kind = "string" if any_text else "variant"
+    nothing = _struct({f.name: f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields}, "true")
+    quoted = f"""regexp_replace({line}, r'{_LITERALS}', r'$1"\\\\u0001$2"')"""
+    return f"""element_at(transform(array({quoted}), q -> element_at(transform(
+        array({_values("q", "".join(f"{f.name}: {kind}, " for f in schema.fields))}), v -> element_at(transform(
+        array({_struct(texts, "false")}), t -> CASE WHEN {_single("v", "q")} THEN {_struct(fields, " OR ".join(lost))} ELSE {nothing} END
+        ), 1)), 1)), 1)"""
+
+
+def _steps(line: str, schema: StructType, flag: bool = False) -> tuple[str, str, str]:
+    """How a line is read: its values v, from these its times t, and from both the row.
+
+    The row is a struct of the schema's fields and `lossy`, which is only reliable with `flag`.
+
+    Fields are null when the line is not one JSON object. Most lines are read once, with ids as
+    numbers and all else as text. Where that fails, or leaves open which JSON type a value had or
+    what was lost, the line is read again by the exact text of its values.
+    """
+    any_text = schema == BY_KIND["player"]
+    # What the reader may have written anew: fractions, exponents, objects and arrays, and, where only
+    # text and numbers count, truth values.
+    unclear = r"^(0|-\d+|-?\d+(\.\d+(E-?\d+)?|E-?\d+)|[\[{](?s:.*))$" if any_text else r"^([-\d\[{](?s:.*)|true|false)$"
+    read, fields, clear = "", {}, [_single("v", line)]
     for f in schema.fields:
-        present = F.coalesce(F.schema_of_variant(row[f.name]) != "VOID", F.lit(False))
-        lost = lost | (present & typed[f.name].isNull())
-    return lost
+        value = f"get(v, 0).{f.name}"
+        if isinstance(f.dataType, TimestampType):
+            fields[f.name] = f"t.{f.name}"
+            clear.append(f"({value} IS NULL OR t.{f.name} IS NOT NULL)")
+        else:
+            fields[f.name] = value
+            if isinstance(f.dataType, StringType):
+                clear.append(f"({value} IS NULL OR NOT {value} RLIKE r'{unclear}')")
+            elif flag:
+                clear.append(f"{value} IS NOT NULL")
+        read += f"{f.name}: {'bigint' if isinstance(f.dataType, LongType) else 'string'}, "
+    times = {f.name: _time(f"get(v, 0).{f.name}") for f in schema.fields if isinstance(f.dataType, TimestampType)}
+    row = f"CASE WHEN {' AND '.join(clear)} THEN {_struct(fields, 'false')} ELSE {_exact_row(line, schema)} END"
+    return _values(line, read), _struct(times, "false"), row
+
+
+def _row(line: str, schema: StructType, flag: bool = False) -> Column:
+    values, times, row = _steps(line, schema, flag)
+    return F.expr(f"element_at(flatten(transform(array({values}), v -> transform(array({times}), t -> {row}))), 1)")
 
 
 # Each parse below appears once in its expression and is bound to a lambda variable, so
 # however often a result is used, and even when the optimizer moves a filter onto the
 # expression, the line is parsed once.
 
-def parsed(line: Column | str, kind: str) -> Column:
+def parsed(line: str, kind: str) -> Column:
     """The line parsed under the kind's schema, as a struct; all fields null when the line is
     not exactly one JSON object."""
-    schema = _kind_of(kind)
-    return F.element_at(F.transform(F.array(_values(line, schema)), lambda v: _typed_row(v, schema, line)), 1)
+    return _row(line, _kind_of(kind)).dropFields("lossy")
 
 
-def is_object(line: Column | str) -> Column:
+def is_object(line: str) -> Column:
     """True when the whole line is exactly one JSON object (outer white space allowed, any keys)."""
-    return F.exists(F.array(_values(line, StructType())), _single)
+    return F.expr(f"exists(array({_values(line, '')}), v -> {_single('v', line)})")
 
 
-def not_an_object(line: Column | str) -> Column:
+def not_an_object(line: str) -> Column:
     """True when a (non-blank) line is not one complete JSON object."""
     return ~is_object(line)
 
 
-def lossy(line: Column | str, kind: str) -> Column:
+def lossy(line: str, kind: str) -> Column:
     """True when reading the line under the kind's schema loses information.
 
     It does when the line is not one JSON object, or when a field whose JSON value is present
     and not null comes out null (a wrong type, an unreadable time).
     """
-    schema = _kind_of(kind)
-    return F.exists(F.array(_values(line, schema)), lambda v: _lost(v, _typed_row(v, schema, line), schema))
+    return _row(line, _kind_of(kind), flag=True)["lossy"]
 
 
 def lines_of_kind(landing: DataFrame, kind: str) -> DataFrame:
@@ -152,23 +192,19 @@ def parse_lines(landing: DataFrame, kind: str, keep_meta: bool = False, keep_fla
 
     keep_meta adds file_name, line_no and received_at; keep_line adds the line itself;
     keep_flag adds `lossy`, true when the line lost information in parsing (see the module
-    note). The parsed fields are produced by a generator over a one-element array, so a
-    later filter on them stays above the parse instead of being copied into it.
+    note). Each step is a generator over a one-element array, so a later filter stays above the
+    parse instead of being copied into it.
     """
     schema = _kind_of(kind)
     rows = lines_of_kind(landing, kind).where(~is_blank("line"))
     meta = [F.col(c) for c in META] if keep_meta else []
     if keep_line:
         meta.append(F.col("line"))
-    def row(v: Column) -> Column:
-        typed = _typed_row(v, schema, "line")
-        if not keep_flag:
-            return typed
-        fields = [typed[f.name].alias(f.name) for f in schema.fields]
-        return F.struct(*fields, _lost(v, typed, schema).alias("lossy"))
-
-    values = F.transform(F.array(_values("line", schema)), row)
-    return rows.select(*meta, F.inline(values))
+    values, times, row = _steps("line", schema, keep_flag)
+    read = rows.selectExpr("file_name", "line_no", "received_at", "line", f"inline(array(struct({values} AS v)))")
+    timed = read.selectExpr("*", f"inline(array(struct({times} AS t)))")
+    typed = timed.select(*meta, F.expr(f"inline(array({row}))"))
+    return typed if keep_flag else typed.drop("lossy")
 
 
 def bad_lines(landing: DataFrame) -> DataFrame:

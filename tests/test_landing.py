@@ -232,3 +232,36 @@ def test_odd_event_lines(spark, line, expected, lossy):
     assert landing.bad_lines(rows).count() == lossy
     whole = line.startswith("{\"") and not line.endswith(("junk", "6}", "NaN}")) or line.startswith(" ")
     assert landing.file_stats(rows).first()["malformed"] == (not whole)
+
+
+def test_values_keep_their_text_whatever_surrounds_them(spark):
+    """Made-up lines whose keys, numbers and objects are easy to mistake."""
+    def read(kind, *lines):
+        return [list(r[0]) for r in spark.createDataFrame([(x,) for x in lines], "line string").select(landing.parsed("line", kind)).collect()]
+
+    events = read("event", '{"x":{"event_type":5},"event_type":1.50}', '{"event_id":1,"__end":1}', '{"event_id":2,"__end":{"a":"]"}}',
+                  '{"event_type":"true","game_id":"7","event_id":3}', '{"event_type":true,"event_id":1.0,"player_id":4}',
+                  '{"event_type":{"a":1},"event_id":5}', '{"event_type":"{\\"a\\":1}","event_time":"5"}', '{"event_type":-0,"event_time":5}',
+                  '{"event_id":1},{"__end":1}', '{"event_id":1}] x', '{"event_id":12345678901234567890,"event_type":"12"}',
+                  '{"event_type":"' + "long \\\\u00e9 " * 9000 + '","event_time":"2021-03-01"}')
+    none = [None] * 5
+    assert [r[:4] for r in events[:8]] == [
+        [None, None, None, "1.50"], [1, None, None, None], [2, None, None, None], [3, None, None, "true"], [None, None, 4, None],
+        [5, None, None, None], [None, None, None, '{"a":1}'], [None, None, None, "-0"]]
+    assert [r[4] for r in events[6:8]] == [None, dt.datetime(1970, 1, 1, 0, 0, 5)]
+    assert events[8:11] == [none, none, [None, None, None, "12", None]]
+    assert len(events[11][3]) > 9000 and events[11][4] == dt.datetime(2021, 3, 1)
+
+    players = read("player", '{"id":1,"description":{"b":1,"a":2.50},"phone":06}', '{"id":1,"description":{"b":1,"a":[2.50,"1.50",true]},"phone":6e2}',
+                   '{"phone":"06.12","address":-0,"email":false,"id":"1"}')
+    assert players == [[None] * 7, [1, None, None, None, None, "6e2", '{"b":1,"a":[2.50,"1.50",true]}'],
+                       [None, None, None, "-0", "false", "06.12", None]]
+    games = read("game", '{"game_id":1,"started_at":"2021-03-01"}', '{"game_id":1,"started_at":"2021-03-01T10:00:00.5+02:00"}', '{"started_at":true,"type":7.10}')
+    assert [g[3] for g in games] == [dt.datetime(2021, 3, 1), dt.datetime(2021, 3, 1, 8, 0, 0, 500000), None] and games[2][2] == "7.10"
+
+
+def test_lossy_lines_are_those_with_a_value_that_cannot_be_kept(spark):
+    lines = {'{"event_id":null,"event_type":"CALL"}': False, '{"event_type":"CALL"}': False, '{"event_id":"1"}': True, '{"event_type":{}}': True,
+             '{"event_type":null}': False, '{"event_time":"soon"}': True, '{"event_time":""}': True, '{"event_type":2.50}': False, '{}': False, '{} {}': True}
+    found = spark.createDataFrame([(x,) for x in lines], "line string").select("line", landing.lossy("line", "event").alias("lossy"))
+    assert {r["line"]: r["lossy"] for r in found.collect()} == lines
