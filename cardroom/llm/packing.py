@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from cardroom.storage import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 RANK_GROUP = 100_000
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 600_000
 TEXTS_TOGETHER = 64
 
 # White space as the byte-level tokenizer's split pattern sees it. A cut in front of white space
@@ -52,17 +54,31 @@ class ChunkTokenizer:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+
+    @classmethod
+    def of_worker(cls, tokenizer_file: str) -> ChunkTokenizer:
+        """The tokenizer of this Python worker, which lives on from task to task with all it remembers."""
+        kept = sys.modules.setdefault("cardroom_chunk_tokenizers", ModuleType("cardroom_chunk_tokenizers")).__dict__
+        if tokenizer_file not in kept:
+            kept[tokenizer_file] = cls(tokenizer_file)
+        return kept[tokenizer_file]
+
+    def _learn(self, chunks: set[str]) -> None:
+        again = chunks & self._older.keys()
+        self._known.update((chunk, self._older[chunk]) for chunk in again)
+        new = list(chunks - again)
+        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else []
+        self._known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), TEXTS_TOGETHER):
             chunked = [_CHUNKS.findall(text) for text in texts[at:at + TEXTS_TOGETHER]]
-            new = set().union(*chunked).difference(self._known)
-            if len(self._known) + len(new) > CACHED_CHUNKS:
-                self._known.clear()
-                new = set().union(*chunked)
-            if new:
-                encoded = self._tokenizer.encode_batch_fast(list(new), add_special_tokens=False)
-                self._known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
+            found = set().union(*chunked)
+            new = found.difference(self._known)
+            if len(self._known) + len(new) > CACHED_CHUNKS // 2:  # what was not used for longest makes room
+                self._known, self._older, new = {}, self._known, found
+            self._learn(new)
             for chunks in chunked:
                 yield b"".join(map(self._known.__getitem__, chunks))
 
@@ -78,7 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from zlib import crc32
 
-        tokenize = ChunkTokenizer(tokenizer_file)
+        tokenize = ChunkTokenizer.of_worker(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []

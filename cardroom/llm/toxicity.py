@@ -35,7 +35,7 @@ SWAP_COST = 1.0
 DROP_COST = 1.5
 READINGS = 4  # kept for each pair of last letters, and for each word
 LONGEST = 40  # characters decoded together; longer tokens are read in pieces that overlap by half
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 _EDGE = re.compile(r"^[^\w@$!|€£(+]+|\W+$")
 _REPEATED = re.compile(r"(.)\1\1+")
 _BETWEEN = re.compile(r"[^\w@$!|€£(+]+|_+"), re.compile(r"[\W_]+")  # with and without look-alikes in words
@@ -250,7 +250,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score")
     """
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(map(model.score, texts.to_pylist()), pa.float64())
+            yield pa.array((model.score(text.as_py()) for text in texts), pa.float64())
 
     scored.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return docs.withColumn(column, F.arrow_udf(scored, "double")("text"))
