@@ -14,13 +14,14 @@ not grow with the corpus and no task sees more than a bounded group.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import sys
 from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 from types import ModuleType
 
@@ -35,7 +36,7 @@ from cardroom.storage import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 RANK_GROUP = 100_000
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 200_000
 TEXTS_TOGETHER = 64
 
 # White space as the byte-level tokenizer's split pattern sees it. A cut in front of white space
@@ -45,14 +46,51 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
+# How byte-level tokenizers part a text before merging.
+_PARTS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _encoder(tokenizer_file: str) -> Callable[[list[str]], Iterable[list[int]]]:
+    """A function from texts to the ids that the tokenizer in the file gives them.
+
+    Plain byte-level pair encodings whose merges are numbered in order are run by tiktoken, which
+    gives the same ids several times faster; all others by tokenizers itself.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    slow = lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+    with open(tokenizer_file, encoding="utf-8") as file:
+        settings = json.load(file)
+    model, before = settings["model"], settings.get("pre_tokenizer") or {}
+    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model.get("merges", [])]
+    vocabulary = model.get("vocab", {})
+    plain = (model.get("type") == "BPE" and not settings.get("normalizer") and before.get("type") == "ByteLevel"
+             and before.get("use_regex", True) and not before.get("add_prefix_space") and not model.get("ignore_merges")
+             and all(vocabulary.get(text) == 256 + n for n, text in enumerate(merged)))
+    if not plain:
+        return slow
+
+    import tiktoken
+
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that the file writes as themselves
+    byte = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(sorted({*range(256)}.difference(shown)))}
+    added = [token["content"] for token in settings.get("added_tokens", [])]
+    ranks = {bytes(map(byte.__getitem__, text)): number for text, number in vocabulary.items() if text not in added}
+    encode = tiktoken.Encoding("bytes", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def fast(texts: list[str]) -> Iterable[list[int]]:
+        return (next(iter(slow([text]))) if any(token in text for token in added) else encode(text) for text in texts)
+
+    return fast
+
+
 class ChunkTokenizer:
     """Token ids of texts as little-endian 32-bit bytes, with the ids of common chunks remembered."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._encode = _encoder(tokenizer_file)
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -68,8 +106,7 @@ class ChunkTokenizer:
         again = chunks & self._older.keys()
         self._known.update((chunk, self._older[chunk]) for chunk in again)
         new = list(chunks - again)
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False) if new else []
-        self._known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
+        self._known.update(zip(new, (array("I", ids).tobytes() for ids in self._encode(new))))
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         for at in range(0, len(texts), TEXTS_TOGETHER):

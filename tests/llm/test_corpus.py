@@ -67,6 +67,19 @@ def test_packed_pieces_hold_all_tokens(docs, texts):
         assert found[doc_id] == b"".join(i.to_bytes(4, "little") for i in ids)
 
 
+def test_tokens_are_those_of_whole_texts_when_few_are_remembered(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "CACHED_CHUNKS", 60)
+    monkeypatch.setattr(packing, "TEXTS_TOGETHER", 3)
+    file, rng = packing.default_tokenizer_file(), random.Random(12)
+    odd = ["", " ", "it's 3.50\u3000\u2009naïve\n\n  x", "a<|endoftext|>b <|endoftext|>", "\t\r\n", "日本語 🙂🙂 ﬁ", "x" * 5000, "'ll we'LL  12ab"]
+    texts = [rng.choice(odd) + prose(rng, rng.randrange(60)) + rng.choice(odd) for _ in range(80)]
+    whole = Tokenizer.from_file(file)
+    want = [np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert list(packing.ChunkTokenizer(file)(texts)) == want
+
+
 def test_pipeline_returns_the_tokens_of_its_texts(spark):
     from tokenizers import Tokenizer
 
