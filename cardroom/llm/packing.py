@@ -22,6 +22,7 @@ from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import accumulate
 from types import ModuleType
 
@@ -56,10 +57,13 @@ def _encoder(tokenizer_file: str) -> Callable[[list[str]], Iterable[list[int]]]:
     Plain byte-level pair encodings whose merges are numbered in order are run by tiktoken, which
     gives the same ids several times faster; all others by tokenizers itself.
     """
-    from tokenizers import Tokenizer
+    @cache
+    def tokenizer():
+        from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    slow = lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        return Tokenizer.from_file(tokenizer_file)
+
+    slow = lambda texts: (e.ids for e in tokenizer().encode_batch_fast(texts, add_special_tokens=False))
     with open(tokenizer_file, encoding="utf-8") as file:
         settings = json.load(file)
     model, before = settings["model"], settings.get("pre_tokenizer") or {}
@@ -108,9 +112,9 @@ class ChunkTokenizer:
         new = list(chunks - again)
         self._known.update(zip(new, (array("I", ids).tobytes() for ids in self._encode(new))))
 
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
         for at in range(0, len(texts), TEXTS_TOGETHER):
-            chunked = [_CHUNKS.findall(text) for text in texts[at:at + TEXTS_TOGETHER]]
+            chunked = [_CHUNKS.findall(text) for text in texts[at:at + TEXTS_TOGETHER].to_pylist()]
             found = set().union(*chunked)
             new = found.difference(self._known)
             if len(self._known) + len(new) > CACHED_CHUNKS // 2:  # what was not used for longest makes room
@@ -135,8 +139,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            texts = batch.column(1).to_pylist()
-            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenize(texts)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenize(batch.column(1))):
                 ids += end
                 total = len(ids) // 4
                 bounds = [0, *range(total % capacity or min(capacity, total), total + 1, capacity)]

@@ -42,6 +42,13 @@ _BETWEEN = re.compile(r"[^\w@$!|€£(+]+|_+"), re.compile(r"[\W_]+")  # with an
 _LETTER = re.compile(r"[a-z]")
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller parts, so that a worker never holds the words of many texts at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def letter_counts(docs: DataFrame) -> DataFrame:
     """How often each run of three letters occurs in the words of all documents: gram, n.
 
@@ -49,10 +56,10 @@ def letter_counts(docs: DataFrame) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams: Counter[str] = Counter()
-        for batch in batches:
+        for texts in _slices(batches):
             words: Counter[str] = Counter()
-            for text in batch.column(0).to_pylist():
-                words.update(text.lower().split())
+            for text in texts.column(0):
+                words.update(text.as_py().lower().split())
             for word, n in words.items():
                 if word.isalpha():
                     spelled = "^^" + re.sub("[^a-z]", "~", word) + "$"
@@ -205,9 +212,9 @@ def train(docs: DataFrame, labels: DataFrame, train_documents: int = TRAIN_DOCUM
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for texts in _slices(batches, 200):
             found: Counter[tuple[str, int]] = Counter()
-            for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
+            for text, toxic in zip(*(c.to_pylist() for c in texts.columns)):
                 forms: Iterable[str] = {f for token in tokens(text or "") for f in restorer.forms(token)[0]}
                 found.update((m, toxic) for m in {m for form in forms for m in marks(form)} | {""})
             yield pa.RecordBatch.from_arrays(
@@ -233,8 +240,8 @@ def train(docs: DataFrame, labels: DataFrame, train_documents: int = TRAIN_DOCUM
     model = ToxicityModel(restorer, weights)
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(*model.evidence(text), float(toxic)) for text, toxic in zip(*(c.to_pylist() for c in batch.columns))]
+        for texts in _slices(batches, 200):
+            rows = [(*model.evidence(text), float(toxic)) for text, toxic in zip(*(c.to_pylist() for c in texts.columns))]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.float64()) for c in zip(*rows)] or [pa.array([], pa.float64())] * 4,
                                              ["one", "strongest", "marked", "toxic"])
 

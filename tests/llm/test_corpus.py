@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -77,7 +78,7 @@ def test_tokens_are_those_of_whole_texts_when_few_are_remembered(monkeypatch):
     texts = [rng.choice(odd) + prose(rng, rng.randrange(60)) + rng.choice(odd) for _ in range(80)]
     whole = Tokenizer.from_file(file)
     want = [np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
-    assert list(packing.ChunkTokenizer(file)(texts)) == want
+    assert list(packing.ChunkTokenizer(file)(pa.array(texts))) == want
 
 
 def test_pipeline_returns_the_tokens_of_its_texts(spark):
