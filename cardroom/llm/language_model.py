@@ -1,23 +1,21 @@
 """Score documents with a language model learned from the corpus itself.
 
-The model is a **weighted backoff automaton** over words. A state is the last word read. Its arcs
-are all pairs seen LEAST_PAIR times or more; a word without an arc takes the failure arc to the
-state without history, at the weight that discounting has set aside, and is read there. A word
-that is rare in itself fails once more: what was set aside for unseen words goes to an automaton
-of the same make over letters, which spells it.
-
-The arcs grow with the corpus, so they stand in a written table, each with what it gains over the
-failure arc. A text's score is then a sum over its words and its pairs: those that make up a
-larger share of the corpus are kept in memory, and the others are looked up with a join. A filter
-of fixed size spares most pairs without an arc the join; it never changes a score. Per document
-the unigram score with additive smoothing is given as a baseline.
+The model is a **weighted backoff automaton** over words. Its states are the last one or two words
+read, for every pair of words and every word that the training texts hold. A state has an arc for
+each word that followed it there; any other word takes the failure arc to the state with one word
+less, and at last a word is read without history. Counts are smoothed by a Dirichlet prior around
+the shorter history, so the odds of a state add up to one. A text is read once from left to right,
+carrying the state along and adding up log probabilities.
+
+The automaton grows with the corpus and is never in one place. Texts are encoded in blocks, and
+each block tells how often it holds each run of one to three words. Those counts meet by ranges of
+their hashes, sorted and packed, and every block is told what the others have counted. So each
+block has the part of the automaton that its texts can reach, with the counts of the whole corpus.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from math import log10
 
 import numpy as np
@@ -28,143 +26,13 @@ from pyspark.sql import functions as F
 from cardroom.sources.tables import read_table
 from cardroom.storage import materialize
 
-MIN_SHARE = 2e-6  # of all tokens, for a word or a pair to be kept in memory
-SPELLING_SHARE = 1e-5  # of the distinct words, for a run of letters
-SPELLED = 4  # letters of history and the letter they predict
-DISCOUNT = 0.7
-PAIR_DISCOUNT = 1.5
-LEAST_PAIR = 4
 SMOOTHING = 0.1
-FLUSH_ENTRIES = 1_000_000
-TOKENS_TOGETHER = 500_000
-PAIRED_TOGETHER = 4_000_000
-FILTER_BITS = 27  # the filter has 2**27 bits
+PRIORS = {2: 600.0, 3: 2.0}  # weight of the shorter history, in tokens, by words in a run
+BLOCK_TOKENS = 1_000_000
+RANGE_TOKENS = 2_000_000  # tokens of the corpus for each range of hashes
+READ_TOGETHER = 256  # words of a text read in one go; longer texts are read in several places at once
 END = b"\n"  # no word holds white space
-LENGTH_AT = 8 * (SPELLED + 1)  # the bit of a run of letters from which its length stands
-
-
-def _counted(docs: DataFrame, name: str, count) -> DataFrame:
-    """name, n: what `count(counter, words)` counts over the lower-cased words of all texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], [name, "n"])
-
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                count(found, [*text.lower().split(), END])
-                if len(found) > FLUSH_ENTRIES:
-                    yield out()
-                    found.clear()
-        yield out()
-
-    partial = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(run, f"{name} binary, n long")
-    return partial.groupBy(name).agg(F.sum("n").alias("n"))
-
-
-def _letter_runs(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each letter of the words, their ends included, together with 0 to SPELLED letters before it.
-
-    A run is a number: its bytes, and above these its length. With the runs comes which of them
-    lie within one word, whose start counts as a letter.
-    """
-    text = np.frombuffer(b"\0" * SPELLED + END + END.join(words) + END, "u1").astype("i8")
-    position = np.arange(len(text))
-    start = np.maximum.accumulate(np.where(text == END[0], position, 0))
-    before = position[SPELLED + 1:] - start[SPELLED:-1]
-    runs = np.zeros(len(before), "i8")
-    for history in range(SPELLED + 1):
-        first = SPELLED + 1 - history
-        runs = runs | text[first:first + len(before)] << 8 * history
-        yield runs + (history + 1 << LENGTH_AT), before >= history
-
-
-def _spellings(words: DataFrame, common: int) -> DataFrame:
-    """run, n: how often each run of letters occurs in the distinct words too rare for the automaton."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found = [np.unique(runs[whole], return_counts=True) for runs, whole in _letter_runs(batch.column(0).to_pylist())]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)], ["run", "n"])
-
-    return words.where(F.col("n") < common).select("word").mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-
-
-def _history(runs: np.ndarray) -> np.ndarray:
-    """The runs without their last letter."""
-    length = runs >> LENGTH_AT
-    return (runs & (1 << LENGTH_AT) - 1) >> 8 | length - 1 << LENGTH_AT
-
-
-def _shorter(runs: np.ndarray) -> np.ndarray:
-    """The runs without their first letter."""
-    length = (runs >> LENGTH_AT) - 1
-    return runs & (1 << 8 * length) - 1 | length << LENGTH_AT
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), otherwise)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], otherwise)
-
-
-class Speller:
-    """An automaton over letters whose states are the last letters read, up to SPELLED of them.
-
-    Counts are discounted; what that sets aside is the weight of a state's failure arc to the one
-    with a letter less, and without any letter all bytes have even odds.
-    """
-
-    def __init__(self, counts: dict[int, int]):
-        self._runs = np.array(sorted(counts), "i8")
-        n = np.array([counts[run] for run in self._runs.tolist()], "f8")
-        self._states, at = np.unique(_history(self._runs), return_inverse=True)
-        total = np.bincount(at, n, len(self._states))
-        left = DISCOUNT * np.bincount(at, minlength=len(self._states)) / total
-        share, length = (n - DISCOUNT) / total[at], self._runs >> LENGTH_AT
-        for letters in range(1, SPELLED + 2):  # sorted by length, so shorter runs are done first
-            own = length == letters
-            below = _look_up(self._runs, share, _shorter(self._runs[own]), 1 / 256) if letters > 1 else 1 / 256
-            share[own] += left[at[own]] * below
-        self._arcs, self._failure = np.log10(share), np.log10(left)
-
-    def _letters(self, runs: np.ndarray) -> np.ndarray:
-        """log10 probability of the last letter of each run after the others."""
-        total, open_runs = np.zeros(len(runs)), np.arange(len(runs))
-        while len(open_runs):
-            arc = _look_up(self._runs, self._arcs, runs, np.nan)
-            failed = np.isnan(arc)
-            total[open_runs[~failed]] += arc[~failed]
-            open_runs, runs = open_runs[failed], runs[failed]
-            total[open_runs] += _look_up(self._states, self._failure, _history(runs), 0.0)
-            single = runs >> LENGTH_AT == 1
-            total[open_runs[single]] -= log10(256)
-            open_runs, runs = open_runs[~single], _shorter(runs[~single])
-        return total
-
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word, its end included."""
-        if not words:
-            return np.zeros(0)
-        longest = np.zeros(0, "i8")
-        for runs, whole in _letter_runs(words):
-            longest = np.where(whole, runs, longest) if len(longest) else runs
-        distinct, at = np.unique(longest, return_inverse=True)
-        ends = np.cumsum([len(word) + 1 for word in words])
-        return np.add.reduceat(self._letters(distinct)[at], np.concatenate(([0], ends[:-1])))
-
-
-class _Hashes(dict[bytes, int]):
-    """The hash of each word as Spark's xxhash64 gives it."""
-
-    def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh64_intdigest
-
-        found = xxh64_intdigest(word, 42)
-        self[word] = found = found - (found >> 63 << 64)
-        return found
+BLOCK = "doc_ids array<long>, trained array<boolean>, lengths array<long>, tokens binary, words binary"
 
 
 class _Numbers(dict[bytes, int]):
@@ -175,191 +43,183 @@ class _Numbers(dict[bytes, int]):
         return found
 
 
-def _pair_keys(states: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One number for each pair of hashes; _pair_key is the same as a column."""
-    turned = states.view("u8")
-    return (turned << np.uint64(23) | turned >> np.uint64(41)).view("i8") ^ words
-
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers with all first bytes together, then all second ones, so that small ones compress well."""
+    return numbers.view("u1").reshape(-1, numbers.itemsize).T.tobytes()
 
-def _pair_key(state: str, word: str) -> Column:
-    return F.shiftleft(state, 23).bitwiseOR(F.shiftrightunsigned(state, 41)).bitwiseXOR(F.col(word))
 
+def _unpacked(data: bytes, kind: str = "i8") -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
-def _pairs(docs: DataFrame) -> DataFrame:
-    """state, word, n: how often each word follows another, both as hashes; END precedes every text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, texts, waiting = _Hashes(), [], 0
 
-        def out() -> pa.RecordBatch:
-            words = np.concatenate([np.array([hashes[END]], "i8"), *texts])  # the end of a text precedes the next
-            _, at, n = np.unique(_pair_keys(words[:-1], words[1:]), return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(words[at]), pa.array(words[at + 1]), pa.array(n)], ["state", "word", "n"])
+def _encoded(docs: DataFrame, training: Column) -> DataFrame:
+    """The texts in blocks of about BLOCK_TOKENS: words numbered within the block, END after each text."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block(doc_ids: list, trained: list, texts: list[np.ndarray], numbers: _Numbers) -> pa.RecordBatch:
+            columns = [[doc_ids], [trained], [[len(t) for t in texts]], [_packed(np.concatenate(texts))], [END.join(list(numbers)[1:])]]
+            kinds = [pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_ids", "trained", "lengths", "tokens", "words"])
 
+        doc_ids, trained, texts, numbers, waiting = [], [], [], _Numbers({END: 0}), 0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                own = [*text.lower().split(), END]
-                texts.append(np.fromiter(map(hashes.__getitem__, own), "i8", len(own)))
+            for doc_id, text, train in zip(*batch.columns):
+                own = text.as_py().lower().split()
+                own.append(END)
+                doc_ids.append(doc_id.as_py())
+                trained.append(train.as_py())
+                texts.append(np.fromiter(map(numbers.__getitem__, own), "i4", len(own)))
                 waiting += len(own)
-                if waiting > PAIRED_TOGETHER:
-                    yield out()
-                    texts, waiting = [], 0
-                if len(hashes) > FLUSH_ENTRIES:
-                    hashes.clear()
-        yield out()
+                if waiting >= BLOCK_TOKENS:
+                    yield block(doc_ids, trained, texts, numbers)
+                    doc_ids, trained, texts, numbers, waiting = [], [], [], _Numbers({END: 0}), 0
+        if texts:
+            yield block(doc_ids, trained, texts, numbers)
 
-    partial = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(run, "state long, word long, n long")
-    return partial.groupBy("state", "word").agg(F.sum("n").alias("n"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+                       F.coalesce(training, F.lit(False)).alias("train"))
+    return rows.mapInArrow(encode, BLOCK).withColumn("block", F.monotonically_increasing_id())
 
 
-def _columns(rows: DataFrame) -> list[np.ndarray]:
-    """The columns of a small table, in the order of the first."""
-    table = rows.toArrow()
-    columns = [column.to_numpy() for column in table.columns]
-    order = np.argsort(columns[0])
-    return [column[order] for column in columns]
+class Runs:
+    """The runs of one to three words in a block: distinct hashes in order, which run ends at each token, and counts.
 
-
-@dataclass
-class Automaton:
-    """What is kept in memory: the common words and arcs, by sorted hashes, as log10 probabilities.
-
-    `alone` is a word's probability without history times its state's failure weight, `gains` is
-    what an arc adds to that. `others` has a bit for each arc that is looked up in the written table.
+    Runs do not reach over the end of a text, but the end before its first word is part of them.
     """
 
-    words: np.ndarray
-    alone: np.ndarray
-    base: np.ndarray
-    arcs: np.ndarray
-    gains: np.ndarray
-    others: np.ndarray
-    spell: Speller
-
-
-def train(counts: DataFrame, docs: DataFrame, total: int, distinct: int,
-          min_share: float = MIN_SHARE) -> tuple[Automaton, DataFrame]:
-    """The automaton of a corpus of `total` tokens, and the table of its other words and arcs.
+    def __init__(self, row: dict):
+        from xxhash import xxh64_intdigest
 
-    The table has key, kind (1 for words, 2 for arcs), c (a word's count) and value (a word's
-    failure weight or an arc's gain, as log10). Words and arcs with at least min_share of the
-    tokens are kept in memory, at most 1 / min_share of each.
+        self.tokens, self.lengths = _unpacked(row["tokens"], "i4"), np.array(row["lengths"])
+        words = [END, *(row["words"].split(END) if row["words"] else [])]
+        hashes = np.fromiter(map(xxh64_intdigest, words), "u8", len(words))[self.tokens]
+        trained = np.repeat(np.array(row["trained"], "f8"), self.lengths)
+        self.first = np.zeros(len(self.tokens), bool)
+        self.first[np.cumsum(self.lengths) - self.lengths] = True
+        self.keys, self.at, self.counts = {}, {}, {}
+        longer = hashes
+        for words_in_run in (1, 2, 3):
+            if words_in_run > 1:
+                before = np.roll(longer, 1)  # every text ends as the one before it
+                longer = ((before << np.uint64(23) | before >> np.uint64(41)) ^ hashes) * np.uint64(0x9E3779B97F4A7C15)
+                longer &= ~np.uint64(255)  # 56 bits are enough for runs, and pack better
+            ends = slice(None) if words_in_run < 3 else ~self.first
+            self.keys[words_in_run], at = np.unique(longer[ends], return_inverse=True)
+            self.counts[words_in_run] = np.bincount(at, trained[ends], len(self.keys[words_in_run])).astype("i8")
+            self.at[words_in_run] = np.full(len(self.tokens), -1)
+            self.at[words_in_run][ends] = at
+
+
+def _counts_elsewhere(blocks: DataFrame, ranges: int) -> DataFrame:
+    """For each block and range of hashes, what all other blocks count of its runs, in the order of their hashes.
+
+    `distinct` adds up to the number of different runs in training texts.
     """
-    common = max(2, int(total * min_share))
-    spell = Speller({r["run"]: r["n"] for r in _spellings(counts, common).where(
-        F.col("n") >= max(1, int(distinct * SPELLING_SHARE))).collect()})
-
-    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch.column("n").to_numpy()
-            rare, spelled = n < common, np.zeros(len(n))
-            words = batch.column("bytes").filter(pa.array(rare)).to_pylist()
-            spelled[rare] = 10 ** np.maximum(spell(words), -300) * DISCOUNT * (distinct + 1)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array((n - DISCOUNT + spelled) / (total + DISCOUNT))],
-                                             ["word", "n", "alone"])
-
-    least = min(LEAST_PAIR, common)
-    hashed = counts.select(F.xxhash64("word").alias("word"), "n", F.col("word").alias("bytes"))
-    pairs = materialize(_pairs(docs).where(F.col("n") >= LEAST_PAIR))
-    followed = pairs.groupBy(F.col("state").alias("word")).agg(F.sum(F.col("n") - PAIR_DISCOUNT).alias("followed"))
-    words = materialize(hashed.where(F.col("n") >= least).mapInArrow(weighed, "word long, n long, alone double").join(
-        followed, "word", "left").withColumn("failure", 1 - F.coalesce("followed", F.lit(0.0)) / F.col("n")).drop("followed"))
-    states = words.select(F.col("word").alias("state"), F.col("n").alias("c"), "failure")
-    share = (F.col("n") - PAIR_DISCOUNT) / F.col("c")
-    arcs = materialize(pairs.join(states, "state").join(words.select("word", "alone"), "word").select(
-        _pair_key("state", "word").alias("key"), "n", F.log10(1 + share / (F.col("failure") * F.col("alone"))).alias("gain")))
-
-    is_common = F.col("n") >= common
-    known, n, alone = _columns(words.where(is_common).select("word", "n", F.log10(F.col("alone") * F.col("failure"))))
-    kept, gains = _columns(arcs.where(is_common).select("key", "gain"))
-    bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    at, bits = _columns(arcs.where(~is_common).groupBy(F.shiftright(bit, 5).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 31 AS int))")).alias("bits")))
-    others = np.zeros(1 << FILTER_BITS - 5, "u4")
-    others[at] = bits
-    below = log10(total + SMOOTHING * (distinct + 1)) if total else log10(SMOOTHING)
-    rest = words.where(~is_common).select(F.col("word").alias("key"), F.lit(1).alias("kind"), F.col("n").alias("c"), F.log10("failure").alias("value"))
-    rest = rest.unionByName(hashed.where(F.col("n") < least).select(
-        F.col("word").alias("key"), F.lit(1).alias("kind"), F.col("n").alias("c"), F.lit(0.0).alias("value")))
-    rest = rest.unionByName(arcs.where(~is_common).select(
-        "key", F.lit(2).alias("kind"), F.lit(None).cast("long").alias("c"), F.col("gain").alias("value")))
-    return Automaton(known, alone, np.log10(n + SMOOTHING) - below, kept, gains, others, spell), rest
-
-
-def score_documents(docs: DataFrame, training: Column, min_share: float = MIN_SHARE) -> DataFrame:
+            for row in batch.to_pylist():
+                runs = Runs(row)
+                for size, keys in runs.keys.items():
+                    cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+                    told = [(size, r, row["block"], _packed(np.diff(keys[lo:hi], prepend=np.uint64(0))), _packed(runs.counts[size][lo:hi]))
+                            for r, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if hi > lo]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, k) for c, k in zip(zip(*told) if told else [[]] * 5, (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                        ["size", "part", "block", "keys", "n"])
+
+    def answer(told: pa.Table) -> pa.Table:
+        chunks = [np.cumsum(_unpacked(keys, "u8"), dtype="u8") for keys in told["keys"].to_pylist()]
+        own = np.concatenate([_unpacked(n) for n in told["n"].to_pylist()])
+        _, at = np.unique(np.concatenate(chunks), return_inverse=True)
+        total = np.bincount(at, own).astype("i8")
+        others = np.split(total[at] - own, np.cumsum([len(c) for c in chunks])[:-1])
+        distinct = [int(np.count_nonzero(total)), *[0] * (len(chunks) - 1)]
+        return told.select(["size", "part", "block"]).append_column("others", pa.array(map(_packed, others), pa.binary())).append_column(
+            "distinct", pa.array(distinct, pa.int64()))
+
+    told = blocks.mapInArrow(tell, "size int, part long, block long, keys binary, n binary")
+    return told.groupBy("size", "part").applyInArrow(answer, "size int, part long, block long, others binary, distinct long")
+
+
+def read_through(lengths: np.ndarray, last: np.ndarray, arcs: dict[int, np.ndarray], failures: dict[int, np.ndarray]) -> np.ndarray:
+    """log10 probability of each token of texts that follow one another, by reading them from left to right.
+
+    The state is how many of the last words, up to two, the automaton knows together. arcs[n] is the
+    weight of the arc that reads a token in the state of n - 1 words, NaN where there is none, and
+    failures[n] that of the failure arc there. last tells whether a token is known at all, and so can be
+    the state that reading it leads to. Long texts are read in several places at once; each place but
+    a text's first begins two words early to find its state.
+    """
+    starts = np.cumsum(lengths) - lengths
+    pieces = -(-lengths // READ_TOGETHER)
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begin, end = np.repeat(starts, pieces) + nth * READ_TOGETHER, np.repeat(starts + lengths, pieces)
+    end = np.minimum(begin + READ_TOGETHER, end)
+    at, state = begin - np.where(nth > 0, 2, 0), np.where(nth > 0, 0, 1)  # a text begins after an end
+    order = np.argsort(at - end, kind="stable")  # the longest first
+    at, end, state = at[order], end[order], state[order]
+    found = np.zeros(len(last))
+    while len(at):
+        weight, open_places = np.zeros(len(at)), np.ones(len(at), bool)
+        reached = np.zeros(len(at), "i8")
+        for words in (3, 2):
+            here = open_places & (state == words - 1)
+            arc = arcs[words][at]
+            taken = here & ~np.isnan(arc)
+            weight[taken] += arc[taken]
+            reached[taken], open_places[taken] = 2, False
+            failed = here & ~taken
+            weight[failed] += failures[words][at[failed]]
+            state[failed] -= 1
+        weight[open_places] += arcs[1][at[open_places]]
+        reached[open_places] = last[at[open_places]]
+        found[at] = weight  # a place's first two words are read again, and rightly, by the place before
+        at, state = at + 1, reached
+        left = np.searchsorted(at - end, 0)
+        at, end, state = at[:left], end[:left], state[:left]
+    return found
+
+
+def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """Score every document with a model learned from those where `training` is true.
 
     docs: doc_id and text; a null text counts as empty, one end token. Returns for every row
     doc_id, n_tokens, n_known (tokens that training documents have), train_tokens, base_score
-    and score, both log10 probabilities of the whole text. With no training documents every
-    word is spelled at even odds.
+    and score, both log10 probabilities of the whole text: base_score by single words with additive
+    smoothing, which is also how the automaton reads a word without history. All words that training
+    documents lack share the odds of one.
     """
-    learned = docs.where(training)
-    counts = materialize(_counted(learned, "word", lambda found, words: found.update(words)))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    model, rest = train(counts, learned, total, distinct, min_share)
-    below = log10(total + SMOOTHING * (distinct + 1)) if total else log10(SMOOTHING)
-
-    def batch_of(*columns) -> pa.RecordBatch:
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-        size = len(columns[0])
-        return pa.RecordBatch.from_arrays([pa.nulls(size, k) if c is None else pa.array(c, k) for c, k in zip(columns, kinds)],
-                                          ["row", "doc_id", "key", "kind", "n", "known", "base", "score"])
-
-    def sums(rows: list[int], doc_ids: list[int | None], texts: list[np.ndarray], words: list[bytes]) -> Iterator[pa.RecordBatch]:
-        """For each document its own sums, then each of its words and pairs that is to be looked up."""
-        hashes = np.fromiter(map(_Hashes().__getitem__, words), "i8", len(words))
-        alone, base = (_look_up(model.words, values, hashes, np.nan) for values in (model.alone, model.base))
-        row, lengths = np.array(rows, "i8"), np.array([len(text) for text in texts])
-        at, doc = np.concatenate(texts), np.repeat(np.arange(len(texts)), lengths)
-        pairs = _pair_keys(hashes[np.roll(at, 1)], hashes[at])  # every text ends as the one before it
-        gains = _look_up(model.arcs, model.gains, pairs, np.nan)
-        added = lambda values: np.bincount(doc, values, len(texts))
-        known = ~np.isnan(base)
-        yield batch_of(row, doc_ids, row, np.zeros(len(row), "i4"), lengths, added(known[at]).astype("i8"), added(np.nan_to_num(base)[at]),
-                       added(np.nan_to_num(alone)[at] + np.nan_to_num(gains)))
-
-        rare = np.flatnonzero(~known)
-        spelled = np.zeros(len(words))
-        spelled[rare] = model.spell([words[i] for i in rare])
-        own, n = np.unique((doc * len(words) + at)[~known[at]], return_counts=True)
-        of, word = np.divmod(own, len(words))
-        yield batch_of(row[of], None, hashes[word], np.ones(len(own), "i4"), n, None, None, spelled[word])
-
-        bit = pairs.view("u8") >> np.uint64(64 - FILTER_BITS)
-        asked = np.isnan(gains) & (model.others[bit >> np.uint64(5)] >> (bit & np.uint64(31)).astype("u4") & 1 == 1)
-        yield batch_of(row[doc[asked]], None, pairs[asked], np.full(asked.sum(), 2, "i4"), np.ones(asked.sum(), "i8"), None, None, None)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, doc_ids, texts, numbers, waiting = [], [], [], _Numbers(), 0
-            for row, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                own = [*text.lower().split(), END]
-                rows.append(row)
-                doc_ids.append(doc_id)
-                texts.append(np.fromiter(map(numbers.__getitem__, own), "i8", len(own)))
-                waiting += len(own)
-                if waiting > TOKENS_TOGETHER:
-                    yield from sums(rows, doc_ids, texts, list(numbers))
-                    rows, doc_ids, texts, numbers, waiting = [], [], [], _Numbers(), 0
-            if rows:
-                yield from sums(rows, doc_ids, texts, list(numbers))
-
-    texts = docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary"))
-    parts = texts.mapInArrow(
-        scored, "row long, doc_id long, key long, kind int, n long, known long, base double, score double")
-    looked_up = parts.join(rest, ["key", "kind"], "left")
-    count = F.coalesce("c", F.lit(0))
-    one = F.log10(count + SMOOTHING) - below
-    unseen = F.pow(F.lit(10.0), F.greatest("score", F.lit(-300.0))) * (DISCOUNT * (distinct + 1))
-    alone = F.log10((F.greatest(count - DISCOUNT, F.lit(0.0)) + unseen) / (total + DISCOUNT))
-    value, is_sum, is_word = F.coalesce("value", F.lit(0.0)), F.col("kind") == 0, F.col("kind") == 1
-    return looked_up.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.max(F.when(is_sum, F.col("n"))).alias("n_tokens"),
-        F.sum(F.when(is_sum, F.col("known")).when(is_word & (F.col("c") > 0), F.col("n")).otherwise(0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.when(is_sum, F.col("base")).when(is_word, F.col("n") * one)).alias("base_score"),
-        F.sum(F.when(is_sum, F.col("score")).when(is_word, F.col("n") * (alone + value)).otherwise(F.col("n") * value)).alias("score")).drop("row")
+    blocks = materialize(_encoded(docs, training))
+    trained = F.aggregate(F.arrays_zip("trained", "lengths"), F.lit(0).cast("long"), lambda n, d: n + F.when(d["trained"], d["lengths"]).otherwise(0))
+    total, tokens = blocks.agg(F.coalesce(F.sum(trained), F.lit(0)), F.coalesce(F.sum(F.aggregate(
+        "lengths", F.lit(0).cast("long"), lambda n, size: n + size)), F.lit(0))).first()
+    elsewhere = materialize(_counts_elsewhere(blocks, tokens // RANGE_TOKENS + 1))
+    distinct = elsewhere.where("size = 1").agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+    below = log10(total + SMOOTHING * (distinct + 1))
+
+    def score(block: pa.Table, told: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        runs, told = Runs(row), told.sort_by([("size", "ascending"), ("part", "ascending")])
+        sizes, others = told["size"].to_numpy(), told["others"].to_pylist()
+        n = {}
+        for size, own in runs.counts.items():
+            told_of = [_unpacked(o) for s, o in zip(sizes, others) if s == size]
+            n[size] = np.append(own + np.concatenate(told_of) if told_of else own, 0)[runs.at[size]].astype("f8")  # 0 where no run ends
+        share = 10 ** -below * (n[1] + SMOOTHING)
+        arcs, failures, base = {1: np.log10(share)}, {}, np.log10(share)
+        history = np.roll(n[1], 1)  # every text ends as the one before it
+        for size, prior in PRIORS.items():
+            share = (n[size] + prior * share) / (history + prior)
+            arcs[size] = np.where(n[size] > 0, np.log10(share), np.nan)
+            failures[size] = np.log10(prior / (history + prior))
+            history = np.roll(n[size], 1)
+        log_odds = read_through(runs.lengths, n[1] > 0, arcs, failures)
+        per_text = lambda values: np.add.reduceat(values, np.cumsum(runs.lengths) - runs.lengths)
+        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": runs.lengths, "n_known": per_text((n[1] > 0).astype("i8")),
+                         "base_score": per_text(base), "score": per_text(log_odds)})
+
+    scored = blocks.groupBy("block").cogroup(elsewhere.groupBy("block")).applyInArrow(
+        score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:

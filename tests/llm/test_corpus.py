@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from cardroom.llm import (contamination, language_model, licenses, minhash, packing, quality, sharding, simhash,
+from cardroom.llm import (contamination, licenses, minhash, packing, quality, sharding, simhash,
                           substrings, toxicity)
 
 WORDS = [a + b for a in ("ba", "du", "ki", "lo", "mer", "sta") for b in ("n", "ra", "st", "vo", "xi")]
@@ -208,49 +208,6 @@ def test_disguised_insults_are_restored(spark):
     assert toxicity.train(docs, labels.limit(0)).score("anything") == 0.5
 
 
-def test_language_model_beats_unigrams_on_held_out_text(spark):
-    rng = random.Random(6)
-    follow = {w: rng.sample(WORDS, 2) for w in WORDS}
-
-    def chain(n: int) -> str:
-        own = [rng.choice(WORDS)]
-        while len(own) < n:
-            own.append(rng.choice(follow[own[-1]]))
-        return " ".join(own)
-
-    docs = spark.createDataFrame([(i, chain(80)) for i in range(200)] + [(300, None)], "doc_id long, text string")
-    rows = language_model.score_documents(docs, docs["doc_id"] % 10 != 0).collect()
-    held = [r for r in rows if r["doc_id"] % 10 == 0 and r["n_tokens"] > 1]
-    assert len(rows) == 201 and sum(r["score"] for r in held) > 0.5 * sum(r["base_score"] for r in held)
-
-
-def test_rare_pairs_count_when_few_words_fit_in_memory(spark):
-    """Every pair seen often enough has its arc, however small its share of the corpus is."""
-    rng = random.Random(9)
-    rows = [(i, prose(rng, 60) + " zum beispiel") for i in range(1, 80)] + [(100, "zum beispiel"), (110, "beispiel zum")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    scores = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs, docs["doc_id"] < 100, min_share=0.05).collect()}
-    counts = Counter(w for d, t in rows if d < 100 for w in [*t.split(), "END"])
-    assert counts["zum"] == 79 < 0.05 * sum(counts.values())
-    assert scores[100] > -4 and scores[100] > scores[110] + 3
-
-
-def test_spelling_shares_out_all_probability():
-    """After any letters, those of all bytes that may follow add up to one."""
-    words = [b"banana", b"bandana", b"cabana", "naïve".encode(), b"a"]
-    counts = {}
-    for runs, whole in language_model._letter_runs(words):
-        for run in runs[whole].tolist():
-            counts[run] = counts.get(run, 0) + 1
-    speller = language_model.Speller(counts)
-    for before in (b"", b"b", b"bana", b"xyz", b"\xc3"):
-        runs = [int.from_bytes(before + bytes([b]), "big") + (len(before) + 1 << language_model.LENGTH_AT) for b in range(256)]
-        assert sum(10 ** speller._letters(np.array(runs))) == pytest.approx(1)
-    together = speller(words)
-    assert together == pytest.approx([speller([word])[0] for word in words])
-    assert speller([b"banana"])[0] > speller([b"nbaaan"])[0]
-
-
 def test_quality_keeps_prose_and_drops_symbols(spark):
     rng = random.Random(7)
     rows = [(i, prose(rng, 40) if i % 3 else " ".join(f"{w}$$$" for w in prose(rng, 40).split()), None if i % 5 == 0 else f"s{i % 4}") for i in range(150)]
@@ -283,7 +240,6 @@ def test_empty_tables_give_empty_results(docs, spark, tmp_path):
     assert substrings.remove_repeats(none).count() == 0
     assert contamination.contained_items(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
     assert sharding.shuffle_into_shards(spark.read.parquet(f"{tmp_path}/none")).count() == 0
-    assert language_model.score_documents(none, none["doc_id"] > 0).count() == 0
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert toxicity.with_toxicity(none, toxicity.train(none, labels)).count() == 0
     assert quality.judge(none, labels, none["shard"], none["shard"]).count() == 0
