@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
-from pyspark.sql.window import Window
 
+from cardroom.operators.ordering import with_positions
 from cardroom.storage import materialize
 
 HEIGHT = 12  # levels of a block, which thus holds 4096 leaves
@@ -74,29 +74,11 @@ def append_all(leaves: list[bytes], levels: int) -> tuple[np.ndarray, np.ndarray
     return before, after, open_trees[0][2]
 
 
-def _in_order(rows: DataFrame, *order: str) -> tuple[DataFrame, int]:
-    """rows (grp, ...) with `position`, from 0 in each group, and `size`, the group's rows; and the largest size.
+def _grow(nodes: DataFrame) -> DataFrame:
+    """nodes (grp, position, size, digest, ...) with their witness up to the root of their group, and that root.
 
-    Rows are sorted across partitions, and the first position in each follows from the number of
-    rows in those before it, so a large group is never numbered in one task. Equal rows come in any
-    order.
+    position counts from 0 in each group, and size is how many nodes the group has.
     """
-    dealt = rows.withColumn("tie", F.monotonically_increasing_id())
-    placed = materialize(dealt.repartitionByRange("grp", *order, "tie").sortWithinPartitions("grp", *order, "tie")
-                         .withColumn("place", F.monotonically_increasing_id())
-                         .withColumn("stretch", F.shiftright("place", 33)).drop("tie"))
-    group = Window.partitionBy("grp")
-    earlier = group.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    stretches = materialize(  # one row per partition and group in it
-        placed.groupBy("grp", "stretch").agg(F.count("*").alias("n"), F.min("place").alias("first"))
-        .select("grp", "stretch", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"),
-                F.sum("n").over(group).alias("size")))
-    numbered = placed.join(stretches, ["grp", "stretch"]).withColumn("position", F.col("place") + F.col("shift"))
-    return numbered.drop("place", "stretch", "shift"), stretches.agg(F.max("size")).first()[0] or 0
-
-
-def _grow(nodes: DataFrame, largest: int) -> DataFrame:
-    """nodes (grp, position, size, digest, ...) with their witness up to the root of their group, and that root."""
     def append_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("position")
         size = block["size"][0].as_py()
@@ -111,12 +93,12 @@ def _grow(nodes: DataFrame, largest: int) -> DataFrame:
     blocked = nodes.withColumn("block", F.shiftright("position", HEIGHT))
     schema = StructType([*blocked.schema, *GROWN])
     grown = materialize(blocked.groupBy("grp", "block").applyInArrow(append_block, schema))
-    if largest <= 1 << HEIGHT:
+    if grown.where(F.col("size") > 1 << HEIGHT).isEmpty():
         return grown.drop("block")
     roots = grown.where(F.col("position") == F.shiftleft("block", HEIGHT)).select(
         "grp", F.col("block").alias("position"), F.shiftright(F.col("size") - 1, HEIGHT).alias("last"),
         F.col("top").alias("digest")).withColumn("size", F.col("last") + 1).drop("last")
-    above = _grow(roots, (largest - 1 >> HEIGHT) + 1).select(
+    above = _grow(roots).select(
         "grp", F.col("position").alias("block"), F.col("witness").alias("upper"), F.col("top").alias("summit"))
     joined = grown.join(above, ["grp", "block"])
     return joined.withColumns({"witness": F.concat("witness", "upper"), "top": F.col("summit")}).drop(
@@ -133,13 +115,13 @@ def with_witnesses(rows: DataFrame, digest: str, group: str, order: str) -> Data
     """
     kept = [c for c in rows.columns if c not in ("subroot", "root", "witness")]
     name = F.col(group).cast("string")
-    leaves, largest = _in_order(rows.select(
+    leaves = with_positions(rows.select(
         F.coalesce(F.concat(F.lit("="), name), F.lit("")).alias("grp"), F.col(order).alias("key"),
-        F.col(digest).alias("digest"), F.struct(*kept).alias("row")), "key", "digest")
-    grown = _grow(leaves.drop("key"), largest)
-    subroots, groups = _in_order(grown.where("position = 0").select(
-        F.lit("").alias("grp"), F.col("grp").alias("member"), F.col("top").alias("digest")), "member")
-    tops = _grow(subroots, groups).select(
+        F.col(digest).alias("digest"), F.struct(*kept).alias("row")), "grp", "key", "digest")
+    grown = _grow(leaves.drop("key"))
+    subroots = with_positions(grown.where("position = 0").select(
+        F.lit("").alias("grp"), F.col("grp").alias("member"), F.col("top").alias("digest")), "grp", "member")
+    tops = _grow(subroots).select(
         F.col("member").alias("grp"), F.col("witness").alias("upper"), F.col("top").alias("root"))
     return grown.join(tops, "grp").select(
         "row.*", F.col("top").alias("subroot"), "root", F.concat("witness", "upper").alias("witness"))
