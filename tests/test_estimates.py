@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cardroom import jobs
 from cardroom.plans import activity, reports
 from cardroom.sources.tables import read_table
 
@@ -63,3 +64,10 @@ def test_smaller_sketches_estimate_mid_sized_groups(spark, sf001):
     games = read_table(spark, sf001, "game")
     _compare(reports.games_per_location(games), activity.approx_games_per_location(games, lg_entries=10),
              ["location"], "games", "games_estimate")
+
+
+def test_top_locations_are_those_with_the_largest_estimate(spark, sf001):
+    estimates = {r["location"]: r["games_estimate"] for r in activity.approx_games_per_location(read_table(spark, sf001, "game")).collect()}
+    top = max(estimates.values())
+    got = jobs.approx_top_locations(spark, sf001).collect()
+    assert {tuple(r) for r in got} == {(place, n) for place, n in estimates.items() if n == top} and got

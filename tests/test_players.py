@@ -1,6 +1,7 @@
 """Sessions, retention, linked accounts and connected components."""
 
 import datetime as dt
+from collections import Counter
 
 from cardroom.operators.components import connected_components
 from cardroom.operators.filters import within
@@ -31,3 +32,12 @@ def test_range_bounds_keep_microseconds_and_zones(spark):
     assert within(rows, "t", dt.datetime(2021, 1, 1, 0, 0, 0, 500000), "2022-01-01").count() == 0
     east = dt.timezone(dt.timedelta(hours=2))
     assert within(rows, "t", dt.datetime(2021, 1, 1, 2, 0, 0, tzinfo=east), "2022-01-01").count() == 1
+
+
+def test_exported_players_are_read_back(spark, sf001):
+    """Inner line breaks, quotes and commas survive; white space around a value does not."""
+    bare = lambda value: value.strip(" \t\r\n") or None if isinstance(value, str) else value
+    said = lambda rows: Counter(tuple(map(bare, r)) for r in rows.collect())
+    table = spark.read.parquet(f"{sf001}/player.parquet")
+    got = players.export_players_csv(spark, sf001)
+    assert got.columns == table.columns and said(got) == said(table)
