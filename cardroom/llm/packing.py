@@ -248,17 +248,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     keys = (sizes << 44) + np.array(first_rank, "i8")  # ordered by length, then rank
     firsts, offsets, ranks = (np.array(x, "i8") for x in ([r[2] for r in runs], [r[3] for r in runs], first_rank))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rank = batch.column("rank").to_numpy()
-            at = np.searchsorted(keys, (batch.column("length").to_numpy() << 44) + rank, "right") - 1
-            kept = batch.drop_columns(["rank"])
-            yield kept.append_column("sequence_id", pa.array(firsts[at] + rank - ranks[at])).append_column(
-                "offset", pa.array(offsets[at]))
-
-    ranked = _ranked(pieces, counts).select(*pieces.columns, "rank")
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInArrow(place, schema)
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for lengths, ranks_of in batches:
+            rank = ranks_of.to_numpy()
+            at = np.searchsorted(keys, (lengths.to_numpy() << 44) + rank, "right") - 1
+            yield pa.array((firsts[at] + rank - ranks[at]) * capacity + offsets[at])
+
+    place.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
+    # Only two numbers of each piece go through Python, however long its ids are.
+    placed_pieces = _ranked(pieces, counts).withColumn("place", F.arrow_udf(place, "long")("length", "rank"))
+    return placed_pieces.select(*pieces.columns, F.expr(f"place div {capacity}").alias("sequence_id"),
+                                (F.col("place") % capacity).alias("offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,
