@@ -28,7 +28,7 @@ from cardroom.storage import materialize
 
 SMOOTHING = 0.1
 PRIORS = {2: 600.0, 3: 2.0}  # weight of the shorter history, in tokens, by words in a run
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 250_000
 RANGE_TOKENS = 2_000_000  # tokens of the corpus for each range of hashes
 READ_TOGETHER = 256  # words of a text read in one go; longer texts are read in several places at once
 END = b"\n"  # no word holds white space
@@ -44,12 +44,14 @@ class _Numbers(dict[bytes, int]):
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers with all first bytes together, then all second ones, so that small ones compress well."""
-    return numbers.view("u1").reshape(-1, numbers.itemsize).T.tobytes()
+    """Numbers compressed, with all first bytes together, then all second ones and so on."""
+    return pa.compress(numbers.view("u1").reshape(-1, numbers.itemsize).T.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, kind: str = "i8") -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    with pa.CompressedInputStream(pa.BufferReader(data), "zstd") as stream:
+        planes = np.frombuffer(stream.read(), "u1").reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _encoded(docs: DataFrame, training: Column) -> DataFrame:
@@ -101,7 +103,7 @@ class Runs:
             if words_in_run > 1:
                 before = np.roll(longer, 1)  # every text ends as the one before it
                 longer = ((before << np.uint64(23) | before >> np.uint64(41)) ^ hashes) * np.uint64(0x9E3779B97F4A7C15)
-                longer &= ~np.uint64(255)  # 56 bits are enough for runs, and pack better
+                longer &= ~np.uint64(0xFFFF)  # 48 bits tell runs apart well enough, and pack better
             ends = slice(None) if words_in_run < 3 else ~self.first
             self.keys[words_in_run], at = np.unique(longer[ends], return_inverse=True)
             self.counts[words_in_run] = np.bincount(at, trained[ends], len(self.keys[words_in_run])).astype("i8")
@@ -116,7 +118,8 @@ def _counts_elsewhere(blocks: DataFrame, ranges: int) -> DataFrame:
     """
     def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
                 runs = Runs(row)
                 for size, keys in runs.keys.items():
                     cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
