@@ -14,6 +14,7 @@ from cardroom.storage import fresh_dir, materialize
 
 IDLE_SECONDS = 30 * 60
 SHARED_GAMES = 10
+TELLING_GAMES = 3
 
 
 def sessions(actions: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
@@ -71,30 +72,34 @@ def accounts_sharing_email(players: DataFrame) -> DataFrame:
 def players_meeting_often(actions: DataFrame, min_games: int = SHARED_GAMES) -> DataFrame:
     """Pairs of players who take part in at least min_games of the same games.
 
-    Games are ordered by how many players they have. Two players with enough games in common
-    also share one that is not among the min_games - 1 busiest of either, so only players who
-    meet in such a game are compared; games that nearly everyone plays pair nobody. The shared
-    games of a pair are then counted from the side that has fewer games.
+    Games are ordered by how many players they have, and the busiest few of each player are left
+    out at first. Two players with enough games in common also share some that neither of them left
+    out, and most others share fewer, so few pairs remain; games that nearly everyone plays pair
+    nobody. Only for those are the games counted that one of the two had left out.
     """
-    taking = actions.where("player_id IS NOT NULL AND game_id IS NOT NULL").select("player_id", "game_id").distinct()
-    games = taking.groupBy("player_id").agg(F.count("game_id").alias("games")).where(F.col("games") >= min_games)
-    taking = materialize(taking.join(games, "player_id"))
+    telling_games = min(min_games, TELLING_GAMES)
+    taking = materialize(actions.where("player_id IS NOT NULL AND game_id IS NOT NULL").select("player_id", "game_id").distinct())
     sizes = taking.groupBy("game_id").agg(F.count("player_id").alias("players")).where("players > 1")
     shared = materialize(taking.join(sizes, "game_id"))
 
     busiest = F.row_number().over(Window.partitionBy("player_id").orderBy(F.desc("players"), F.desc("game_id")))
-    left_out = shared.withColumn("nth", busiest).where(F.col("nth") < min_games).select("player_id", "game_id")
-    telling = shared.join(left_out, ["player_id", "game_id"], "left_anti")
-    one, other = (telling.select("game_id", F.col("player_id").alias(f"player_{x}"), F.col("games").alias(f"games_{x}")) for x in "ab")
-    pairs = one.join(other, "game_id").where("player_a < player_b").drop("game_id").distinct()
-
-    fewer = F.col("games_a") <= F.col("games_b")
-    sides = pairs.withColumn("few", F.when(fewer, F.col("player_a")).otherwise(F.col("player_b"))).withColumn(
-        "many", F.when(fewer, F.col("player_b")).otherwise(F.col("player_a")))
-    few, many = (shared.select("game_id", F.col("player_id").alias(side)) for side in ("few", "many"))
-    met = sides.join(few, "few").join(many, ["many", "game_id"]).groupBy("player_a", "player_b", "games_a", "games_b").agg(
-        F.count("game_id").alias("shared_games"))
-    return met.where(F.col("shared_games") >= min_games).select("player_a", "player_b", "shared_games", "games_a", "games_b")
+    left_out = materialize(shared.withColumn("nth", busiest).where(F.col("nth") <= min_games - telling_games).select("player_id", "game_id"))
+    telling = shared.join(left_out, ["player_id", "game_id"], "left_anti").select("game_id", "player_id")
+    pair = ["player_a", "player_b"]
+    met = telling.alias("a").join(telling.alias("b"), "game_id").where("a.player_id < b.player_id").groupBy(
+        F.col("a.player_id").alias("player_a"), F.col("b.player_id").alias("player_b")).agg(F.count("*").alias("told"))
+    met = materialize(met.where(F.col("told") >= telling_games))
+
+    sides = met.select(*pair, F.inline(F.array(*[
+        F.struct(F.col(x).alias("one"), F.col(y).alias("other")) for x, y in (pair, pair[::-1])])))
+    missed = sides.join(left_out.withColumnRenamed("player_id", "one"), "one").join(
+        shared.select(F.col("player_id").alias("other"), "game_id"), ["other", "game_id"])
+    missed = missed.groupBy(*pair).agg(F.count_distinct("game_id").alias("missed"))  # both may have left out a game
+    often = met.join(missed, pair, "left").withColumn("shared_games", F.col("told") + F.coalesce("missed", F.lit(0)))
+    games = taking.groupBy("player_id").agg(F.count("game_id").alias("games"))
+    games_a, games_b = (games.select(F.col("player_id").alias(f"player_{x}"), F.col("games").alias(f"games_{x}")) for x in "ab")
+    return often.where(F.col("shared_games") >= min_games).join(games_a, "player_a").join(games_b, "player_b").select(
+        *pair, "shared_games", "games_a", "games_b")
 
 
 def player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,3 +90,20 @@ def assert_same(df, con, sql: str) -> None:
     missing = want - got
     extra = got - want
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+
+
+def most_joined_rows(df) -> int:
+    """Runs df and says how many rows its largest join made."""
+    df.collect()
+    found, left = [0], [df._jdf.queryExecution().executedPlan()]
+    while left:
+        node = left.pop()
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            left.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            left.append(node.plan())
+        if "Join" in name:
+            found.append(node.metrics().apply("numOutputRows").value())
+        left += [node.children().apply(i) for i in range(node.children().size())]
+    return max(found)

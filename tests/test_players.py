@@ -1,12 +1,14 @@
 """Sessions, retention, linked accounts and connected components."""
 
 import datetime as dt
+import random
 from collections import Counter
+from itertools import combinations
 
 from cardroom.operators.components import connected_components
 from cardroom.operators.filters import within
 from cardroom.plans import players
-from tests.conftest import assert_same
+from tests.conftest import assert_same, most_joined_rows
 
 
 def test_sessions_and_retention_equal_their_sql(spark, sf001, duck001):
@@ -41,3 +43,19 @@ def test_exported_players_are_read_back(spark, sf001):
     table = spark.read.parquet(f"{sf001}/player.parquet")
     got = players.export_players_csv(spark, sf001)
     assert got.columns == table.columns and said(got) == said(table)
+
+
+def test_pairs_that_meet_once_are_not_followed_through_all_their_games(spark):
+    """Players who meet by chance, some who keep meeting, one who is nearly everywhere, and games that all play."""
+    rng = random.Random(6)
+    games = {p: {*range(12 if p % 2 else 6), *rng.sample(range(100, 4000), 40)} for p in range(150)}
+    for p in range(0, 40, 4):
+        games[p + 1] |= set(rng.sample(sorted(games[p]), 15))
+    games[999] = set(range(100, 4000, 2))
+    rows = [(p, g) for p, some in games.items() for g in some]
+    taking = spark.createDataFrame(rows + rows[:500] + [(None, 1), (1, None)], "player_id long, game_id long")
+    for least in (1, 2, 10, 13):
+        found = players.players_meeting_often(taking, least)
+        want = {(a, b, n, len(games[a]), len(games[b])) for a, b in combinations(games, 2) if (n := len(games[a] & games[b])) >= least}
+        assert sorted(map(tuple, found.collect())) == sorted(want)
+    assert most_joined_rows(players.players_meeting_often(taking, 13)) < 3 * len(rows)
