@@ -14,6 +14,7 @@ from cardroom.storage import materialize
 
 NAME_EDITS = 2
 ADDRESS_EDITS = 3
+COMMON_NAME = 32
 
 
 def linked_players_at_play(players: DataFrame, actions: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
@@ -53,11 +54,16 @@ def _pieces(text: str, edits: int) -> Column:
 
 
 def _probes(text: str, edits: int) -> Column:
-    """All pieces that a text of equal or smaller length, at most so many edits away, may share with this one."""
+    """All pieces that a text of equal or smaller length, at most so many edits away, may share with this one.
+
+    Some whole piece i has at most i edits before it and at most edits - i behind it, which
+    bounds how far it has moved from either end.
+    """
     n = edits + 1
     return F.expr(f"""array_distinct(flatten(flatten(transform(sequence(greatest(length({text}) - {edits}, 0), length({text})), size ->
         transform(sequence(0, {edits}), i -> transform(
-            filter(sequence(-{edits}, {edits}), shift -> i * size div {n} + shift >= 0 AND (i + 1) * size div {n} + shift <= length({text})),
+            filter(sequence(greatest(-i, length({text}) - size - {edits} + i), least(i, length({text}) - size + {edits} - i)),
+                   shift -> i * size div {n} + shift >= 0 AND (i + 1) * size div {n} + shift <= length({text})),
             shift -> struct(size AS size, i AS piece,
                 substring({text}, 1 + i * size div {n} + shift, (i + 1) * size div {n} - i * size div {n}) AS part)))))))""")
 
@@ -66,6 +72,11 @@ def _alike(one: str, other: str, edits: int) -> Column:
     return F.levenshtein(one, other, edits) >= 0
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """rows dealt by keys over all shuffle partitions, for joins whose work is large though their rows are few."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def near_texts(texts: DataFrame, text: str, edits: int) -> DataFrame:
     """Pairs (one, other) of the distinct non-null values of a column at most `edits` edits apart, each way round.
 
@@ -73,17 +84,39 @@ def near_texts(texts: DataFrame, text: str, edits: int) -> DataFrame:
     """
     own = materialize(texts.select(F.col(text).alias("one")).where("one IS NOT NULL").distinct())
     index = own.select(F.col("one").alias("other"), F.explode(_pieces("one", edits)).alias("key"))
-    found = own.select("one", F.explode(_probes("one", edits)).alias("key")).join(index, "key").where(
+    found = _spread(own.select("one", F.explode(_probes("one", edits)).alias("key")), "key").join(_spread(index, "key"), "key").where(
         (F.col("one") != F.col("other")) & _alike("one", "other", edits)).select("one", "other").distinct()
     turned = found.select(F.col("other").alias("one"), F.col("one").alias("other"))
     return found.unionByName(turned).distinct().unionByName(own.select("one", F.col("one").alias("other")))
 
 
-def accounts_of_one_person(players: DataFrame) -> DataFrame:
+def _near_addresses(rows: DataFrame, names: DataFrame, common: int) -> DataFrame:
+    """Pairs of accounts with a near name (one, other in names) and a near address.
+
+    An account is compared with all that bear a name near its own. Where more than `common` accounts
+    bear each of the two names, only those whose addresses share a piece are compared.
+    """
+    own = rows.select("player", "name", "address").where("address IS NOT NULL").distinct()
+    bearers = own.groupBy("name").agg(F.count("*").alias("bearers"))
+    own = materialize(own.join(bearers, "name"))
+    wanted = own.select(F.col("player").alias("one"), F.col("address").alias("near"), F.col("bearers").alias("others"), F.col("name").alias("from")).join(
+        names.select(F.col("one").alias("from"), F.col("other").alias("name")), "from").drop("from")
+    alike = (F.col("one") != F.col("player")) & _alike("near", "address", ADDRESS_EDITS)
+    rare = _spread(wanted, "name").join(_spread(own.where(F.col("bearers") <= common), "name"), "name").where(alike)
+    pieces = own.where(F.col("bearers") > common).withColumn("key", F.explode(_pieces("address", ADDRESS_EDITS)))
+    probes = wanted.where(F.col("others") > common).join(pieces.select("name").distinct(), "name", "left_semi").withColumn(
+        "key", F.explode(_probes("near", ADDRESS_EDITS)))
+    often = _spread(probes, "name", "key").join(_spread(pieces, "name", "key"), ["name", "key"]).where(alike)
+    return rare.select("one", "player").unionByName(often.select("one", "player")).select(
+        F.least("one", "player").alias("player_a"), F.greatest("one", "player").alias("player_b"))
+
+
+def accounts_of_one_person(players: DataFrame, common: int = COMMON_NAME) -> DataFrame:
     """Pairs of accounts with nearly the same name and a contact detail that agrees.
 
     Near names are found once over all distinct names, so accounts that share a detail are
-    joined by it together with a name near their own, and never all with each other.
+    joined by it together with a name near their own, and never all with each other. More than
+    `common` accounts of one name are not compared one by one either.
     """
     squeezed = F.lower(F.regexp_replace(F.concat("first_name", "last_name"), r"\s", ""))
     filled = lambda column: F.when(column != "", column)
@@ -93,18 +126,16 @@ def accounts_of_one_person(players: DataFrame) -> DataFrame:
         filled(F.regexp_replace("phone", "[^0-9]", "")).alias("phone"),
         filled(F.regexp_replace(F.lower("address"), r"[^\p{L}\p{N}]", "")).alias("address")).where("name IS NOT NULL").distinct())
     names = materialize(near_texts(rows, "name", NAME_EDITS))
-    addresses = near_texts(rows, "address", ADDRESS_EDITS)
 
-    def agreeing(detail: str, pairs: DataFrame | None) -> DataFrame:
+    def agreeing(detail: str) -> DataFrame:
         own = rows.select("player", "name", F.col(detail).alias("detail")).where("detail IS NOT NULL").distinct()
-        reached = own.join(pairs.select(F.col("one").alias("detail"), "other"), "detail").drop("detail").withColumnRenamed(
-            "other", "detail") if pairs is not None else own
-        wanted = reached.join(names.withColumnRenamed("one", "name"), "name").select(
+        wanted = own.join(names.withColumnRenamed("one", "name"), "name").select(
             F.col("player").alias("player_a"), F.col("other").alias("name"), "detail")
-        met = wanted.join(own, ["name", "detail"]).where("player_a < player").select("player_a", F.col("player").alias("player_b"))
-        return met.distinct().withColumn("kind", F.lit(detail))
+        return wanted.join(own, ["name", "detail"]).where("player_a < player").select("player_a", F.col("player").alias("player_b"))
 
-    found = agreeing("email", None).unionByName(agreeing("phone", None)).unionByName(agreeing("address", addresses))
+    kinds = {"email": agreeing("email"), "phone": agreeing("phone"), "address": _near_addresses(rows, names, common)}
+    email, phone, address = (pairs.distinct().withColumn("kind", F.lit(kind)) for kind, pairs in kinds.items())
+    found = email.unionByName(phone).unionByName(address)
     has = lambda kind, name: F.max(F.col("kind") == kind).alias(name)
     return found.groupBy("player_a", "player_b").agg(has("email", "same_email"), has("phone", "same_phone"), has("address", "near_address"))
 
