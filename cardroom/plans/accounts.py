@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cardroom.operators.spread import spread
 from cardroom.plans.behaviour import UNKNOWN_TIME
 from cardroom.plans.players import IDLE_SECONDS, accounts_sharing_email, players_meeting_often, sessions
 from cardroom.schemas import EVENT, PLAYER
@@ -72,11 +73,6 @@ def _alike(one: str, other: str, edits: int) -> Column:
     return F.levenshtein(one, other, edits) >= 0
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """rows dealt by keys over all shuffle partitions, for joins whose work is large though their rows are few."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def near_texts(texts: DataFrame, text: str, edits: int) -> DataFrame:
     """Pairs (one, other) of the distinct non-null values of a column at most `edits` edits apart, each way round.
 
@@ -84,7 +80,7 @@ def near_texts(texts: DataFrame, text: str, edits: int) -> DataFrame:
     """
     own = materialize(texts.select(F.col(text).alias("one")).where("one IS NOT NULL").distinct())
     index = own.select(F.col("one").alias("other"), F.explode(_pieces("one", edits)).alias("key"))
-    found = _spread(own.select("one", F.explode(_probes("one", edits)).alias("key")), "key").join(_spread(index, "key"), "key").where(
+    found = spread(own.select("one", F.explode(_probes("one", edits)).alias("key")), "key").join(spread(index, "key"), "key").where(
         (F.col("one") != F.col("other")) & _alike("one", "other", edits)).select("one", "other").distinct()
     turned = found.select(F.col("other").alias("one"), F.col("one").alias("other"))
     return found.unionByName(turned).distinct().unionByName(own.select("one", F.col("one").alias("other")))
@@ -102,11 +98,11 @@ def _near_addresses(rows: DataFrame, names: DataFrame, common: int) -> DataFrame
     wanted = own.select(F.col("player").alias("one"), F.col("address").alias("near"), F.col("bearers").alias("others"), F.col("name").alias("from")).join(
         names.select(F.col("one").alias("from"), F.col("other").alias("name")), "from").drop("from")
     alike = (F.col("one") != F.col("player")) & _alike("near", "address", ADDRESS_EDITS)
-    rare = _spread(wanted, "name").join(_spread(own.where(F.col("bearers") <= common), "name"), "name").where(alike)
+    rare = spread(wanted, "name").join(spread(own.where(F.col("bearers") <= common), "name"), "name").where(alike)
     pieces = own.where(F.col("bearers") > common).withColumn("key", F.explode(_pieces("address", ADDRESS_EDITS)))
     probes = wanted.where(F.col("others") > common).join(pieces.select("name").distinct(), "name", "left_semi").withColumn(
         "key", F.explode(_probes("near", ADDRESS_EDITS)))
-    often = _spread(probes, "name", "key").join(_spread(pieces, "name", "key"), ["name", "key"]).where(alike)
+    often = spread(probes, "name", "key").join(spread(pieces, "name", "key"), ["name", "key"]).where(alike)
     return rare.select("one", "player").unionByName(often.select("one", "player")).select(
         F.least("one", "player").alias("player_a"), F.greatest("one", "player").alias("player_b"))
 
