@@ -32,6 +32,7 @@ def _dealt_by(node) -> str:
     ("event_type_by_location", "event_id"),
     ("players_per_location", "player_id"),
     ("top_players_per_event_type", "event_id"),
+    ("top_games_by_events", "event_id"),
 ])
 def test_ids_are_dealt_out_before_they_are_held(spark, sf0001, name, ids):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan()
