@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardroom.operators.aggregates import approx_distinct_counts, distinct_counts
+from cardroom.operators.aggregates import approx_distinct_counts, distinct_counts, spans_with_distinct_counts
 from cardroom.operators.filters import equal_to
 from cardroom.operators.links import link_on_game
 from cardroom.operators.ranking import top_with_ties
@@ -135,30 +135,20 @@ def late_event_arrivals(parsed_events: DataFrame) -> DataFrame:
 def player_first_last_seen(events: DataFrame) -> DataFrame:
     """Per non-null player_id: first and last action time, distinct games and distinct actions.
 
-    One aggregate; the two distinct counts share Spark's expand-based plan. Columns:
-    player_id, first_seen, last_seen, games, events.
+    Columns: player_id, first_seen, last_seen, games, events.
     """
-    return events.where(F.col("player_id").isNotNull()).groupBy("player_id").agg(
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
-        F.count_distinct("game_id").alias("games"),
-        F.count_distinct("event_id").alias("events"),
-    )
+    return spans_with_distinct_counts(events.where(F.col("player_id").isNotNull()), "player_id", "event_time",
+                                      "first_seen", "last_seen", {"game_id": "games", "event_id": "events"})
 
 
 def game_activity_span(events: DataFrame) -> DataFrame:
     """Per non-null game_id: first and last action time, distinct players and distinct actions.
 
-    How long games run and how busy they are, from one aggregate whose map-side partial
-    step reduces a busy game before the shuffle. Columns: game_id, first_action,
-    last_action, players, events.
+    How long games run and how busy they are. Columns: game_id, first_action, last_action,
+    players, events.
     """
-    return events.where(F.col("game_id").isNotNull()).groupBy("game_id").agg(
-        F.min("event_time").alias("first_action"),
-        F.max("event_time").alias("last_action"),
-        F.count_distinct("player_id").alias("players"),
-        F.count_distinct("event_id").alias("events"),
-    )
+    return spans_with_distinct_counts(events.where(F.col("game_id").isNotNull()), "game_id", "event_time",
+                                      "first_action", "last_action", {"player_id": "players", "event_id": "events"})
 
 
 # ---------------------------------------------------------------- results stated in SQL (DuckDB)

@@ -30,9 +30,11 @@ def _dealt_by(node) -> str:
 @pytest.mark.parametrize("name, ids", [
     ("events_by_game_type", "event_id"),
     ("event_type_by_location", "event_id"),
+    ("player_first_last_seen", "value"),
     ("players_per_location", "player_id"),
     ("top_players_per_event_type", "event_id"),
     ("top_games_by_events", "event_id"),
+    ("game_activity_span", "value"),
 ])
 def test_ids_are_dealt_out_before_they_are_held(spark, sf0001, name, ids):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan()
