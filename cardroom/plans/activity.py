@@ -11,6 +11,7 @@ from cardroom.operators.aggregates import approx_distinct_counts, distinct_count
 from cardroom.operators.filters import equal_to
 from cardroom.operators.links import link_on_game
 from cardroom.operators.ranking import top_with_ties
+from cardroom.operators.spread import spread
 from cardroom.schemas import EVENT_TYPES
 
 # Size of the theta sketches behind the estimated counts: 2**12 hashes per group, so groups
@@ -55,11 +56,8 @@ def player_activity_pivot(events: DataFrame, event_types: Sequence[str] = EVENT_
     columns in a single aggregate; other event types only make sure the player has a row.
     """
     wanted = list(event_types)
-    triples = events.select(
-        "player_id",
-        F.when(F.col("event_type").isin(*wanted), F.col("event_type")).alias("event_type"),
-        F.when(F.col("event_type").isin(*wanted), F.col("event_id")).alias("event_id"),
-    ).distinct()
+    triple = ["player_id", "event_type", "event_id"]
+    triples = spread(events.select(*triple), *triple).distinct()
     return triples.groupBy("player_id").agg(
         *[
             F.count(F.when(F.col("event_type") == F.lit(t), F.col("event_id"))).alias(t)

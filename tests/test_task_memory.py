@@ -33,6 +33,7 @@ def _dealt_by(node) -> str:
     ("player_first_last_seen", "value"),
     ("players_per_location", "player_id"),
     ("top_players_per_event_type", "event_id"),
+    ("player_activity_pivot", "event_id"),
     ("top_games_by_events", "event_id"),
     ("game_activity_span", "value"),
 ])
