@@ -176,3 +176,21 @@ def same_person_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def co_player_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How deep players sit in rings of players with ten or more games in common."""
     return ring_depths(players_meeting_often(read_entity(spark, tables_dir, "game_event", EVENT)))
+
+
+LINKED_ACCOUNTS_AT_PLAY_SQL = r"""
+WITH RECURSIVE m AS (SELECT DISTINCT id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email FROM player WHERE id IS NOT NULL),
+l AS (SELECT DISTINCT a.id AS a, b.id AS b FROM m a JOIN m b ON a.email = b.email AND a.email <> '' AND a.id <> b.id),
+linked AS (SELECT a, b FROM l UNION SELECT r.a, l.b FROM linked r JOIN l ON r.b = l.a),
+used AS (SELECT * FROM game_event WHERE player_id IN (SELECT a FROM linked) AND event_time <> TIMESTAMP '1970-01-01 00:00:00'),
+opened AS (SELECT *, coalesce(event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE, true) AS opens
+           FROM used WINDOW w AS (PARTITION BY player_id ORDER BY event_time)),
+numbered AS (SELECT *, sum(opens::INT) OVER (PARTITION BY player_id ORDER BY event_time) AS session FROM opened),
+s AS (SELECT player_id, min(event_time) AS t0, max(event_time) AS t1 FROM numbered GROUP BY player_id, session),
+g AS (SELECT DISTINCT player_id, game_id FROM game_event WHERE player_id IN (SELECT a FROM linked) AND game_id IS NOT NULL),
+o AS (SELECT a, b, count(*) AS n FROM linked JOIN s x ON x.player_id = a JOIN s y ON y.player_id = b
+      WHERE a < b AND x.t0 <= y.t1 AND y.t0 <= x.t1 GROUP BY ALL),
+h AS (SELECT a, b, count(*) AS n FROM linked JOIN g x ON x.player_id = a JOIN g y ON y.player_id = b AND x.game_id = y.game_id
+      WHERE a < b GROUP BY ALL)
+SELECT a AS player_a, b AS player_b, coalesce(o.n, 0) AS overlaps, coalesce(h.n, 0) AS shared_games FROM o FULL JOIN h USING (a, b)
+"""
