@@ -7,6 +7,7 @@ import re
 import pytest
 
 from cardroom import jobs
+from cardroom.operators import spread
 
 
 def _below(node):
@@ -41,3 +42,13 @@ def test_ids_are_dealt_out_before_they_are_held(spark, sf0001, name, ids):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan()
     holding = [node for node in _below(plan) if re.search(rf"Aggregate\(keys?=\[[^\]]*\b{ids}#", node.simpleString(1000))]
     assert holding and all(f"{ids}#" in _dealt_by(node) for node in holding)
+
+
+def test_partitions_grow_with_the_input(spark, scratch, monkeypatch):
+    folder = f"{scratch}/a table of 50% numbers"
+    spark.range(0, 100_000, numPartitions=2).write.parquet(folder)
+    table = spark.read.parquet(folder)
+    assert spread.spread(table, "id").rdd.getNumPartitions() == 8
+    monkeypatch.setattr(spread, "PARTITION_BYTES", 10_000)
+    assert spread.spread(table, "id").rdd.getNumPartitions() > 16
+    assert spread.spread(spark.range(5), "id").rdd.getNumPartitions() == 8
