@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cardroom.operators.components import connected_components
+from cardroom.operators.spread import spread
 from cardroom.schemas import EVENT, PLAYER
 from cardroom.sinks.export import read_csv_report, write_csv
 from cardroom.sources.tables import read_entity
@@ -20,29 +21,47 @@ TELLING_GAMES = 3
 def sessions(actions: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """Each player's actions split wherever more than idle_seconds lie between two of them.
 
-    Times are put in order day by day and the days linked by their last times, so the actions
-    of one very busy player are spread over many tasks.
+    Actions are put in order, and most sessions counted, day by day, so those of one very busy
+    player are spread over many tasks. Only sessions that go on past midnight need more: they are
+    found from the first and last times of the days, and their actions are brought together.
     """
-    used = actions.where("player_id IS NOT NULL AND event_time IS NOT NULL").withColumn("day", F.to_date("event_time"))
+    used = actions.where("player_id IS NOT NULL AND event_time IS NOT NULL").select(
+        "player_id", "event_time", "event_id", "game_id", F.to_date("event_time").alias("day")).where("day IS NOT NULL")
     in_day = Window.partitionBy("player_id", "day").orderBy("event_time")
     days = Window.partitionBy("player_id").orderBy("day")
-    ends = used.groupBy("player_id", "day").agg(F.max("event_time").alias("last"))
-    ends = ends.select("player_id", "day", F.lag("last").over(days).alias("before"))
-    last = F.coalesce(F.lag("event_time").over(in_day), F.col("before"))
     idle = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(idle_seconds))
-    opened = used.join(ends, ["player_id", "day"]).withColumn("last", last).withColumn(
-        "opens", F.when(F.col("last").isNull() | (F.col("event_time") > F.col("last") + idle), F.col("event_time")))
-
-    starts = opened.groupBy("player_id", "day").agg(F.max("opens").alias("latest"))
-    earlier = F.max("latest").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier")
-    started = F.coalesce(F.max("opens").over(in_day), F.col("earlier"))
-    return (
-        opened.join(starts.select("player_id", "day", earlier), ["player_id", "day"])
-        .withColumn("started_at", started)
-        .groupBy("player_id", "started_at")
-        .agg(F.max("event_time").alias("ended_at"), F.count_distinct("event_id").alias("actions"),
-             F.count_distinct("game_id").alias("games"))
-    )
+    part = ["player_id", "day", "begun"]
+
+    def in_parts(rows: DataFrame) -> DataFrame:
+        """With `begun`, when the part of a session that lies within the day begins."""
+        last = F.lag("event_time").over(in_day)
+        opens = F.when(last.isNull() | (F.col("event_time") > last + idle), F.col("event_time"))
+        return rows.withColumn("opens", opens).withColumn("begun", F.max("opens").over(in_day)).drop("opens")
+
+    second = lambda time: F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+    ends = in_parts(spread(used.select("player_id", "event_time", "day"), "player_id", "day")).groupBy("player_id", "day").agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.max("begun").alias("latest")).where(
+        (second("first") <= idle_seconds) | (second("last") >= 24 * 3600 - 1 - idle_seconds))  # others touch no other day
+    goes_on = F.coalesce(F.col("first") <= F.lag("last").over(days) + idle, F.lit(False))
+    opened = F.when(~F.col("goes_on") | (F.col("latest") > F.col("first")), F.col("latest"))
+    started = F.max("opened").over(days.rowsBetween(Window.unboundedPreceding, -1))
+    later = materialize(ends.withColumn("goes_on", goes_on).withColumn("opened", opened).withColumn("started_at", started).where(
+        "goes_on").select("player_id", "day", F.col("first").alias("begun"), "started_at"))
+    earliest = later.select("player_id", F.to_date("started_at").alias("day"), F.col("started_at").alias("begun"), "started_at")
+    past_midnight = later.unionByName(earliest.distinct())
+
+    def counted(rows: DataFrame, *session: str) -> DataFrame:
+        """One row per session. Each id is a row of its own at first, so parts are counted where they lie."""
+        ids = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("id")) for kind in ("event_id", "game_id")])
+        single = rows.select(*session, "event_time", F.inline(ids)).groupBy(*session, "kind", "id").agg(F.max("event_time").alias("last"))
+        distinct = lambda kind: F.count(F.when(F.col("kind") == kind, F.col("id")))
+        return single.groupBy(*session).agg(
+            F.max("last").alias("ended_at"), distinct("event_id").alias("actions"), distinct("game_id").alias("games"))
+
+    parts = in_parts(spread(used, "player_id", "day"))
+    within = counted(parts, *part).join(past_midnight, part, "left_anti")
+    across = counted(parts.join(past_midnight, part), "player_id", "started_at")
+    return within.drop("day").withColumnRenamed("begun", "started_at").unionByName(across)
 
 
 def retention(actions: DataFrame) -> DataFrame:

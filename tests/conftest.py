@@ -92,18 +92,28 @@ def assert_same(df, con, sql: str) -> None:
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
 
 
-def most_joined_rows(df) -> int:
-    """Runs df and says how many rows its largest join made."""
-    df.collect()
-    found, left = [0], [df._jdf.queryExecution().executedPlan()]
+def _executed(df) -> list:
+    """The steps of the plan that df ran."""
+    found, left = [], [df._jdf.queryExecution().executedPlan()]
     while left:
         node = left.pop()
         name = node.getClass().getSimpleName()
+        found.append((name, node))
         if name == "AdaptiveSparkPlanExec":
             left.append(node.executedPlan())
         elif name.endswith("QueryStageExec"):
             left.append(node.plan())
-        if "Join" in name:
-            found.append(node.metrics().apply("numOutputRows").value())
         left += [node.children().apply(i) for i in range(node.children().size())]
-    return max(found)
+    return found
+
+
+def most_joined_rows(df) -> int:
+    """Runs df and says how many rows its largest join made."""
+    df.collect()
+    return max([0, *(node.metrics().apply("numOutputRows").value() for name, node in _executed(df) if "Join" in name)])
+
+
+def shuffled_rows(df) -> int:
+    """Runs df and says how many rows its last plan wrote for shuffles."""
+    df.collect()
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for name, node in _executed(df) if name == "ShuffleExchangeExec")

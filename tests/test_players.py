@@ -8,7 +8,7 @@ from itertools import combinations
 from cardroom.operators.components import connected_components
 from cardroom.operators.filters import within
 from cardroom.plans import players
-from tests.conftest import assert_same, most_joined_rows
+from tests.conftest import assert_same, most_joined_rows, shuffled_rows
 
 
 def test_sessions_and_retention_equal_their_sql(spark, sf001, duck001):
@@ -16,6 +16,29 @@ def test_sessions_and_retention_equal_their_sql(spark, sf001, duck001):
     assert_same(players.player_retention(spark, sf001), duck001, players.PLAYER_RETENTION_SQL)
 
 
+def test_sessions_go_on_past_midnight(spark):
+    """Over one midnight, over three whole days, up to exactly the idle time, and with ids that return the next day."""
+    at = lambda day, clock: dt.datetime.fromisoformat(f"2021-03-0{day} {clock}")
+    steps = [at(1, "00:00:00") + dt.timedelta(minutes=30 * i) for i in range(150)]
+    rows = [(1, at(1, "23:10:00"), 5, 7), (1, at(1, "23:40:00"), 6, 7), (1, at(2, "00:10:00"), 5, 8), (1, at(2, "00:40:01"), 9, None),
+            (2, at(3, "23:59:59"), None, 1), (2, at(4, "00:29:59.5"), 3, 1), *((3, t, i % 60, 4) for i, t in enumerate(steps))]
+    actions = spark.createDataFrame(rows + rows[:3], "player_id long, event_time timestamp_ntz, event_id long, game_id long")
+    want = [(1, at(1, "23:10:00"), at(2, "00:10:00"), 2, 2), (1, at(2, "00:40:01"), at(2, "00:40:01"), 1, 0),
+            (2, at(3, "23:59:59"), at(3, "23:59:59"), 0, 1), (2, at(4, "00:29:59.5"), at(4, "00:29:59.5"), 1, 1),
+            (3, steps[0], steps[-1], 60, 1)]
+    found = players.sessions(actions)
+    assert sorted(map(tuple, found.select("player_id", "started_at", "ended_at", "actions", "games").collect())) == want
+    days = players.sessions(actions, 3 * 24 * 3600)
+    assert {tuple(r)[:1] + tuple(r)[-2:] for r in days.select("player_id", "actions", "games").collect()} == {(1, 3, 2), (2, 1, 1), (3, 60, 1)}
+
+
+def test_actions_are_dealt_out_once_for_their_sessions(spark, sf001):
+    """Ids of sessions are counted where the days' actions lie; only those that pass midnight are moved again."""
+    actions = spark.read.parquet(f"{sf001}/game_event.parquet")
+    found = players.sessions(actions)
+    assert shuffled_rows(found) < 1.5 * actions.count()
+
+
 def test_a_chain_of_addresses_is_one_group(spark):
     rows = [(9, "A@x "), (7, "a@x"), (7, "b@x"), (3, " B@X"), (5, "c@x"), (None, "c@x"), (6, " "), (8, None)]
     groups = players.accounts_sharing_email(spark.createDataFrame(rows, "id long, email string"))
