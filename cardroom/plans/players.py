@@ -97,13 +97,17 @@ def players_meeting_often(actions: DataFrame, min_games: int = SHARED_GAMES) ->
     nobody. Only for those are the games counted that one of the two had left out.
     """
     telling_games = min(min_games, TELLING_GAMES)
-    taking = materialize(actions.where("player_id IS NOT NULL AND game_id IS NOT NULL").select("player_id", "game_id").distinct())
-    sizes = taking.groupBy("game_id").agg(F.count("player_id").alias("players")).where("players > 1")
-    shared = materialize(taking.join(sizes, "game_id"))
-
-    busiest = F.row_number().over(Window.partitionBy("player_id").orderBy(F.desc("players"), F.desc("game_id")))
-    left_out = materialize(shared.withColumn("nth", busiest).where(F.col("nth") <= min_games - telling_games).select("player_id", "game_id"))
-    telling = shared.join(left_out, ["player_id", "game_id"], "left_anti").select("game_id", "player_id")
+    taking = spread(actions.where("player_id IS NOT NULL AND game_id IS NOT NULL").select("player_id", "game_id"), "game_id").distinct()
+    of_player = Window.partitionBy("player_id")
+    busiest = F.row_number().over(of_player.orderBy(F.desc("players"), F.desc("game_id")))
+    shared = materialize(
+        taking.withColumn("players", F.count("*").over(Window.partitionBy("game_id")))
+        .withColumn("nth", busiest).withColumn("games", F.count("*").over(of_player))
+        .where((F.col("players") > 1) & (F.col("games") >= min_games)).drop("players"))
+
+    is_left_out = F.col("nth") <= min_games - telling_games
+    left_out = shared.where(is_left_out).select("player_id", "game_id")
+    telling = spread(shared.where(~is_left_out).select("game_id", "player_id"), "game_id")
     pair = ["player_a", "player_b"]
     met = telling.alias("a").join(telling.alias("b"), "game_id").where("a.player_id < b.player_id").groupBy(
         F.col("a.player_id").alias("player_a"), F.col("b.player_id").alias("player_b")).agg(F.count("*").alias("told"))
@@ -115,7 +119,7 @@ def players_meeting_often(actions: DataFrame, min_games: int = SHARED_GAMES) ->
         shared.select(F.col("player_id").alias("other"), "game_id"), ["other", "game_id"])
     missed = missed.groupBy(*pair).agg(F.count_distinct("game_id").alias("missed"))  # both may have left out a game
     often = met.join(missed, pair, "left").withColumn("shared_games", F.col("told") + F.coalesce("missed", F.lit(0)))
-    games = taking.groupBy("player_id").agg(F.count("game_id").alias("games"))
+    games = shared.where("nth = 1")
     games_a, games_b = (games.select(F.col("player_id").alias(f"player_{x}"), F.col("games").alias(f"games_{x}")) for x in "ab")
     return often.where(F.col("shared_games") >= min_games).join(games_a, "player_a").join(games_b, "player_b").select(
         *pair, "shared_games", "games_a", "games_b")

@@ -82,3 +82,17 @@ def test_pairs_that_meet_once_are_not_followed_through_all_their_games(spark):
         want = {(a, b, n, len(games[a]), len(games[b])) for a, b in combinations(games, 2) if (n := len(games[a] & games[b])) >= least}
         assert sorted(map(tuple, found.collect())) == sorted(want)
     assert most_joined_rows(players.players_meeting_often(taking, 13)) < 3 * len(rows)
+
+
+def test_games_are_moved_few_times_to_find_who_keeps_meeting(spark, monkeypatch):
+    """Half of the players take part in too few games to meet anybody often."""
+    rows = [(p, (p * 7 + i * i) % 3000) for p in range(1000) for i in range(5 if p % 2 else 20)]
+    taking = spark.createDataFrame(rows, "player_id long, game_id long")
+    moved, write = [], players.materialize
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be copied to all tasks
+    monkeypatch.setattr(players, "materialize", lambda df: moved.append(shuffled_rows(df)) or write(df))
+    try:
+        moved.append(shuffled_rows(players.players_meeting_often(taking)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(moved) < 4 * len(rows)
