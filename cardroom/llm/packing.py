@@ -36,9 +36,10 @@ from cardroom.sources.tables import read_table
 from cardroom.storage import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-RANK_GROUP = 100_000
+RANK_GROUP = 4_000  # pieces numbered in one task; with the ids of 2048 tokens they are 32 MB
 CACHED_CHUNKS = 200_000
 TEXTS_TOGETHER = 64
+BATCH_BYTES = 2_000_000  # of ids that a task hands back to Spark at a time
 
 # White space as the byte-level tokenizer's split pattern sees it. A cut in front of white space
 # that follows a visible character is always a cut between tokens, so a chunk (white space, then
@@ -137,8 +138,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
 
         tokenize = ChunkTokenizer.of_worker(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
+
+        def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*rows) if rows else [[]] * len(names)
+            return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], names)
+
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, ids in zip(batch.column(0).to_pylist(), tokenize(batch.column(1))):
                 ids += end
                 total = len(ids) // 4
@@ -146,8 +152,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
                 for piece, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
                     part = ids[4 * lo:4 * hi]
                     rows.append((doc_id, piece, lo, hi - lo, crc32(part), *([part] if keep_ids else [])))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * len(names), kinds)], names)
+                    held += len(part) if keep_ids else 0
+                    if held >= BATCH_BYTES:
+                        yield as_batch(rows)
+                        rows, held = [], 0
+            yield as_batch(rows)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]

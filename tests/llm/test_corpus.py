@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cardroom.llm import (contamination, licenses, minhash, packing, quality, sharding, simhash,
@@ -53,6 +54,18 @@ def test_packing_layout_places_every_piece_once():
                 assert [o for o, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= capacity
 
 
+def test_pieces_of_one_length_are_numbered_in_many_tasks(spark):
+    pieces = spark.range(20_000).selectExpr("id AS doc_id", "0 AS piece", "2048L AS length", "7L AS ids_crc32")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would put small partitions together
+    try:
+        rows = packing._ranked(pieces, {2048: 20_000}).select("rank", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sorted(r["rank"] for r in rows) == list(range(20_000))
+    assert max(Counter(r["task"] for r in rows).values()) <= 15_000
+
+
 def test_packed_pieces_hold_all_tokens(docs, texts):
     from tokenizers import Tokenizer
 
