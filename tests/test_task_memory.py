@@ -7,7 +7,8 @@ import re
 import pytest
 
 from cardroom import jobs
-from cardroom.operators import spread
+from cardroom.operators import links, spread
+from tests.conftest import rows_of
 
 
 def _below(node):
@@ -52,3 +53,12 @@ def test_partitions_grow_with_the_input(spark, scratch, monkeypatch):
     monkeypatch.setattr(spread, "PARTITION_BYTES", 10_000)
     assert spread.spread(table, "id").rdd.getNumPartitions() > 16
     assert spread.spread(spark.range(5), "id").rdd.getNumPartitions() == 8
+
+
+def test_actions_are_not_sorted_to_find_their_games(spark, sf0001, monkeypatch):
+    few = rows_of(jobs.players_per_location(spark, sf0001))
+    monkeypatch.setattr(links, "BROADCAST_BYTES", 0)
+    many = jobs.players_per_location(spark, sf0001)
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    assert rows_of(many) == few
