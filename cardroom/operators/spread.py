actions_with_their_game: find each action's game in one pass over the actions

Symptom: the wide action table read all actions three times and shuffled them four times over to find the game of each.
Evidence: over 6 million actions and 400,000 games it read 24.8 million rows, shuffled 503 MB in 7 exchanges and took 605 CPU seconds a GB.
Fix: each game now holds from its start until the next game of its id starts, and actions are joined to that span once, through a hash table of the games; only ids of more than 100 game rows are still looked up day by day.
Effect: at 1 GB of input CPU 1316 -> 612 s, shuffle 5.29 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.58 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 780 -> 50 MB; at 6 GB of input CPU 5337 -> 2437 s, shuffle 32.13 -> 10.62 GB, spill 0.00 -> 0.00 GB, read 26.35 -> 14.94 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 847 -> 235 MB; with hot keys, at 1 GB of input CPU 1164 -> 583 s, shuffle 4.81 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.49 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 612 -> 50 MB.

@@ -17,6 +17,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
 
 
+def may_broadcast(rows: DataFrame) -> bool:
+    """Whether the files behind rows are small enough for Spark to broadcast them by itself."""
+    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _partitions(rows: DataFrame) -> int:
     """spark.sql.shuffle.partitions, or more where the files behind rows are larger than so many parts should be."""
     least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cardroom.operators.ordering import with_positions
+from cardroom.operators.spread import may_broadcast
 from cardroom.schemas import EVENT, EVENT_COLUMNS, GAME
 from cardroom.sources.tables import read_entity
 from cardroom.storage import materialize
@@ -23,6 +24,7 @@ LONGEST_PATTERN = 4
 AWAY_DAYS = 90
 LAST_INSTANT = "2025-01-01 00:00:00"
 PATTERN_BLOCK = 100_000
+MANY_GAMES = 100  # of one id, up to which an action is compared with each of them
 SKETCH_SIZE = 12  # log2 of the hashes a day's sketch keeps: 1.6% relative standard error
 
 
@@ -31,8 +33,41 @@ def with_game_at_the_time(actions: DataFrame, games: DataFrame) -> DataFrame:
 
     That is the game with this id that started last, but not after the action; of several started
     at once, the one with the greatest location, type and tournament_id. Actions without such a
-    game, or without a known time, keep nulls. Games and actions of an id meet day by day; what an
-    earlier day hands on is the last game of each day, so a busy id is spread over many tasks.
+    game, or without a known time, keep nulls. A game is joined to the actions of its id from its
+    start until the next one starts. Ids of more than MANY_GAMES game rows are looked up day by day.
+    """
+    counts = games.where("game_id IS NOT NULL").groupBy("game_id").agg(F.count("*").alias("n"))
+    many = materialize(counts.where(F.col("n") > MANY_GAMES).select("game_id"))
+    if many.isEmpty():
+        return _with_game_by_span(actions, games)
+    busy, others = ([rows.join(many, "game_id", how) for rows in (actions, games)] for how in ("left_semi", "left_anti"))
+    return _with_game_by_span(*others).unionByName(_with_game_by_day(*map(materialize, busy)))
+
+
+def _with_game_by_span(actions: DataFrame, games: DataFrame) -> DataFrame:
+    """with_game_at_the_time for ids of few games, which are brought together for each id.
+
+    Unless they are so few that Spark may broadcast them, games are looked up in a hash table for
+    each partition, so the actions of a busy id are never held for sorting.
+    """
+    known = games.where(f"game_id IS NOT NULL AND started_at <> {UNKNOWN_TIME}").repartition("game_id")
+    first = known.groupBy("game_id", "started_at").agg(F.max(F.struct("location", "type", "tournament_id")).alias("game"))
+    following = F.lead("started_at").over(Window.partitionBy("game_id").orderBy("started_at"))
+    spans = materialize(first.select(F.col("game_id").alias("id"), "game.location", "game.type", "started_at", "game.tournament_id",
+                                     following.alias("ended_at")))
+    if not may_broadcast(spans):
+        spans = spans.hint("shuffle_hash")
+    time = F.col("event_time")
+    meets = (F.col("game_id") == F.col("id")) & (time != F.expr(UNKNOWN_TIME)) & (time >= F.col("started_at")) & (
+        F.col("ended_at").isNull() | (time < F.col("ended_at")))
+    return actions.select(*EVENT_COLUMNS).join(spans, meets, "left").drop("id", "ended_at")
+
+
+def _with_game_by_day(actions: DataFrame, games: DataFrame) -> DataFrame:
+    """with_game_at_the_time for ids of any number of games.
+
+    Games and actions of an id meet day by day; what an earlier day hands on is the last game of
+    each day, so a busy id is spread over many tasks.
     """
     details = ["location", "type", "started_at", "tournament_id"]
     latest = lambda time, *rest: F.struct(F.col(time).alias("started_at"), *rest)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -40,6 +41,23 @@ def test_an_action_takes_the_game_started_last(spark):
     assert {r["type"] for r in found if r["location"] == "B"} == {"X"}
 
 
+@pytest.mark.parametrize("most", [0, 1, 2])
+def test_ids_of_many_games_are_looked_up_alike(spark, sf0001, monkeypatch, most):
+    monkeypatch.setattr(behaviour, "MANY_GAMES", most)
+    assert_same(behaviour.actions_with_their_game(spark, sf0001), duck(sf0001), behaviour.ACTIONS_WITH_THEIR_GAME_SQL)
+
+
+def test_actions_are_read_once_and_never_sorted_to_find_their_games(spark, sf0001, monkeypatch):
+    actions, games = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("game_event", "game"))
+    few = behaviour.with_game_at_the_time(actions, games)
+    monkeypatch.setattr(behaviour, "may_broadcast", lambda rows: False)
+    many = behaviour.with_game_at_the_time(actions, games)
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^\]]*event_time#", plan)) == 1
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    assert rows_of(many) == rows_of(few)
+
+
 def test_rolling_activity_estimates_exact_counts(spark, sf0001):
     summaries = behaviour.daily_player_sketches(spark.read.parquet(f"{sf0001}/game_event.parquet")).cache()
     acted = defaultdict(set)
