same_person_accounts: compare accounts of near names in all details at once

Symptom: the search for accounts of one person shuffled many times more than it read.
Evidence: over 250,000 accounts (22 MB) it shuffled 341 MB in 34 exchanges. The pieces by which near names are found were shuffled twice, since the two sides of their join differed in type, and accounts were shuffled again for every detail.
Fix: pieces are joined by a 64-bit hash, and the names they lead to are still compared in full. Accounts are dealt out by name once, and e-mail, phone and address of a pair are compared together. Only pairs that both have a very common name are still found detail by detail.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1095 -> 867 s, shuffle 2.06 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.35 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 311 -> 104 MB; at 6 GB of input CPU 6170 -> 6022 s, shuffle 34.88 -> 22.78 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 4.44 GB, longest task 93 -> 79 s, peak JVM execution memory of a task 419 -> 604 MB.

@@ -45,17 +45,17 @@ def linked_players_at_play(players: DataFrame, actions: DataFrame, idle_seconds:
 
 
 def _pieces(text: str, edits: int) -> Column:
-    """The text cut into edits + 1 even pieces, each with its number and the text's length.
+    """Hashes of the edits + 1 even pieces of the text, each with its number and the text's length.
 
     After so many edits at least one piece is still whole, and near its place.
     """
     n = edits + 1
-    return F.expr(f"""transform(sequence(0, {edits}), i -> struct(length({text}) AS size, i AS piece,
-        substring({text}, 1 + i * length({text}) div {n}, (i + 1) * length({text}) div {n} - i * length({text}) div {n}) AS part))""")
+    return F.expr(f"""transform(sequence(0, {edits}), i -> xxhash64(length({text}), i,
+        substring({text}, 1 + i * length({text}) div {n}, (i + 1) * length({text}) div {n} - i * length({text}) div {n})))""")
 
 
 def _probes(text: str, edits: int) -> Column:
-    """All pieces that a text of equal or smaller length, at most so many edits away, may share with this one.
+    """Hashes of all pieces that a text of equal or smaller length, at most so many edits away, may share with this one.
 
     Some whole piece i has at most i edits before it and at most edits - i behind it, which
     bounds how far it has moved from either end.
@@ -65,8 +65,8 @@ def _probes(text: str, edits: int) -> Column:
         transform(sequence(0, {edits}), i -> transform(
             filter(sequence(greatest(-i, length({text}) - size - {edits} + i), least(i, length({text}) - size + {edits} - i)),
                    shift -> i * size div {n} + shift >= 0 AND (i + 1) * size div {n} + shift <= length({text})),
-            shift -> struct(size AS size, i AS piece,
-                substring({text}, 1 + i * size div {n} + shift, (i + 1) * size div {n} - i * size div {n}) AS part)))))))""")
+            shift -> xxhash64(size, i,
+                substring({text}, 1 + i * size div {n} + shift, (i + 1) * size div {n} - i * size div {n}))))))))""")
 
 
 def _alike(one: str, other: str, edits: int) -> Column:
@@ -86,33 +86,36 @@ def near_texts(texts: DataFrame, text: str, edits: int) -> DataFrame:
     return found.unionByName(turned).distinct().unionByName(own.select("one", F.col("one").alias("other")))
 
 
-def _near_addresses(rows: DataFrame, names: DataFrame, common: int) -> DataFrame:
-    """Pairs of accounts with a near name (one, other in names) and a near address.
+def _agreeing(pairs: DataFrame) -> DataFrame:
+    """Of pairs of rows (a, b), those of two players with a contact detail that agrees, and which ones do."""
+    one, other = F.col("a.player"), F.col("b.player")
+    agrees = {"same_email": F.col("a.email") == F.col("b.email"), "same_phone": F.col("a.phone") == F.col("b.phone"),
+              "near_address": _alike("a.address", "b.address", ADDRESS_EDITS)}
+    return pairs.where(one != other).select(
+        F.least(one, other).alias("player_a"), F.greatest(one, other).alias("player_b"),
+        *[F.coalesce(value, F.lit(False)).alias(name) for name, value in agrees.items()]).where(" OR ".join(agrees))
 
-    An account is compared with all that bear a name near its own. Where more than `common` accounts
-    bear each of the two names, only those whose addresses share a piece are compared.
+
+def _sharing_pieces(rows: DataFrame, names: DataFrame, detail: str, edits: int) -> DataFrame:
+    """Pairs of players with a near name (one, other in names) and a detail at most `edits` edits apart.
+
+    Only rows whose details share a piece of equal text are compared, however many bear a name.
     """
-    own = rows.select("player", "name", "address").where("address IS NOT NULL").distinct()
-    bearers = own.groupBy("name").agg(F.count("*").alias("bearers"))
-    own = materialize(own.join(bearers, "name"))
-    wanted = own.select(F.col("player").alias("one"), F.col("address").alias("near"), F.col("bearers").alias("others"), F.col("name").alias("from")).join(
-        names.select(F.col("one").alias("from"), F.col("other").alias("name")), "from").drop("from")
-    alike = (F.col("one") != F.col("player")) & _alike("near", "address", ADDRESS_EDITS)
-    rare = spread(wanted, "name").join(spread(own.where(F.col("bearers") <= common), "name"), "name").where(alike)
-    pieces = own.where(F.col("bearers") > common).withColumn("key", F.explode(_pieces("address", ADDRESS_EDITS)))
-    probes = wanted.where(F.col("others") > common).join(pieces.select("name").distinct(), "name", "left_semi").withColumn(
-        "key", F.explode(_probes("near", ADDRESS_EDITS)))
-    often = spread(probes, "name", "key").join(spread(pieces, "name", "key"), ["name", "key"]).where(alike)
-    return rare.select("one", "player").unionByName(often.select("one", "player")).select(
-        F.least("one", "player").alias("player_a"), F.greatest("one", "player").alias("player_b"))
+    own = rows.select("player", "name", F.col(detail).alias("text")).where("text IS NOT NULL").distinct()
+    wanted = own.join(names.withColumnRenamed("one", "name"), "name").select(
+        F.col("player").alias("one"), F.col("other").alias("name"), F.col("text").alias("near"))
+    probes, pieces = wanted.withColumn("key", F.explode(_probes("near", edits))), own.withColumn("key", F.explode(_pieces("text", edits)))
+    found = spread(probes, "name", "key").join(spread(pieces, "name", "key"), ["name", "key"]).where(
+        (F.col("one") != F.col("player")) & _alike("near", "text", edits))
+    return found.select(F.least("one", "player").alias("player_a"), F.greatest("one", "player").alias("player_b")).distinct()
 
 
 def accounts_of_one_person(players: DataFrame, common: int = COMMON_NAME) -> DataFrame:
     """Pairs of accounts with nearly the same name and a contact detail that agrees.
 
-    Near names are found once over all distinct names, so accounts that share a detail are
-    joined by it together with a name near their own, and never all with each other. More than
-    `common` accounts of one name are not compared one by one either.
+    Near names are found once over all distinct names. An account is then compared, in all details
+    at once, with those that bear its name or one near to it. Only where more than `common` rows
+    have each of the two names, accounts first have to share a piece of a detail.
     """
     squeezed = F.lower(F.regexp_replace(F.concat("first_name", "last_name"), r"\s", ""))
     filled = lambda column: F.when(column != "", column)
@@ -120,20 +123,24 @@ def accounts_of_one_person(players: DataFrame, common: int = COMMON_NAME) -> Dat
         F.col("id").alias("player"), filled(squeezed).alias("name"),
         filled(F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))).alias("email"),
         filled(F.regexp_replace("phone", "[^0-9]", "")).alias("phone"),
-        filled(F.regexp_replace(F.lower("address"), r"[^\p{L}\p{N}]", "")).alias("address")).where("name IS NOT NULL").distinct())
+        filled(F.regexp_replace(F.lower("address"), r"[^\p{L}\p{N}]", "")).alias("address")).where("name IS NOT NULL"))
     names = materialize(near_texts(rows, "name", NAME_EDITS))
-
-    def agreeing(detail: str) -> DataFrame:
-        own = rows.select("player", "name", F.col(detail).alias("detail")).where("detail IS NOT NULL").distinct()
-        wanted = own.join(names.withColumnRenamed("one", "name"), "name").select(
-            F.col("player").alias("player_a"), F.col("other").alias("name"), "detail")
-        return wanted.join(own, ["name", "detail"]).where("player_a < player").select("player_a", F.col("player").alias("player_b"))
-
-    kinds = {"email": agreeing("email"), "phone": agreeing("phone"), "address": _near_addresses(rows, names, common)}
-    email, phone, address = (pairs.distinct().withColumn("kind", F.lit(kind)) for kind, pairs in kinds.items())
-    found = email.unionByName(phone).unionByName(address)
-    has = lambda kind, name: F.max(F.col("kind") == kind).alias(name)
-    return found.groupBy("player_a", "player_b").agg(has("email", "same_email"), has("phone", "same_phone"), has("address", "near_address"))
+    often = materialize(rows.groupBy("name").agg(F.count("*").alias("n")).where(F.col("n") > common).select("name"))
+
+    rare = spread(rows.join(often, "name", "left_anti"), "name")  # dealt out once for all joins by name
+    a, b = rare.alias("a"), rare.alias("b")
+    near = lambda left, names: left.join(names, F.col("a.name") == F.col("one")).join(b, F.col("other") == F.col("b.name"))
+    found = _agreeing(a.join(b, F.expr("a.name = b.name AND a.player < b.player"))).unionByName(
+        _agreeing(near(a, names.where("one < other"))))
+    if not often.isEmpty():
+        known = materialize(rows.join(often, "name", "left_semi").distinct())
+        found = found.unionByName(_agreeing(near(known.alias("a"), names)))
+        both = names.join(often.withColumnRenamed("name", "other"), "other", "left_semi")
+        kinds = {"same_email": ("email", 0), "same_phone": ("phone", 0), "near_address": ("address", ADDRESS_EDITS)}
+        for kind, (detail, edits) in kinds.items():
+            found = found.unionByName(_sharing_pieces(known, both, detail, edits).select(
+                "player_a", "player_b", *[F.lit(name == kind).alias(name) for name in kinds]))
+    return found.groupBy("player_a", "player_b").agg(*[F.max(kind).alias(kind) for kind in ("same_email", "same_phone", "near_address")])
 
 
 def ring_depths(pairs: DataFrame) -> DataFrame:
