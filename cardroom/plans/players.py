@@ -94,7 +94,8 @@ def players_meeting_often(actions: DataFrame, min_games: int = SHARED_GAMES) ->
     Games are ordered by how many players they have, and the busiest few of each player are left
     out at first. Two players with enough games in common also share some that neither of them left
     out, and most others share fewer, so few pairs remain; games that nearly everyone plays pair
-    nobody. Only for those are the games counted that one of the two had left out.
+    nobody. Only for those are the games counted that one of the two had left out. As all leave out
+    games in the same order, the one who went further in it has left out all of these.
     """
     telling_games = min(min_games, TELLING_GAMES)
     taking = spread(actions.where("player_id IS NOT NULL AND game_id IS NOT NULL").select("player_id", "game_id"), "game_id").distinct()
@@ -103,7 +104,7 @@ def players_meeting_often(actions: DataFrame, min_games: int = SHARED_GAMES) ->
     shared = materialize(
         taking.withColumn("players", F.count("*").over(Window.partitionBy("game_id")))
         .withColumn("nth", busiest).withColumn("games", F.count("*").over(of_player))
-        .where((F.col("players") > 1) & (F.col("games") >= min_games)).drop("players"))
+        .where((F.col("players") > 1) & (F.col("games") >= min_games)))
 
     is_left_out = F.col("nth") <= min_games - telling_games
     left_out = shared.where(is_left_out).select("player_id", "game_id")
@@ -111,18 +112,18 @@ def players_meeting_often(actions: DataFrame, min_games: int = SHARED_GAMES) ->
     pair = ["player_a", "player_b"]
     met = telling.alias("a").join(telling.alias("b"), "game_id").where("a.player_id < b.player_id").groupBy(
         F.col("a.player_id").alias("player_a"), F.col("b.player_id").alias("player_b")).agg(F.count("*").alias("told"))
-    met = materialize(met.where(F.col("told") >= telling_games))
+    last = shared.where(F.col("nth") == max(min_games - telling_games, 1)).withColumn("last", F.struct("players", "game_id"))
+    last_a, last_b = (last.select(*[F.col(c).alias(f"{name}_{x}") for c, name in (
+        ("player_id", "player"), ("games", "games"), ("last", "last"))]) for x in "ab")
+    met = materialize(met.where(F.col("told") >= telling_games).join(last_a, "player_a").join(last_b, "player_b"))
 
-    sides = met.select(*pair, F.inline(F.array(*[
-        F.struct(F.col(x).alias("one"), F.col(y).alias("other")) for x, y in (pair, pair[::-1])])))
+    further = lambda x, y: F.when(F.col("last_a") < F.col("last_b"), F.col(x)).otherwise(F.col(y))
+    sides = met.select(*pair, further(*pair).alias("one"), further(*pair[::-1]).alias("other"))
     missed = sides.join(left_out.withColumnRenamed("player_id", "one"), "one").join(
         shared.select(F.col("player_id").alias("other"), "game_id"), ["other", "game_id"])
-    missed = missed.groupBy(*pair).agg(F.count_distinct("game_id").alias("missed"))  # both may have left out a game
+    missed = missed.groupBy(*pair).agg(F.count("*").alias("missed"))
     often = met.join(missed, pair, "left").withColumn("shared_games", F.col("told") + F.coalesce("missed", F.lit(0)))
-    games = shared.where("nth = 1")
-    games_a, games_b = (games.select(F.col("player_id").alias(f"player_{x}"), F.col("games").alias(f"games_{x}")) for x in "ab")
-    return often.where(F.col("shared_games") >= min_games).join(games_a, "player_a").join(games_b, "player_b").select(
-        *pair, "shared_games", "games_a", "games_b")
+    return often.where(F.col("shared_games") >= min_games).select(*pair, "shared_games", "games_a", "games_b")
 
 
 def player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,3 +96,19 @@ def test_games_are_moved_few_times_to_find_who_keeps_meeting(spark, monkeypatch)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sum(moved) < 4 * len(rows)
+
+
+def test_games_left_out_are_counted_from_one_side(spark, monkeypatch):
+    """Tables of players who always meet, so that most of the work is to count what they had left out."""
+    rows = [(p, p // 8 * 100 + g) for p in range(400) for g in range(14)]
+    taking = spark.createDataFrame(rows, "player_id long, game_id long")
+    moved, write = [], players.materialize
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be copied to all tasks
+    monkeypatch.setattr(players, "materialize", lambda df: moved.append(shuffled_rows(df)) or write(df))
+    try:
+        found = players.players_meeting_often(taking)
+        moved.append(shuffled_rows(found))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {tuple(r) for r in found.collect()} == {(a, b, 14, 14, 14) for a, b in combinations(range(400), 2) if a // 8 == b // 8}
+    assert sum(moved) < 10 * len(rows)
